@@ -8,7 +8,7 @@ of an object. Any tail after the first value breaks at least one of the two.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON's own white space: space, tab, line feed and carriage return.
@@ -92,5 +92,19 @@ def compact_json_bytes(text: Column) -> Column:
 
     String contents, key order and number spelling stay as written.
     """
-    stripped = F.regexp_replace(text, f'("(?:[^"\\\\]|\\\\.)*")|{JSON_SPACE}+', "$1")
+    # Strings are matched as an unrolled loop with possessive quantifiers, so a
+    # long string does not recurse once per character in the regex engine.
+    string = '"[^"\\\\]*+(?:\\\\.[^"\\\\]*+)*+"'
+    stripped = F.regexp_replace(text, f"({string})|{JSON_SPACE}+", "$1")
     return F.octet_length(stripped).cast("bigint")
+
+
+def with_computed_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add column ``name`` = ``expr``, evaluated exactly once per row.
+
+    The optimizer inlines projected expressions into later filters and field
+    accesses, so a parse referenced by twenty checks would run twenty times.
+    Producing the value from a one-element ``explode`` (a Generate node) keeps it
+    a real column that later operators read instead of recompute.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))

@@ -13,7 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventyard.functions.ids import uuid_from
-from eventyard.functions.json import as_string, canonical_json, field, is_blank, is_string, js_trim, parse_object
+from eventyard.functions.json import (
+    as_string,
+    canonical_json,
+    field,
+    is_blank,
+    is_string,
+    js_trim,
+    parse_object,
+    with_computed_once,
+)
 
 # Optional string members: when present they must be non-empty strings.
 STRING_FIELDS = [
@@ -30,7 +39,7 @@ DEFAULT_SPEC_VERSION = "1.0"
 
 def with_envelope(df: DataFrame, text: str = "body") -> DataFrame:
     """Add ``envelope``: the variant of ``text`` when it is exactly one JSON object."""
-    return df.withColumn("envelope", parse_object(F.col(text)))
+    return with_computed_once(df, "envelope", parse_object(F.col(text)))
 
 
 def occurred_at_ok(value: Column) -> Column:

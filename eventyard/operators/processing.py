@@ -17,7 +17,7 @@ retryable otherwise                   DLQ        RETRY_EXHAUSTED          DLQ
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventyard.functions.json import field, is_number
@@ -63,3 +63,240 @@ def check_business_rules(df: DataFrame, type_col: str = "type", payload_col: str
         .withColumn("rule_message", business_rule_message(F.col("rule_reason"), F.col(type_col)))
         .withColumn("passes", F.col("rule_reason").isNull())
     )
+
+
+def classify_failures(outcomes: DataFrame) -> DataFrame:
+    """Normalize handler errors into ``reason_code``, ``retryable`` and ``message``.
+
+    Business errors keep their code and flag (null flag meaning false); schema
+    errors are final ``INVALID_ENVELOPE`` with their issues joined by ``'; '``;
+    anything else is a retryable ``TRANSIENT_ERROR``.
+    """
+    kind = F.col("error_kind")
+    business = kind == "business"
+    schema = kind == "schema"
+    issues = F.coalesce(F.array_join(F.col("issues"), "; "), F.lit(""))
+    return (
+        outcomes.withColumn(
+            "reason_code",
+            F.when(business, F.col("reason_code")).when(schema, F.lit("INVALID_ENVELOPE")).otherwise(F.lit("TRANSIENT_ERROR")),
+        )
+        .withColumn(
+            "retryable",
+            F.when(business, F.coalesce(F.col("retryable"), F.lit(False))).when(schema, F.lit(False)).otherwise(F.lit(True)),
+        )
+        .withColumn(
+            "message",
+            F.when(business, F.col("error_message"))
+            .when(schema, issues)
+            .otherwise(F.coalesce(F.col("error_message"), F.lit(UNKNOWN_ERROR_MESSAGE))),
+        )
+    )
+
+
+def latest_failures(outcomes: DataFrame) -> DataFrame:
+    """The classified outcome per (outbox id, attempt), the latest by finish time."""
+    classified = classify_failures(outcomes)
+    latest = F.max_by(
+        F.struct("reason_code", "retryable", "message", "duration_ms"),
+        F.struct("finished_at", "duration_ms"),
+    )
+    return classified.groupBy(F.col("outbox_id").alias("_outcome_outbox"), F.col("attempt_number").alias("_outcome_attempt")).agg(
+        latest.alias("_failure")
+    )
+
+
+def _route(status: str, reason: Column, message: Column, event_status: Column) -> Column:
+    return F.struct(
+        F.lit(status).alias("s"),
+        reason.cast("string").alias("r"),
+        message.cast("string").alias("m"),
+        event_status.cast("string").alias("e"),
+    )
+
+
+def route_outcomes(
+    decoded: DataFrame,
+    effects: DataFrame,
+    outcomes: DataFrame,
+    worker: str = DEFAULT_WORKER,
+    max_attempts: int = DEFAULT_MAX_ATTEMPTS,
+) -> DataFrame:
+    """Route every decoded message (see the module table).
+
+    Adds ``status``, ``reason_code``, ``error_message``, ``event_status`` and
+    ``outcome_used`` (whether a handler outcome decided the route), plus
+    ``duration`` of that outcome. A message is skipped when the effect exists or
+    an earlier message of the same event was processed in this batch.
+    """
+    applied = (
+        effects.where(F.col("worker") == worker)
+        .select("tenant_id", "event_pk")
+        .distinct()
+        .withColumn("_applied", F.lit(True))
+    )
+    failures = latest_failures(outcomes)
+    rules = business_rule_reason(F.col("type"), F.col("payload_json"))
+    msgs = (
+        decoded.withColumn("_rule", F.when(F.col("valid"), rules))
+        .join(applied, ["tenant_id", "event_pk"], "left")
+        .join(
+            failures,
+            (F.col("outbox_id").try_cast("bigint") == F.col("_outcome_outbox"))
+            & (F.col("attempt") == F.col("_outcome_attempt")),
+            "left",
+        )
+        .drop("_outcome_outbox", "_outcome_attempt")
+    )
+    would_process = F.col("valid") & F.col("_rule").isNull() & F.col("_failure").isNull()
+    w = Window.partitionBy("tenant_id", "event_pk")
+    first_processed = F.min(F.when(would_process, F.col("msg_no"))).over(w)
+    skip = F.col("valid") & (
+        F.coalesce(F.col("_applied"), F.lit(False)) | F.coalesce(F.col("msg_no") > first_processed, F.lit(False))
+    )
+    f = F.col("_failure")
+    retryable = F.coalesce(f["retryable"], F.lit(False))
+    none = F.lit(None).cast("string")
+    route = (
+        F.when(~F.col("valid"), _route("DLQ", F.lit("INVALID_ENVELOPE"), none, none))
+        .when(skip, _route("SUCCESS", F.lit("IDEMPOTENT_SKIP"), none, F.lit("COMPLETED")))
+        .when(
+            F.col("_rule").isNotNull(),
+            _route("DLQ", F.col("_rule"), business_rule_message(F.col("_rule"), F.col("type")), F.lit("DLQ")),
+        )
+        .when(f.isNull(), _route("SUCCESS", F.lit("PROCESSED"), none, F.lit("COMPLETED")))
+        .when(~retryable, _route("DLQ", f["reason_code"], f["message"], F.lit("DLQ")))
+        .when(F.col("attempt") < max_attempts, _route("RETRY", f["reason_code"], f["message"], F.lit("FAILED")))
+        .otherwise(_route("DLQ", F.lit("RETRY_EXHAUSTED"), f["message"], F.lit("DLQ")))
+    )
+    routed = msgs.withColumn("_route", route)
+    outcome_used = F.col("valid") & ~skip & F.col("_rule").isNull() & f.isNotNull()
+    return (
+        routed.withColumn("status", F.col("_route.s"))
+        .withColumn("reason_code", F.col("_route.r"))
+        .withColumn("error_message", F.col("_route.m"))
+        .withColumn("event_status", F.col("_route.e"))
+        .withColumn("outcome_used", outcome_used)
+        .withColumn("duration", F.when(outcome_used, f["duration_ms"]))
+        .drop("_route", "_rule", "_applied", "_failure")
+    )
+
+
+def backoff_delay_ms(attempt: Column) -> Column:
+    """Delay before the next attempt: the backoff entry at min(max(attempt, 1), n)."""
+    steps = F.array(*[F.lit(ms).cast("bigint") for ms in BACKOFF_MS])
+    return F.element_at(steps, F.least(F.greatest(attempt, F.lit(1)), F.lit(len(BACKOFF_MS))))
+
+
+def _header_map(pairs: list[tuple[str, Column]]) -> Column:
+    """A string map of the pairs whose value is not null."""
+    flat: list[Column] = []
+    for key, value in pairs:
+        flat += [F.lit(key), value.cast("string")]
+    return F.map_filter(F.create_map(*flat), lambda k, v: v.isNotNull())
+
+
+def retry_messages(routed: DataFrame) -> DataFrame:
+    """The next message of every ``RETRY`` row, with its delay and due time."""
+    retries = routed.where(F.col("status") == "RETRY")
+    return (
+        retries.withColumn("next_attempt", (F.col("attempt") + 1).cast("int"))
+        .withColumn("delay_ms", backoff_delay_ms(F.col("attempt")))
+        .withColumn("due_at", F.timestamp_micros(F.unix_micros("received_at") + F.col("delay_ms") * 1000))
+        .withColumn("retry_topic", F.lit("events.retry"))
+        .withColumn(
+            "retry_headers",
+            _header_map(
+                [
+                    ("attempt", F.col("next_attempt")),
+                    ("tenantId", F.col("tenant_id")),
+                    ("correlationId", F.col("correlation_id")),
+                    ("outboxId", F.col("outbox_id")),
+                    ("reasonCode", F.col("reason_code")),
+                    ("retryable", F.lit("true")),
+                ]
+            ),
+        )
+    )
+
+
+def due_retries(retries: DataFrame, attempts: DataFrame, as_of) -> DataFrame:
+    """Retry messages due by ``as_of`` whose next attempt has not been recorded yet."""
+    done = (
+        attempts.where(F.col("outbox_id").isNotNull())
+        .select(F.col("outbox_id").alias("_done_outbox"), F.col("attempt_number").alias("_done_attempt"))
+        .distinct()
+    )
+    due = retries.where(F.col("due_at") <= F.lit(as_of).cast("timestamp"))
+    return due.join(
+        done,
+        (F.col("outbox_id").try_cast("bigint") == F.col("_done_outbox")) & (F.col("next_attempt") == F.col("_done_attempt")),
+        "left_anti",
+    )
+
+
+def apply_effects(routed: DataFrame, worker: str = DEFAULT_WORKER) -> DataFrame:
+    """One new effect per message routed to ``PROCESSED``, holding the event hash."""
+    return routed.where(F.col("reason_code") == "PROCESSED").select(
+        "tenant_id",
+        "event_pk",
+        F.lit(worker).alias("worker"),
+        F.col("hash").alias("effect_hash"),
+        F.col("received_at").alias("created_at"),
+    )
+
+
+def record_attempts(routed: DataFrame, worker: str = DEFAULT_WORKER) -> DataFrame:
+    """One audit row per routed valid message.
+
+    ``attempt_id`` is a digest of the delivery (topic, time, body, attempt and
+    position), so a rerun of the same input yields the same ids.
+    """
+    from eventyard.functions.ids import uuid_from
+
+    return routed.where(F.col("valid")).select(
+        uuid_from(
+            F.lit("attempt"), F.lit(worker), F.col("topic"), F.col("received_at"),
+            F.sha2(F.col("value"), 256), F.col("attempt"), F.col("msg_no"),
+        ).alias("attempt_id"),
+        F.col("outbox_id").try_cast("bigint").alias("outbox_id"),
+        "tenant_id",
+        "event_pk",
+        F.lit(worker).alias("worker"),
+        F.col("attempt").alias("attempt_number"),
+        "status",
+        "reason_code",
+        "error_message",
+        F.coalesce(F.col("duration").cast("int"), F.lit(0)).alias("duration_ms"),
+        F.col("received_at").alias("created_at"),
+    )
+
+
+def dead_letter_messages(routed: DataFrame) -> DataFrame:
+    """Dead-letter messages: the original body plus routing headers, never retryable."""
+    dead = routed.where(F.col("status") == "DLQ")
+    attempt_text = F.coalesce(
+        F.col("attempt").cast("string"), F.try_element_at(F.col("headers"), F.lit("attempt")), F.lit("1")
+    )
+    return dead.select(
+        "msg_no",
+        F.lit("events.dlq").alias("topic"),
+        "value",
+        _header_map(
+            [
+                ("attempt", attempt_text),
+                ("tenantId", F.coalesce(F.col("tenant_id"), F.try_element_at(F.col("headers"), F.lit("tenantId")))),
+                ("correlationId", F.col("correlation_id")),
+                ("reasonCode", F.col("reason_code")),
+                ("error", F.col("error_message")),
+                ("retryable", F.lit("false")),
+            ]
+        ).alias("headers"),
+    )
+
+
+def status_transitions(routed: DataFrame) -> DataFrame:
+    """One event status transition per valid routed message."""
+    return routed.where(F.col("valid")).select(
+        "event_pk", "tenant_id", "event_status", "error_message", "received_at"
+    )

@@ -55,3 +55,235 @@ def ingest_metrics(decisions: DataFrame) -> DataFrame:
             F.array(*[F.named_struct(F.lit("metric"), F.lit(n), F.lit("value"), F.col(n).cast("bigint")) for n in names])
         ).alias("m")
     ).select("m.metric", "m.value")
+
+
+# Upper bounds (ms) of the cumulative latency buckets; +Inf follows the last.
+INGEST_LATENCY_BOUNDS = [1, 5, 10, 50, 100, 250, 500, 1000, 2000]
+WORKER_LATENCY_BOUNDS = [1, 5, 10, 50, 100, 250, 500, 1000, 2500, 5000]
+UPLOAD_ENDPOINT = "/v1/ingest/stream"
+MAX_REASONS_LIMIT = 200
+
+
+def dlq_reasons(attempts: DataFrame, tenant: str | None = None, limit: int = 25) -> DataFrame:
+    """Most frequent (reason, message) pairs among dead-letter attempts.
+
+    Groups use the raw values, so a null reason and a literal ``UNKNOWN`` stay
+    apart even though both display as ``UNKNOWN`` (null messages as ``unknown``).
+    """
+    if not 1 <= limit <= MAX_REASONS_LIMIT:
+        raise ValueError(f"limit must be between 1 and {MAX_REASONS_LIMIT}")
+    dead = attempts.where(F.col("status") == "DLQ")
+    if tenant is not None:
+        dead = dead.where(F.col("tenant_id") == tenant)
+    groups = dead.groupBy("reason_code", "error_message").agg(F.count(F.lit(1)).alias("total"))
+    order = [
+        F.col("total").desc(),
+        F.coalesce(F.col("reason_code"), F.lit("UNKNOWN")),
+        F.coalesce(F.col("error_message"), F.lit("unknown")),
+        F.col("reason_code").isNull(),
+        F.col("error_message").isNull(),
+    ]
+    top = groups.orderBy(*order).limit(limit)
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        F.coalesce(F.col("reason_code"), F.lit("UNKNOWN")).alias("reason_code"),
+        F.coalesce(F.col("error_message"), F.lit("unknown")).alias("error_message"),
+        "total",
+    )
+
+
+def _with_event_type(keyed_counts: DataFrame, event_log: DataFrame) -> DataFrame:
+    """Attach each event's type (null when the event is unknown) to pre-aggregated rows."""
+    return keyed_counts.join(event_log.select("event_pk", "type"), "event_pk", "left")
+
+
+def retry_counts(attempts: DataFrame, event_log: DataFrame) -> DataFrame:
+    """Retries by tenant and event type. Attempts are counted per event before the join."""
+    per_event = attempts.where(F.col("status") == "RETRY").groupBy("tenant_id", "event_pk").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    return _with_event_type(per_event, event_log).groupBy("tenant_id", "type").agg(F.sum("_n").alias("retries"))
+
+
+def dlq_counts(attempts: DataFrame, event_log: DataFrame) -> DataFrame:
+    """Dead letters by tenant, event type and kind (``exhausted`` or ``direct``)."""
+    kind = F.when(F.col("reason_code") == "RETRY_EXHAUSTED", F.lit("exhausted")).otherwise(F.lit("direct"))
+    per_event = (
+        attempts.where(F.col("status") == "DLQ")
+        .groupBy("tenant_id", "event_pk", kind.alias("kind"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    return (
+        _with_event_type(per_event, event_log)
+        .groupBy("tenant_id", "type", "kind")
+        .agg(F.sum("_n").alias("dead_letters"))
+    )
+
+
+def dlq_size(attempts: DataFrame) -> DataFrame:
+    """Messages ever sent to the dead-letter queue; nothing consumes it."""
+    return attempts.agg(F.count_if(F.col("status") == "DLQ").cast("bigint").alias("dlq_size"))
+
+
+def _bucket_aggs(value: Column, bounds: list[int]) -> list[Column]:
+    aggs = [F.count_if(value <= F.lit(b)).alias(f"_le_{b}") for b in bounds]
+    return aggs + [F.count(F.lit(1)).alias("_count"), F.sum(value.cast("double")).alias("_sum")]
+
+
+def _unpivot_buckets(df: DataFrame, keys: list[str], bounds: list[int]) -> DataFrame:
+    cells = [F.named_struct(F.lit("le"), F.lit(str(b)), F.lit("n"), F.col(f"_le_{b}")) for b in bounds]
+    cells.append(F.named_struct(F.lit("le"), F.lit("+Inf"), F.lit("n"), F.col("_count")))
+    return df.select(*keys, F.explode(F.array(*cells)).alias("_b"), "_sum", "_count").select(
+        *keys,
+        F.col("_b.le").alias("le"),
+        F.col("_b.n").cast("bigint").alias("bucket_count"),
+        F.coalesce(F.col("_sum"), F.lit(0.0)).alias("sum_ms"),
+        F.col("_count").cast("bigint").alias("count"),
+    )
+
+
+def ingest_latency_histogram(requests: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Cumulative latency buckets per endpoint, uploads under the stream endpoint."""
+    observations = (
+        requests.dropDuplicates(["arrival_seq"])
+        .select("endpoint", "latency_ms")
+        .unionByName(uploads.select(F.lit(UPLOAD_ENDPOINT).alias("endpoint"), "latency_ms"))
+    )
+    per_endpoint = observations.groupBy("endpoint").agg(*_bucket_aggs(F.col("latency_ms"), INGEST_LATENCY_BOUNDS))
+    return _unpivot_buckets(per_endpoint, ["endpoint"], INGEST_LATENCY_BOUNDS)
+
+
+def worker_latency_histogram(attempts: DataFrame, event_log: DataFrame) -> DataFrame:
+    """Cumulative latency buckets of successful attempts by tenant, type and status.
+
+    Buckets are summed per event first, so the join to the event table moves one
+    row per event instead of one per attempt.
+    """
+    names = [f"_le_{b}" for b in WORKER_LATENCY_BOUNDS] + ["_count", "_sum"]
+    per_event = (
+        attempts.where(F.col("status") == "SUCCESS")
+        .groupBy("tenant_id", "event_pk", "status")
+        .agg(*_bucket_aggs(F.col("duration_ms"), WORKER_LATENCY_BOUNDS))
+    )
+    grouped = (
+        _with_event_type(per_event, event_log)
+        .groupBy("tenant_id", "type", "status")
+        .agg(*[F.sum(n).alias(n) for n in names])
+    )
+    return _unpivot_buckets(grouped, ["tenant_id", "type", "status"], WORKER_LATENCY_BOUNDS)
+
+
+def approx_latency_quantiles(attempts: DataFrame, event_log: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate p50, p90 and p99 of attempt latency per tenant and type, with exact counts.
+
+    ``percentile_approx`` keeps a mergeable quantile summary per group, so the
+    work is partial-aggregated on every partition; each answer is an observed
+    value whose rank is within n/accuracy of the exact one.
+    """
+    typed = attempts.select("tenant_id", "event_pk", "duration_ms").join(
+        event_log.select("event_pk", "type"), "event_pk", "left"
+    )
+    q = F.percentile_approx(F.col("duration_ms").cast("double"), [0.5, 0.9, 0.99], accuracy)
+    return typed.groupBy("tenant_id", "type").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+        "tenant_id", "type", "n",
+        F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"),
+    )
+
+
+def approx_distinct_keys(ledger_keys: DataFrame, arrival_keys: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct dedupe keys per tenant in the ledger, in new arrivals and in both.
+
+    Each source is summarized per tenant by a mergeable HyperLogLog sketch, and
+    the combined estimate is the union of the two sketches, so no key set is
+    ever materialized. Small sets are counted exactly by the sketch.
+    """
+    ledger = ledger_keys.groupBy("tenant_id").agg(F.hll_sketch_agg("dedupe_key", lg_k).alias("_sketch")).withColumn(
+        "_source", F.lit("ledger")
+    )
+    arrivals = arrival_keys.groupBy("tenant_id").agg(F.hll_sketch_agg("dedupe_key", lg_k).alias("_sketch")).withColumn(
+        "_source", F.lit("arrivals")
+    )
+    both = ledger.unionByName(arrivals)
+    per_tenant = both.groupBy("tenant_id").agg(
+        F.hll_union_agg(F.when(F.col("_source") == "ledger", F.col("_sketch"))).alias("_ledger"),
+        F.hll_union_agg(F.when(F.col("_source") == "arrivals", F.col("_sketch"))).alias("_arrivals"),
+        F.hll_union_agg("_sketch").alias("_all"),
+    )
+
+    def estimate(col: str) -> Column:
+        return F.coalesce(F.hll_sketch_estimate(F.col(col)).cast("double"), F.lit(0.0))
+
+    return per_tenant.select(
+        "tenant_id",
+        estimate("_ledger").alias("ledger_keys"),
+        estimate("_arrivals").alias("arrival_keys"),
+        estimate("_all").alias("combined_keys"),
+    )
+
+
+def effect_integrity_audit(effects: DataFrame, event_log: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Findings against the one-effect guarantee.
+
+    ``duplicate_effect``: several effect rows for one (tenant, event, worker);
+    ``missing_effect``: a COMPLETED event with a PROCESSED attempt but no effect;
+    ``orphan_effect``: an effect for an unknown event; ``hash_mismatch``: an
+    effect whose hash differs from the event's.
+    """
+    duplicates = (
+        effects.groupBy("tenant_id", "event_pk", "worker")
+        .agg(F.count(F.lit(1)).alias("count"))
+        .where(F.col("count") > 1)
+        .withColumn("finding", F.lit("duplicate_effect"))
+    )
+    processed = attempts.where(F.col("reason_code") == "PROCESSED").select("event_pk").distinct()
+    completed = event_log.where(F.col("processing_status") == "COMPLETED").select("tenant_id", "event_pk")
+    missing = (
+        completed.join(processed, "event_pk", "left_semi")
+        .join(effects.select("tenant_id", "event_pk"), ["tenant_id", "event_pk"], "left_anti")
+        .select(
+            F.lit("missing_effect").alias("finding"), "tenant_id", "event_pk",
+            F.lit(None).cast("string").alias("worker"), F.lit(1).cast("bigint").alias("count"),
+        )
+    )
+    events = event_log.select("event_pk", F.col("hash").alias("_event_hash"))
+    joined = effects.join(events, "event_pk", "left")
+    orphans = joined.where(F.col("_event_hash").isNull()).select(
+        F.lit("orphan_effect").alias("finding"), "tenant_id", "event_pk", "worker", F.lit(1).cast("bigint").alias("count")
+    )
+    mismatches = joined.where(F.col("_event_hash").isNotNull() & (F.col("effect_hash") != F.col("_event_hash"))).select(
+        F.lit("hash_mismatch").alias("finding"), "tenant_id", "event_pk", "worker", F.lit(1).cast("bigint").alias("count")
+    )
+    return (
+        duplicates.select("finding", "tenant_id", "event_pk", "worker", F.col("count").cast("bigint").alias("count"))
+        .unionByName(missing)
+        .unionByName(orphans)
+        .unionByName(mismatches)
+    )
+
+
+def validation_issue_counts(validated: DataFrame) -> DataFrame:
+    """Invalid requests per tenant, UTC day and offending field."""
+    from eventyard.functions.time import utc_date
+
+    return (
+        validated.where(~F.col("is_valid"))
+        .select("tenant_id", utc_date(F.col("received_at")).alias("day"), F.explode("issue_fields").alias("field"))
+        .groupBy("tenant_id", "day", "field")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+
+
+def ingest_counts(decisions: DataFrame) -> DataFrame:
+    """Ingest outcomes by tenant (as given, null included), source and outcome."""
+    return decisions.groupBy("tenant_id", F.col("source_label").alias("source"), F.col("decision").alias("outcome")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+
+
+def dedupe_hits(decisions: DataFrame) -> DataFrame:
+    """Duplicates by tenant and the layer that caught them."""
+    return (
+        decisions.where(F.col("decision") == "duplicate")
+        .groupBy("tenant_id", F.col("dedupe_layer").alias("layer"))
+        .agg(F.count(F.lit(1)).alias("hits"))
+    )

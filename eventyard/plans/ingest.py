@@ -14,10 +14,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field as dc_field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventyard.functions.json import OBJECT_START, parse_value
+from eventyard.functions.ids import uuid_from
+from eventyard.functions.json import (
+    OBJECT_START,
+    as_string,
+    field,
+    is_blank,
+    js_trim,
+    parse_value,
+    with_computed_once,
+)
 from eventyard.operators.admission import (
     DEFAULT_MAX_EVENT_BYTES,
     DEFAULT_TENANT_LIMIT,
@@ -26,8 +35,16 @@ from eventyard.operators.admission import (
     tenant_check,
 )
 from eventyard.operators.dedupe import DEFAULT_TTL_SECONDS, dedupe_keys, dedupe_layers, with_fingerprints
-from eventyard.operators.envelope import envelope_source, normalize_envelopes, tenant_present, validate_envelopes
+from eventyard.operators.envelope import (
+    envelope_source,
+    normalize_envelopes,
+    tenant_present,
+    trimmed_or_derived,
+    validate_envelopes,
+    with_envelope,
+)
 from eventyard.operators.store import resolve_event_ids
+from eventyard.sources.uploads import parse_uploads
 
 REQUEST_ORDER = ["received_at", "arrival_seq"]
 DECISION_COLUMNS = [
@@ -60,8 +77,10 @@ def gate_requests(reqs: DataFrame, settings: IngestSettings) -> DataFrame:
     )
     checked = (
         reqs.join(quota, "arrival_seq", "left")
-        .withColumn("parsed", parse_value(F.col("body")))
-        .withColumn("envelope", F.when(F.col("body").rlike(OBJECT_START), F.col("parsed")))
+        .transform(lambda d: with_computed_once(d, "parsed", parse_value(F.col("body"))))
+        .transform(
+            lambda d: with_computed_once(d, "envelope", F.when(F.col("body").rlike(OBJECT_START), F.col("parsed")))
+        )
         .transform(lambda d: check_event_size(d, settings.max_bytes))
         .transform(validate_envelopes)
     )
@@ -76,6 +95,40 @@ def gate_requests(reqs: DataFrame, settings: IngestSettings) -> DataFrame:
     return checked.withColumn("gate", gate).drop("_blocked", "parsed")
 
 
+def dedupe_and_store(
+    keyed: DataFrame,
+    key_ledger: DataFrame,
+    event_log: DataFrame,
+    order: list[str],
+    settings: IngestSettings,
+) -> DataFrame:
+    """Label fingerprinted, keyed arrivals as accepted or duplicate and resolve event ids.
+
+    ``order`` is the arrival order (received time first, then identity columns).
+    Adds ``decision``, ``dedupe_layer``, ``inserted``, ``event_pk``,
+    ``existing_event_pk`` and ``existing_hash``.
+    """
+    identity = [c for c in order if c != "received_at"]
+    layers = dedupe_layers(
+        keyed.select("tenant_id", "dedupe_key", *order),
+        key_ledger,
+        order,
+        settings.ttl_seconds,
+    ).select(*identity, "layer")
+    decided = (
+        keyed.join(layers, identity, "left")
+        .withColumn("decision", F.when(F.col("layer") == "accepted", F.lit("accepted")).otherwise(F.lit("duplicate")))
+        .withColumn("dedupe_layer", F.when(F.col("layer") != "accepted", F.col("layer")))
+    )
+    accepted = decided.where(F.col("decision") == "accepted").select(
+        *identity, "tenant_id", "event_id", "received_at", "hash"
+    )
+    resolved = resolve_event_ids(accepted, event_log, order).select(
+        *identity, "inserted", "event_pk", "existing_event_pk", "existing_hash"
+    )
+    return decided.join(resolved, identity, "left").drop("layer", "payload_json", "envelope")
+
+
 def ingest_requests(
     requests: DataFrame,
     key_ledger: DataFrame,
@@ -89,32 +142,145 @@ def ingest_requests(
     """
     reqs = distinct_requests(requests)
     gated = gate_requests(reqs, settings).withColumn("source_label", envelope_source(F.col("envelope")))
-
     passing = gated.where(F.col("gate").isNull())
     keyed = (
         normalize_envelopes(passing, identity=["arrival_seq"])
         .transform(lambda d: with_fingerprints(d, settings.include_occurred_at))
         .transform(lambda d: dedupe_keys(d, settings.strategy))
     )
-    layers = dedupe_layers(
-        keyed.select("tenant_id", "dedupe_key", *REQUEST_ORDER),
-        key_ledger,
-        REQUEST_ORDER,
-        settings.ttl_seconds,
-    ).select("arrival_seq", "layer")
-    decided = keyed.join(layers, "arrival_seq", "left").withColumn(
-        "decision", F.when(F.col("layer") == "accepted", F.lit("accepted")).otherwise(F.lit("duplicate"))
-    ).withColumn("dedupe_layer", F.when(F.col("layer") != "accepted", F.col("layer")))
+    decided = dedupe_and_store(keyed, key_ledger, event_log, REQUEST_ORDER, settings)
+    rejected = gated.where(F.col("gate").isNotNull()).drop("envelope")
+    return decided.unionByName(rejected.withColumn("decision", F.col("gate")), allowMissingColumns=True).drop(
+        "gate"
+    )
 
-    accepted = decided.where(F.col("decision") == "accepted").select(
-        "arrival_seq", "tenant_id", "event_id", "received_at", "hash"
+
+UPLOAD_ORDER = ["received_at", "upload_id", "record_no"]
+UPLOAD_DECISION_COLUMNS = [
+    "upload_id", "record_no", "decision", "dedupe_layer", "dedupe_key", "event_pk", "inserted", "correlation_id",
+]
+DEFAULT_MAX_UPLOAD_BYTES = 128 * 1024 * 1024
+
+
+def upload_gates(uploads: DataFrame, settings: IngestSettings) -> DataFrame:
+    """Per upload, the gate that rejects all of its records, or null.
+
+    Each upload counts as one request against its tenant's per-minute quota.
+    """
+    present = uploads.where(tenant_present(F.col("tenant_id"))).select("upload_id", "tenant_id", "received_at")
+    quota = quota_state(present, settings.limit, ["tenant_id"], ["received_at", "upload_id"]).select(
+        "upload_id", F.col("blocked").alias("_blocked")
+    )
+    state = tenant_check(F.col("tenant_id"), settings.allowlist)
+    gate = (
+        F.when(state == "missing", F.lit("missing_tenant"))
+        .when(F.col("_blocked"), F.lit("rate_limited"))
+        .when(state == "not_allowed", F.lit("tenant_not_allowed"))
     )
-    resolved = resolve_event_ids(accepted, event_log, REQUEST_ORDER).select(
-        "arrival_seq", "inserted", "event_pk", "existing_event_pk", "existing_hash"
+    return uploads.select("upload_id", "tenant_id", "correlation_id", "received_at").join(
+        quota, "upload_id", "left"
+    ).select("upload_id", gate.alias("gate"))
+
+
+def check_upload_size(records: DataFrame, max_bytes: int = DEFAULT_MAX_UPLOAD_BYTES) -> DataFrame:
+    """Running UTF-8 bytes per upload in record order; records past the cap are rejected.
+
+    Once one record is rejected all later ones are too; exactly the cap passes.
+    """
+    w = Window.partitionBy("upload_id").orderBy("record_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        records.withColumn("record_bytes", F.coalesce(F.octet_length("raw"), F.lit(0)).cast("bigint"))
+        .withColumn("running_bytes", F.sum("record_bytes").over(w).cast("bigint"))
+        .withColumn("rejected", F.col("running_bytes") > F.lit(max_bytes))
     )
-    decided = decided.join(resolved, "arrival_seq", "left").drop("layer", "payload_json", "envelope")
 
-    rejected = gated.where(F.col("gate").isNotNull()).drop("envelope")
+
+def attach_lineage(records: DataFrame) -> DataFrame:
+    """Correlation ids and ingest time of upload records.
+
+    A record's own non-blank ``correlationId`` string wins (kept untrimmed); then
+    the upload's trimmed header; then an id derived from (upload, record).
+    ``upload_correlation_id`` is the upload's trimmed header or an id derived
+    from the upload. Lineage never enters a fingerprint.
+    """
+    own = as_string(field(F.col("envelope"), "correlationId"))
+    own_ok = own.isNotNull() & (js_trim(own) != "")
+    header = F.col("upload_correlation_header")
+    return (
+        records.withColumn(
+            "upload_correlation_id",
+            F.when(is_blank(header), uuid_from(F.lit("correlation"), F.col("upload_id"))).otherwise(js_trim(header)),
+        )
+        .withColumn(
+            "correlation_id",
+            F.when(own_ok, own).otherwise(trimmed_or_derived(header, F.col("upload_id"), F.col("record_no"))),
+        )
+        .withColumn("ingested_at", F.col("received_at"))
+    )
+
+
+def upload_records(uploads: DataFrame) -> DataFrame:
+    """Records of every upload with their envelope variant and lineage."""
+    records = parse_uploads(uploads).withColumnRenamed("correlation_id", "upload_correlation_header")
+    return attach_lineage(with_envelope(records, "record"))
+
+
+def ingest_uploads(
+    uploads: DataFrame,
+    key_ledger: DataFrame,
+    event_log: DataFrame,
+    settings: IngestSettings = IngestSettings(),
+    upload_max_bytes: int = DEFAULT_MAX_UPLOAD_BYTES,
+) -> DataFrame:
+    """Decide every record of every upload; one row per (upload_id, record_no).
+
+    Upload gates apply to all records of an upload; then per record: ``failed``
+    (past the byte cap), ``invalid``, ``duplicate`` or ``accepted``. There is no
+    per-event size cap and no idempotency key.
+    """
+    gates = upload_gates(uploads, settings)
+    records = (
+        upload_records(uploads)
+        .transform(lambda d: check_upload_size(d, upload_max_bytes))
+        .transform(lambda d: validate_envelopes(d, "record"))
+        .join(gates, "upload_id", "left")
+        .withColumn("source_label", envelope_source(F.col("envelope")))
+    )
+    gate = (
+        F.when(F.col("gate").isNotNull(), F.col("gate"))
+        .when(F.col("rejected"), F.lit("failed"))
+        .when(~F.col("is_valid"), F.lit("invalid"))
+    )
+    records = records.withColumn("gate", gate)
+    passing = records.where(F.col("gate").isNull())
+    keyed = (
+        normalize_envelopes(passing, identity=["upload_id", "record_no"], correlation=F.col("correlation_id"))
+        .transform(lambda d: with_fingerprints(d, settings.include_occurred_at))
+        .transform(lambda d: dedupe_keys(d, settings.strategy, idempotency_key=None))
+    )
+    decided = dedupe_and_store(keyed, key_ledger, event_log, UPLOAD_ORDER, settings)
+    rejected = records.where(F.col("gate").isNotNull()).drop("envelope")
     return decided.unionByName(rejected.withColumn("decision", F.col("gate")), allowMissingColumns=True).drop(
         "gate"
     )
+
+
+def upload_summary(decisions: DataFrame, uploads: DataFrame, settings: IngestSettings = IngestSettings()) -> DataFrame:
+    """Per upload: its gate and the accepted, duplicate, invalid and failed record counts."""
+    counts = decisions.groupBy("upload_id").agg(
+        *[F.count_if(F.col("decision") == d).alias(d) for d in ["accepted", "duplicate", "invalid", "failed"]]
+    )
+    return (
+        uploads.select("upload_id", "tenant_id")
+        .join(upload_gates(uploads, settings), "upload_id", "left")
+        .join(counts, "upload_id", "left")
+        .select(
+            "upload_id",
+            "tenant_id",
+            "gate",
+            *[
+                F.when(F.col("gate").isNotNull(), F.lit(0)).otherwise(F.coalesce(F.col(d), F.lit(0))).cast("bigint").alias(d)
+                for d in ["accepted", "duplicate", "invalid", "failed"]
+            ],
+        )
+    )
