@@ -102,3 +102,53 @@ def window_counts(calls: DataFrame, limit: int) -> DataFrame:
         .withColumn("blocked", F.col("requests") - F.col("admitted"))
         .select("tenant_id", "window_start", "window_end", "requests", "admitted", "blocked")
     )
+
+
+# Reference SQL (DuckDB, tables as views of the same names) for the default parameters.
+TENANT_CHECK_SQL = """
+SELECT arrival_seq, tenant_id,
+       CASE WHEN tenant_id IS NULL OR tenant_id = '' THEN 'missing' ELSE 'ok' END AS tenant_check
+FROM requests
+"""
+
+TENANT_QUOTA_SQL = """
+WITH r AS (
+  SELECT arrival_seq, any_value(tenant_id) AS tenant_id, any_value(received_at) AS received_at
+  FROM requests GROUP BY arrival_seq
+), m AS (
+  SELECT *, epoch_us(received_at) - epoch_us(received_at) % 60000000 AS minute_us
+  FROM r WHERE tenant_id IS NOT NULL AND tenant_id <> ''
+), n AS (
+  SELECT *, row_number() OVER (PARTITION BY tenant_id, minute_us ORDER BY received_at, arrival_seq) AS n FROM m
+)
+SELECT arrival_seq, tenant_id, make_timestamp(minute_us) AS minute_start, n, n > 6000 AS blocked,
+       greatest(6000 - n, 0) AS remaining,
+       CAST(60 - (epoch_us(received_at) // 1000000) % 60 AS INTEGER) AS reset_seconds
+FROM n
+"""
+
+ADMIN_QUOTA_SQL = """
+WITH a AS (SELECT *, epoch_us(received_at) - epoch_us(received_at) % 60000000 AS minute_us FROM admin_log),
+c AS (
+  SELECT arrival_seq, row_number() OVER (PARTITION BY minute_us ORDER BY received_at, arrival_seq) AS n
+  FROM a WHERE authorized
+)
+SELECT a.arrival_seq, make_timestamp(a.minute_us) AS minute_start, c.n,
+       coalesce(c.n > 300, false) AS blocked,
+       CASE WHEN c.n IS NOT NULL THEN greatest(300 - c.n, 0) END AS remaining,
+       CAST(60 - (epoch_us(a.received_at) // 1000000) % 60 AS INTEGER) AS reset_seconds
+FROM a LEFT JOIN c USING (arrival_seq)
+"""
+
+QUOTA_WINDOWS_SQL = """
+WITH r AS (
+  SELECT arrival_seq, any_value(tenant_id) AS tenant_id, any_value(received_at) AS received_at
+  FROM requests GROUP BY arrival_seq
+), m AS (
+  SELECT tenant_id, epoch_us(received_at) - epoch_us(received_at) % 60000000 AS minute_us
+  FROM r WHERE tenant_id IS NOT NULL AND tenant_id <> ''
+)
+SELECT tenant_id, make_timestamp(minute_us) AS window_start, make_timestamp(minute_us + 60000000) AS window_end,
+       count(*) AS requests, least(count(*), 6000) AS admitted, count(*) - least(count(*), 6000) AS blocked
+FROM m GROUP BY tenant_id, minute_us
+"""

@@ -300,3 +300,17 @@ def status_transitions(routed: DataFrame) -> DataFrame:
     return routed.where(F.col("valid")).select(
         "event_pk", "tenant_id", "event_status", "error_message", "received_at"
     )
+
+
+# Reference SQL (DuckDB, tables as views of the same names).
+CLASSIFIED_FAILURES_SQL = """
+SELECT outbox_id, attempt_number,
+       CASE WHEN error_kind = 'business' THEN reason_code
+            WHEN error_kind = 'schema' THEN 'INVALID_ENVELOPE' ELSE 'TRANSIENT_ERROR' END AS reason_code,
+       CASE WHEN error_kind = 'business' THEN coalesce(retryable, false)
+            WHEN error_kind = 'schema' THEN false ELSE true END AS retryable,
+       CASE WHEN error_kind = 'business' THEN error_message
+            WHEN error_kind = 'schema' THEN coalesce(array_to_string(issues, '; '), '')
+            ELSE coalesce(error_message, 'Unknown worker error') END AS message
+FROM outcomes
+"""

@@ -287,3 +287,71 @@ def dedupe_hits(decisions: DataFrame) -> DataFrame:
         .groupBy("tenant_id", F.col("dedupe_layer").alias("layer"))
         .agg(F.count(F.lit(1)).alias("hits"))
     )
+
+
+# Reference SQL (DuckDB, tables as views of the same names) for the default parameters.
+DLQ_REASONS_SQL = """
+WITH g AS (
+  SELECT reason_code, error_message, count(*) AS total FROM attempts WHERE status = 'DLQ'
+  GROUP BY reason_code, error_message
+)
+SELECT CAST(row_number() OVER (ORDER BY total DESC, coalesce(reason_code, 'UNKNOWN'), coalesce(error_message, 'unknown'),
+                                 reason_code IS NULL, error_message IS NULL) AS INTEGER) AS rank,
+       coalesce(reason_code, 'UNKNOWN') AS reason_code, coalesce(error_message, 'unknown') AS error_message, total
+FROM g QUALIFY rank <= 25
+"""
+
+RETRY_COUNTS_SQL = """
+SELECT a.tenant_id, e.type, count(*) AS retries
+FROM attempts a LEFT JOIN event_log e USING (event_pk) WHERE a.status = 'RETRY'
+GROUP BY a.tenant_id, e.type
+"""
+
+DLQ_COUNTS_SQL = """
+SELECT a.tenant_id, e.type, CASE WHEN a.reason_code = 'RETRY_EXHAUSTED' THEN 'exhausted' ELSE 'direct' END AS kind,
+       count(*) AS dead_letters
+FROM attempts a LEFT JOIN event_log e USING (event_pk) WHERE a.status = 'DLQ'
+GROUP BY ALL
+"""
+
+DLQ_SIZE_SQL = "SELECT count(*) FILTER (WHERE status = 'DLQ') AS dlq_size FROM attempts"
+
+INGEST_LATENCY_HISTOGRAM_SQL = """
+WITH r AS (SELECT arrival_seq, any_value(endpoint) AS endpoint, any_value(latency_ms) AS latency_ms
+           FROM requests GROUP BY arrival_seq),
+obs AS (SELECT endpoint, latency_ms FROM r UNION ALL SELECT '/v1/ingest/stream', latency_ms FROM uploads),
+b AS (SELECT * FROM (VALUES ('1', 1.0), ('5', 5.0), ('10', 10.0), ('50', 50.0), ('100', 100.0), ('250', 250.0),
+                            ('500', 500.0), ('1000', 1000.0), ('2000', 2000.0), ('+Inf', 'infinity'::DOUBLE)) b(le, bound))
+SELECT endpoint, le, count(*) FILTER (WHERE latency_ms <= bound) AS bucket_count, sum(latency_ms) AS sum_ms,
+       count(*) AS count
+FROM obs, b GROUP BY endpoint, le
+"""
+
+WORKER_LATENCY_HISTOGRAM_SQL = """
+WITH obs AS (
+  SELECT a.tenant_id, e.type, a.status, a.duration_ms FROM attempts a LEFT JOIN event_log e USING (event_pk)
+  WHERE a.status = 'SUCCESS'
+),
+b AS (SELECT * FROM (VALUES ('1', 1.0), ('5', 5.0), ('10', 10.0), ('50', 50.0), ('100', 100.0), ('250', 250.0),
+                            ('500', 500.0), ('1000', 1000.0), ('2500', 2500.0), ('5000', 5000.0),
+                            ('+Inf', 'infinity'::DOUBLE)) b(le, bound))
+SELECT tenant_id, type, status, le, count(*) FILTER (WHERE duration_ms <= bound) AS bucket_count,
+       CAST(sum(duration_ms) AS DOUBLE) AS sum_ms, count(*) AS count
+FROM obs, b GROUP BY tenant_id, type, status, le
+"""
+
+EFFECT_INTEGRITY_AUDIT_SQL = """
+SELECT 'duplicate_effect' AS finding, tenant_id, event_pk, worker, count(*) AS count
+FROM effects GROUP BY tenant_id, event_pk, worker HAVING count(*) > 1
+UNION ALL
+SELECT 'missing_effect', e.tenant_id, e.event_pk, NULL, 1 FROM event_log e
+WHERE e.processing_status = 'COMPLETED'
+  AND e.event_pk IN (SELECT event_pk FROM attempts WHERE reason_code = 'PROCESSED')
+  AND NOT EXISTS (SELECT 1 FROM effects f WHERE f.event_pk = e.event_pk AND f.tenant_id = e.tenant_id)
+UNION ALL
+SELECT 'orphan_effect', f.tenant_id, f.event_pk, f.worker, 1 FROM effects f
+WHERE f.event_pk NOT IN (SELECT event_pk FROM event_log)
+UNION ALL
+SELECT 'hash_mismatch', f.tenant_id, f.event_pk, f.worker, 1 FROM effects f JOIN event_log e USING (event_pk)
+WHERE f.effect_hash <> e.hash
+"""
