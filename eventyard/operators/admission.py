@@ -42,19 +42,39 @@ def check_event_size(df: DataFrame, max_bytes: int = DEFAULT_MAX_EVENT_BYTES, pa
     )
 
 
-def quota_state(df: DataFrame, limit: int, partition: list[str | Column], order: list[str]) -> DataFrame:
+def quota_state(
+    df: DataFrame,
+    limit: int,
+    partition: list[str],
+    order: list[str],
+    prior_counts: DataFrame | None = None,
+) -> DataFrame:
     """Position of each call within its quota minute and the resulting quota state.
 
     ``n`` is the 1-based position by ``order`` within ``partition`` plus the minute;
     ``blocked`` is ``n > limit``; ``remaining`` is ``max(0, limit - n)``.
+    ``prior_counts`` (partition columns, ``minute_start``, ``prior_n``) holds calls
+    already counted by earlier runs of the same minutes; positions continue after them.
     """
     df = df.withColumn("minute_start", minute_start(F.col("received_at")))
     w = Window.partitionBy(*partition, "minute_start").orderBy(*order)
+    position = F.row_number().over(w)
+    if prior_counts is not None:
+        df = df.join(prior_counts, [*partition, "minute_start"], "left")
+        position = position + F.coalesce(F.col("prior_n"), F.lit(0))
     return (
-        df.withColumn("n", F.row_number().over(w).cast("bigint"))
+        df.withColumn("n", position.cast("bigint"))
         .withColumn("blocked", F.col("n") > F.lit(limit))
         .withColumn("remaining", F.greatest(F.lit(limit) - F.col("n"), F.lit(0)).cast("bigint"))
         .withColumn("reset_seconds", seconds_to_reset(F.col("received_at")))
+        .drop("prior_n")
+    )
+
+
+def counted_calls(calls: DataFrame, partition: list[str]) -> DataFrame:
+    """Calls per partition and minute, as ``prior_counts`` for a later run."""
+    return calls.groupBy(*partition, minute_start(F.col("received_at")).alias("minute_start")).agg(
+        F.count(F.lit(1)).alias("prior_n")
     )
 
 

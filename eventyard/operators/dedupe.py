@@ -59,13 +59,16 @@ def dedupe_first_wins(df: DataFrame, order: list[str]) -> DataFrame:
     )
 
 
+LEDGER_MARK, WINDOW_MARK, ARRIVAL = 0, 1, 2
+
+
 def _layer_fold(ttl_micros: int, identity: list[str]):
     """Walk each key's arrivals in order, carrying the live window across batches.
 
-    Rows come clustered by key and sorted by time. Ledger marker rows sort first
-    within their key and only mark the key as known. The state is one key, one
-    window start and one flag, so memory stays constant however many arrivals a
-    key has.
+    Rows come clustered by key and sorted by (kind, time). Ledger marks sort
+    first and only mark the key as known; a window mark restores a window opened
+    by an earlier run. The state is one key, one window start and one flag, so
+    memory stays constant however many arrivals a key has.
     """
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -76,23 +79,28 @@ def _layer_fold(ttl_micros: int, identity: list[str]):
             tenants = pdf["tenant_id"].to_numpy(dtype=object)
             keys = pdf["dedupe_key"].to_numpy(dtype=object)
             times = pdf["t"].to_numpy(dtype=np.int64, na_value=0)
-            markers = pdf["ledger_marker"].to_numpy(dtype=bool)
+            kinds = pdf["kind"].to_numpy(dtype=np.int64)
             layers = np.empty(len(pdf), dtype=object)
             for i in range(len(pdf)):
                 if keys[i] != cur_key or tenants[i] != cur_tenant:
                     cur_tenant, cur_key, start, known = tenants[i], keys[i], None, False
-                if markers[i]:
+                kind = kinds[i]
+                if kind == LEDGER_MARK:
                     known = True
                     continue
                 t = times[i]
+                if kind == WINDOW_MARK:
+                    start, known = t, True
+                    continue
                 if start is not None and t < start + ttl_micros:
                     layers[i] = "recent"
                 else:
                     start = t
                     layers[i] = "durable" if known else "accepted"
                     known = True
-            out = pdf.loc[~markers, ["tenant_id", "dedupe_key", *identity]].copy()
-            out["layer"] = layers[~markers]
+            arrivals = kinds == ARRIVAL
+            out = pdf.loc[arrivals, ["tenant_id", "dedupe_key", *identity]].copy()
+            out["layer"] = layers[arrivals]
             yield out
 
     return fold
@@ -103,6 +111,7 @@ def dedupe_layers(
     key_ledger: DataFrame,
     order: list[str],
     ttl_seconds: int = DEFAULT_TTL_SECONDS,
+    open_windows: DataFrame | None = None,
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Label each keyed arrival ``accepted``, ``recent`` or ``durable``.
@@ -111,6 +120,8 @@ def dedupe_layers(
     a live window [start, start + ttl) is ``recent`` and leaves the window as it is;
     any other arrival starts a new window and is ``durable`` when the ledger holds
     the key or an earlier arrival of the key was accepted, else ``accepted``.
+    ``open_windows`` (tenant_id, dedupe_key, window_start) carries the latest
+    window of each key from earlier runs, so a stream continues where it stopped.
 
     Each window start depends on the previous one, so this is a fold per key. The
     arrivals and the ledger's keys are shuffled together by (tenant, key), sorted,
@@ -120,24 +131,24 @@ def dedupe_layers(
     Returns ``tenant_id, dedupe_key, <order columns after received_at>, layer``.
     """
     identity = [c for c in order if c != "received_at"]
+    typed_nulls = [F.lit(None).cast(df.schema[c].dataType).alias(c) for c in identity]
     arrivals = df.select(
-        "tenant_id",
-        "dedupe_key",
-        F.unix_micros("received_at").alias("t"),
-        *identity,
-        F.lit(False).alias("ledger_marker"),
+        "tenant_id", "dedupe_key", F.unix_micros("received_at").alias("t"), *identity, F.lit(ARRIVAL).alias("kind")
     )
-    markers = key_ledger.select(
-        "tenant_id",
-        "dedupe_key",
-        F.lit(None).cast("bigint").alias("t"),
-        *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in identity],
-        F.lit(True).alias("ledger_marker"),
+    marks = key_ledger.select(
+        "tenant_id", "dedupe_key", F.lit(None).cast("bigint").alias("t"), *typed_nulls, F.lit(LEDGER_MARK).alias("kind")
     )
-    both = arrivals.unionByName(markers)
+    both = arrivals.unionByName(marks)
+    if open_windows is not None:
+        both = both.unionByName(
+            open_windows.select(
+                "tenant_id", "dedupe_key", F.unix_micros("window_start").alias("t"), *typed_nulls,
+                F.lit(WINDOW_MARK).alias("kind"),
+            )
+        )
     parts = [num_partitions] if num_partitions else []
     clustered = both.repartition(*parts, "tenant_id", "dedupe_key").sortWithinPartitions(
-        "tenant_id", "dedupe_key", F.col("ledger_marker").desc(), "t", *identity
+        "tenant_id", "dedupe_key", "kind", "t", *identity
     )
     schema = StructType(
         [

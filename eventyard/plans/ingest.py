@@ -31,6 +31,7 @@ from eventyard.operators.admission import (
     DEFAULT_MAX_EVENT_BYTES,
     DEFAULT_TENANT_LIMIT,
     check_event_size,
+    counted_calls,
     quota_state,
     tenant_check,
 )
@@ -43,7 +44,8 @@ from eventyard.operators.envelope import (
     validate_envelopes,
     with_envelope,
 )
-from eventyard.operators.store import resolve_event_ids
+from eventyard.operators.store import enqueue_outbox, event_rows, ledger_rows, resolve_event_ids
+from eventyard.plans.storage import BatchWriter
 from eventyard.sources.uploads import parse_uploads
 
 REQUEST_ORDER = ["received_at", "arrival_seq"]
@@ -69,10 +71,10 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["arrival_seq"])
 
 
-def gate_requests(reqs: DataFrame, settings: IngestSettings) -> DataFrame:
+def gate_requests(reqs: DataFrame, settings: IngestSettings, prior_counts: DataFrame | None = None) -> DataFrame:
     """Apply tenant, quota, allowlist, size and envelope gates; add ``gate`` (null if passed)."""
     calls = reqs.where(tenant_present(F.col("tenant_id"))).select("arrival_seq", "tenant_id", "received_at")
-    quota = quota_state(calls, settings.limit, ["tenant_id"], REQUEST_ORDER).select(
+    quota = quota_state(calls, settings.limit, ["tenant_id"], REQUEST_ORDER, prior_counts).select(
         "arrival_seq", F.col("blocked").alias("_blocked")
     )
     checked = (
@@ -95,25 +97,51 @@ def gate_requests(reqs: DataFrame, settings: IngestSettings) -> DataFrame:
     return checked.withColumn("gate", gate).drop("_blocked", "parsed")
 
 
+def prior_keys(prior: DataFrame) -> DataFrame:
+    """Keys accepted by earlier runs: they act as durable ledger keys."""
+    return prior.where(F.col("decision") == "accepted").select("tenant_id", "dedupe_key")
+
+
+def prior_windows(prior: DataFrame) -> DataFrame:
+    """The latest dedupe window each key opened in earlier runs."""
+    opened = (F.col("decision") == "accepted") | (F.col("dedupe_layer") == "durable")
+    return prior.where(opened).groupBy("tenant_id", "dedupe_key").agg(F.max("received_at").alias("window_start"))
+
+
+def prior_events(prior: DataFrame) -> DataFrame:
+    """Events inserted by earlier runs, in the columns event id resolution reads."""
+    return prior.where(F.col("inserted")).select("event_pk", "tenant_id", "event_id", "hash")
+
+
 def dedupe_and_store(
     keyed: DataFrame,
     key_ledger: DataFrame,
     event_log: DataFrame,
     order: list[str],
     settings: IngestSettings,
+    prior: DataFrame | None = None,
 ) -> DataFrame:
     """Label fingerprinted, keyed arrivals as accepted or duplicate and resolve event ids.
 
     ``order`` is the arrival order (received time first, then identity columns).
+    ``prior`` holds the decisions of earlier runs, which this run continues.
     Adds ``decision``, ``dedupe_layer``, ``inserted``, ``event_pk``,
     ``existing_event_pk`` and ``existing_hash``.
     """
     identity = [c for c in order if c != "received_at"]
+    ledger = key_ledger.select("tenant_id", "dedupe_key")
+    stored = event_log.select("event_pk", "tenant_id", "event_id", "hash")
+    windows = None
+    if prior is not None:
+        ledger = ledger.unionByName(prior_keys(prior))
+        stored = stored.unionByName(prior_events(prior))
+        windows = prior_windows(prior)
     layers = dedupe_layers(
         keyed.select("tenant_id", "dedupe_key", *order),
-        key_ledger,
+        ledger,
         order,
         settings.ttl_seconds,
+        open_windows=windows,
     ).select(*identity, "layer")
     decided = (
         keyed.join(layers, identity, "left")
@@ -123,7 +151,7 @@ def dedupe_and_store(
     accepted = decided.where(F.col("decision") == "accepted").select(
         *identity, "tenant_id", "event_id", "received_at", "hash"
     )
-    resolved = resolve_event_ids(accepted, event_log, order).select(
+    resolved = resolve_event_ids(accepted, stored, order).select(
         *identity, "inserted", "event_pk", "existing_event_pk", "existing_hash"
     )
     return decided.join(resolved, identity, "left").drop("layer", "payload_json", "envelope")
@@ -134,21 +162,30 @@ def ingest_requests(
     key_ledger: DataFrame,
     event_log: DataFrame,
     settings: IngestSettings = IngestSettings(),
+    prior: DataFrame | None = None,
 ) -> DataFrame:
     """Decide every distinct request; one output row per ``arrival_seq``.
 
     Besides the decision columns the result keeps the normalized event fields,
     ``hash``, ``issue_fields`` and ``source_label`` for the writers and reports.
+    ``prior`` holds the stored decisions of earlier runs (micro-batches): their
+    requests are not decided again, and quota minutes, dedupe windows and event
+    ids continue from them.
     """
     reqs = distinct_requests(requests)
-    gated = gate_requests(reqs, settings).withColumn("source_label", envelope_source(F.col("envelope")))
+    prior_counts = None
+    if prior is not None:
+        reqs = reqs.join(prior.select("arrival_seq"), "arrival_seq", "left_anti")
+        counted = prior.where(tenant_present(F.col("tenant_id")))
+        prior_counts = counted_calls(counted, ["tenant_id"])
+    gated = gate_requests(reqs, settings, prior_counts).withColumn("source_label", envelope_source(F.col("envelope")))
     passing = gated.where(F.col("gate").isNull())
     keyed = (
         normalize_envelopes(passing, identity=["arrival_seq"])
         .transform(lambda d: with_fingerprints(d, settings.include_occurred_at))
         .transform(lambda d: dedupe_keys(d, settings.strategy))
     )
-    decided = dedupe_and_store(keyed, key_ledger, event_log, REQUEST_ORDER, settings)
+    decided = dedupe_and_store(keyed, key_ledger, event_log, REQUEST_ORDER, settings, prior)
     rejected = gated.where(F.col("gate").isNotNull()).drop("envelope")
     return decided.unionByName(rejected.withColumn("decision", F.col("gate")), allowMissingColumns=True).drop(
         "gate"
@@ -162,13 +199,17 @@ UPLOAD_DECISION_COLUMNS = [
 DEFAULT_MAX_UPLOAD_BYTES = 128 * 1024 * 1024
 
 
-def upload_gates(uploads: DataFrame, settings: IngestSettings) -> DataFrame:
+def upload_gates(uploads: DataFrame, settings: IngestSettings, prior_uploads: DataFrame | None = None) -> DataFrame:
     """Per upload, the gate that rejects all of its records, or null.
 
-    Each upload counts as one request against its tenant's per-minute quota.
+    Each upload counts as one request against its tenant's per-minute quota;
+    ``prior_uploads`` (upload_id, tenant_id, received_at) were counted by earlier runs.
     """
     present = uploads.where(tenant_present(F.col("tenant_id"))).select("upload_id", "tenant_id", "received_at")
-    quota = quota_state(present, settings.limit, ["tenant_id"], ["received_at", "upload_id"]).select(
+    prior_counts = None
+    if prior_uploads is not None:
+        prior_counts = counted_calls(prior_uploads.where(tenant_present(F.col("tenant_id"))), ["tenant_id"])
+    quota = quota_state(present, settings.limit, ["tenant_id"], ["received_at", "upload_id"], prior_counts).select(
         "upload_id", F.col("blocked").alias("_blocked")
     )
     state = tenant_check(F.col("tenant_id"), settings.allowlist)
@@ -231,14 +272,20 @@ def ingest_uploads(
     event_log: DataFrame,
     settings: IngestSettings = IngestSettings(),
     upload_max_bytes: int = DEFAULT_MAX_UPLOAD_BYTES,
+    prior: DataFrame | None = None,
+    prior_uploads: DataFrame | None = None,
 ) -> DataFrame:
     """Decide every record of every upload; one row per (upload_id, record_no).
 
     Upload gates apply to all records of an upload; then per record: ``failed``
     (past the byte cap), ``invalid``, ``duplicate`` or ``accepted``. There is no
-    per-event size cap and no idempotency key.
+    per-event size cap and no idempotency key. ``prior`` and ``prior_uploads``
+    are the stored record decisions and uploads of earlier runs, which this run
+    continues; uploads already decided are skipped.
     """
-    gates = upload_gates(uploads, settings)
+    if prior_uploads is not None:
+        uploads = uploads.join(prior_uploads.select("upload_id"), "upload_id", "left_anti")
+    gates = upload_gates(uploads, settings, prior_uploads)
     records = (
         upload_records(uploads)
         .transform(lambda d: check_upload_size(d, upload_max_bytes))
@@ -258,7 +305,7 @@ def ingest_uploads(
         .transform(lambda d: with_fingerprints(d, settings.include_occurred_at))
         .transform(lambda d: dedupe_keys(d, settings.strategy, idempotency_key=None))
     )
-    decided = dedupe_and_store(keyed, key_ledger, event_log, UPLOAD_ORDER, settings)
+    decided = dedupe_and_store(keyed, key_ledger, event_log, UPLOAD_ORDER, settings, prior)
     rejected = records.where(F.col("gate").isNotNull()).drop("envelope")
     return decided.unionByName(rejected.withColumn("decision", F.col("gate")), allowMissingColumns=True).drop(
         "gate"
@@ -284,3 +331,14 @@ def upload_summary(decisions: DataFrame, uploads: DataFrame, settings: IngestSet
             ],
         )
     )
+
+
+def write_ingest_outputs(stored: DataFrame, writer: BatchWriter) -> None:
+    """Derive and write events, ledger keys, outbox rows and the quarantine from stored decisions."""
+    spark = stored.sparkSession
+    accepted = stored.where(F.col("decision") == "accepted")
+    writer.write("event_log", event_rows(accepted.where(F.col("inserted"))))
+    writer.write("key_ledger", ledger_rows(accepted))
+    writer.write("outbox", enqueue_outbox(writer.read(spark, "event_log")))
+    quarantine_cols = [c for c in ["arrival_seq", "upload_id", "record_no", "tenant_id", "received_at", "body", "raw", "issue_fields"] if c in stored.columns]
+    writer.write("quarantine", stored.where(F.col("decision") == "invalid").select(*quarantine_cols))

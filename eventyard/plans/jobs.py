@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventyard import schemas
 from eventyard.operators import admission, delivery, processing, recovery, reports, status, upkeep
 from eventyard.operators.dedupe import (
     dedupe_against_ledger,
@@ -35,6 +36,8 @@ from eventyard.sources.ndjson import ndjson_records
 from eventyard.sources.tables import read_table
 from eventyard.sources.uploads import RECORD_COLUMNS, parse_uploads
 from eventyard.sources.xml import xml_records
+from eventyard.streaming import jobs as streams
+from eventyard.streaming.landing import land_in_order
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -189,21 +192,10 @@ def ingest_events_job(spark: SparkSession, folder: str, settings=None, writer: B
     )
     writer.write("decisions", decisions)
     stored = writer.read(spark, "decisions")
-    write_ingest_outputs(stored, writer)
+    ingest_plan.write_ingest_outputs(stored, writer)
     return stored
 
 
-def write_ingest_outputs(stored: DataFrame, writer: BatchWriter) -> None:
-    """Derive and write events, ledger keys, outbox rows and the quarantine from stored decisions."""
-    spark = stored.sparkSession
-    accepted = stored.where(F.col("decision") == "accepted")
-    writer.write("event_log", event_rows(accepted.where(F.col("inserted"))))
-    writer.write("key_ledger", ledger_rows(accepted))
-    writer.write("outbox", enqueue_outbox(writer.read(spark, "event_log")))
-    quarantine_cols = [c for c in ["arrival_seq", "upload_id", "record_no", "tenant_id", "received_at", "body", "raw", "issue_fields"] if c in stored.columns]
-    writer.write("quarantine", stored.where(F.col("decision") == "invalid").select(*quarantine_cols))
-
-
 def run_ingest_events_batch(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_events_job(spark, folder).select(*ingest_plan.DECISION_COLUMNS)
 
@@ -244,7 +236,7 @@ def ingest_uploads_job(spark: SparkSession, folder: str, settings=None, writer:
     decisions = ingest_plan.ingest_uploads(uploads, _t(spark, folder, "key_ledger"), _t(spark, folder, "event_log"), settings)
     writer.write("decisions", decisions)
     stored = writer.read(spark, "decisions")
-    write_ingest_outputs(stored, writer)
+    ingest_plan.write_ingest_outputs(stored, writer)
     writer.write("upload_summary", ingest_plan.upload_summary(stored, uploads, settings))
     return stored
 
@@ -578,3 +570,83 @@ def run_effect_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     return reports.effect_integrity_audit(
         _t(spark, folder, "effects"), _t(spark, folder, "event_log"), _t(spark, folder, "attempts")
     )
+
+
+# ---------------------------------------------------------------- streaming
+
+STREAM_FILES = 4
+
+
+def _landed(spark: SparkSession, folder: str, table: str, order: list[str]) -> str:
+    """The table replayed as a folder of files in arrival order, ready for a file stream."""
+    source = scratch_path(spark, f"landing-{table}")
+    land_in_order(_t(spark, folder, table), source, order, STREAM_FILES)
+    return source
+
+
+def _run_ingest_stream(spark: SparkSession, folder: str) -> str:
+    source = _landed(spark, folder, "requests", ingest_plan.REQUEST_ORDER)
+    root = scratch_path(spark, "stream-ingest")
+    query = streams.stream_ingest(
+        spark, source, schemas.REQUESTS, _t(spark, folder, "key_ledger"), _t(spark, folder, "event_log"),
+        f"{root}/out", f"{root}/checkpoint",
+    )
+    query.awaitTermination()
+    return f"{root}/out"
+
+
+def run_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    out = _run_ingest_stream(spark, folder)
+    return spark.read.parquet(f"{out}/decisions").select(*ingest_plan.DECISION_COLUMNS)
+
+
+def run_stream_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    decisions = f"{_run_ingest_stream(spark, folder)}/decisions"
+    root = scratch_path(spark, "stream-metrics")
+    streams.stream_metrics(spark, decisions, f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    return streams.metrics_result(spark, f"{root}/out")
+
+
+def run_stream_ingest_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    source = _landed(spark, folder, "uploads", ["received_at", "upload_id"])
+    root = scratch_path(spark, "stream-uploads")
+    query = streams.stream_ingest_uploads(
+        spark, source, schemas.UPLOADS, _t(spark, folder, "key_ledger"), _t(spark, folder, "event_log"),
+        f"{root}/out", f"{root}/checkpoint",
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/out/decisions").select(*ingest_plan.UPLOAD_DECISION_COLUMNS)
+
+
+def run_stream_quota(spark: SparkSession, folder: str) -> DataFrame:
+    source = _landed(spark, folder, "requests", ingest_plan.REQUEST_ORDER)
+    root = scratch_path(spark, "stream-quota")
+    streams.stream_quota(spark, source, schemas.REQUESTS, f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    return streams.quota_result(spark, f"{root}/out").select(
+        "tenant_id", "window_start", "window_end", "requests", "admitted", "blocked"
+    )
+
+
+def run_stream_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    source = _landed(spark, folder, "requests", ingest_plan.REQUEST_ORDER)
+    root = scratch_path(spark, "stream-dedupe")
+    streams.stream_dedupe(spark, source, schemas.REQUESTS, f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/out/recent").select("arrival_seq", "tenant_id", "dedupe_key", "recent")
+
+
+def run_stream_relay(spark: SparkSession, folder: str) -> DataFrame:
+    source = _landed(spark, folder, "outbox", ["created_at", "outbox_id"])
+    root = scratch_path(spark, "stream-relay")
+    streams.stream_relay(spark, source, schemas.OUTBOX, f"{root}/sink", f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/sink").select("outbox_id", "topic", "key", "value", "headers")
+
+
+def run_stream_process(spark: SparkSession, folder: str) -> DataFrame:
+    source = _landed(spark, folder, "messages", ["received_at", "topic", "value"])
+    root = scratch_path(spark, "stream-process")
+    query = streams.stream_process(
+        spark, source, schemas.MESSAGES, _t(spark, folder, "effects"), _t(spark, folder, "outcomes"),
+        f"{root}/out", f"{root}/checkpoint",
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/out/routed").select(*worker.ROUTED_COLUMNS)

@@ -8,10 +8,11 @@ see itself reads only the batches before it.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -36,21 +37,18 @@ class BatchWriter:
         return spark.read.parquet(self.path(table))
 
 
-def read_batches(spark: SparkSession, root: str, table: str, schema, before: int | None = None) -> DataFrame:
-    """All batch folders of ``table`` below ``root``, optionally only those before a batch number.
+def read_batches(spark: SparkSession, root: str, table: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows of every batch folder of ``table`` below ``root``, optionally only batches before ``before``.
 
-    Returns an empty frame of ``schema`` when there is none yet. The batch
-    column added by partition discovery is dropped.
+    Batch folders are read through partition discovery, so the filter on the
+    batch number prunes folders without listing them by hand. Returns an empty
+    frame of ``schema`` when nothing was written yet.
     """
     base = f"{root.rstrip('/')}/{table}"
-    folders = []
-    if os.path.isdir(base):
-        for name in sorted(os.listdir(base)):
-            if not name.startswith("batch_id="):
-                continue
-            if before is not None and int(name.split("=", 1)[1]) >= before:
-                continue
-            folders.append(f"{base}/{name}")
-    if not folders:
+    try:
+        rows = spark.read.schema(f"{schema}, batch_id bigint").option("basePath", base).parquet(base)
+    except AnalysisException:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*folders)
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
+    return rows.drop("batch_id")
