@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from eventyard.functions.ids import uuid_from
 from eventyard.functions.json import (
-    as_string,
     canonical_json,
     field,
     is_blank,
-    is_string,
     js_trim,
+    json_kind,
     parse_object,
     with_computed_once,
 )
@@ -37,46 +36,81 @@ DEFAULT_SCHEMA_VERSION = "1.0.0"
 DEFAULT_SPEC_VERSION = "1.0"
 
 
+ALL_FIELDS = [*STRING_FIELDS, "occurredAt", "payload", "correlationId"]
+
+
 def with_envelope(df: DataFrame, text: str = "body") -> DataFrame:
     """Add ``envelope``: the variant of ``text`` when it is exactly one JSON object."""
     return with_computed_once(df, "envelope", parse_object(F.col(text)))
 
 
-def occurred_at_ok(value: Column) -> Column:
-    text = as_string(value)
-    return F.coalesce(text.rlike(OCCURRED_AT_PATTERN) & text.try_cast("timestamp").isNotNull(), F.lit(False))
+def envelope_fields(envelope: Column) -> Column:
+    """Every envelope member read once: ``<name>_kind`` (its JSON type, null when
+    absent) and ``<name>`` (its text when it is a JSON string), plus ``payload_json``.
+    """
+    parts: list[Column] = []
+    for name in ALL_FIELDS:
+        value = field(envelope, name)
+        kind = json_kind(value)
+        parts.append(kind.alias(f"{name}_kind"))
+        if name == "payload":
+            parts.append(value.alias("payload_json"))
+        else:
+            parts.append(F.when(kind == "STRING", F.variant_get(value, "$", "string")).alias(name))
+    return F.struct(*parts)
+
+
+def with_envelope_fields(df: DataFrame) -> DataFrame:
+    """Add the ``ef`` struct of :func:`envelope_fields`, computed once per row."""
+    if "ef" in df.columns:
+        return df
+    return with_computed_once(df, "ef", envelope_fields(F.col("envelope")))
+
+
+def _ef(name: str) -> Column:
+    return F.col(f"ef.{name}")
+
+
+def _present(name: str) -> Column:
+    return _ef(f"{name}_kind").isNotNull()
 
 
 def envelope_issues(envelope: Column) -> Column:
-    """Sorted distinct names of the fields with an issue; ``['body']`` if not an object."""
+    """Sorted distinct names of the fields with an issue; ``['body']`` if not an object.
+
+    Reads the ``ef`` column of :func:`with_envelope_fields`.
+    """
     checks = []
     for name in STRING_FIELDS:
-        value = field(envelope, name)
-        bad = value.isNotNull() & (~is_string(value) | (F.coalesce(as_string(value), F.lit("")) == ""))
+        bad = _present(name) & (F.coalesce(_ef(name), F.lit("")) == "")
         checks.append(F.when(bad, F.lit(name)))
-    checks.append(F.when(~occurred_at_ok(field(envelope, "occurredAt")), F.lit("occurredAt")))
-    checks.append(F.when(field(envelope, "payload").isNull(), F.lit("payload")))
-    checks.append(
-        F.when(field(envelope, "eventType").isNull() & field(envelope, "type").isNull(), F.lit("eventType"))
-    )
-    checks.append(
-        F.when(field(envelope, "subject").isNull() & field(envelope, "entityId").isNull(), F.lit("subject"))
+    occurred = _ef("occurredAt")
+    occurred_ok = F.coalesce(
+        occurred.rlike(OCCURRED_AT_PATTERN) & occurred.try_cast("timestamp").isNotNull(), F.lit(False)
     )
+    checks.append(F.when(~occurred_ok, F.lit("occurredAt")))
+    checks.append(F.when(~_present("payload"), F.lit("payload")))
+    checks.append(F.when(~_present("eventType") & ~_present("type"), F.lit("eventType")))
+    checks.append(F.when(~_present("subject") & ~_present("entityId"), F.lit("subject")))
     found = F.array_sort(F.array_distinct(F.array_compact(F.array(*checks))))
     return F.when(envelope.isNull(), F.array(F.lit("body"))).otherwise(found)
 
 
 def validate_envelopes(df: DataFrame, text: str = "body") -> DataFrame:
-    """Add ``envelope``, ``issue_fields`` and ``is_valid`` to every row."""
+    """Add ``envelope``, ``ef``, ``issue_fields`` and ``is_valid`` to every row."""
     df = df if "envelope" in df.columns else with_envelope(df, text)
+    df = with_envelope_fields(df)
     return df.withColumn("issue_fields", envelope_issues(F.col("envelope"))).withColumn(
         "is_valid", F.size("issue_fields") == 0
     )
 
 
 def envelope_source(envelope: Column) -> Column:
-    """The envelope's source when it is a non-empty string, else ``api``; for counters."""
-    text = as_string(field(envelope, "source"))
+    """The envelope's source when it is a non-empty string, else ``api``; for counters.
+
+    Reads the ``ef`` column of :func:`with_envelope_fields`.
+    """
+    text = _ef("source")
     return F.when(text.isNotNull() & (text != ""), text).otherwise(F.lit(DEFAULT_SOURCE))
 
 
@@ -96,28 +130,23 @@ def normalize_envelopes(
     derived from them. ``correlation`` gives the correlation id; by default the
     ``correlation_id`` header trimmed, or an id derived from the arrival.
     """
-    env = F.col("envelope")
+    df = with_envelope_fields(df)
     ident = [F.col(c) for c in identity]
-
-    def text(name: str) -> Column:
-        return as_string(field(env, name))
-
     if correlation is None:
         correlation = trimmed_or_derived(F.col("correlation_id"), *ident)
-    subject = F.coalesce(text("subject"), text("entityId"))
-    payload = field(env, "payload")
+    subject = F.coalesce(_ef("subject"), _ef("entityId"))
     return (
-        df.withColumn("payload_json", payload)
-        .withColumn("event_id", F.coalesce(text("eventId"), uuid_from(F.lit("event"), *ident)))
-        .withColumn("type", F.coalesce(text("eventType"), text("type")))
+        df.withColumn("payload_json", _ef("payload_json"))
+        .withColumn("event_id", F.coalesce(_ef("eventId"), uuid_from(F.lit("event"), *ident)))
+        .withColumn("type", F.coalesce(_ef("eventType"), _ef("type")))
         .withColumn("subject", subject)
-        .withColumn("partition_key", F.coalesce(text("partitionKey"), subject))
-        .withColumn("occurred_at_text", text("occurredAt"))
+        .withColumn("partition_key", F.coalesce(_ef("partitionKey"), subject))
+        .withColumn("occurred_at_text", _ef("occurredAt"))
         .withColumn("occurred_at", F.col("occurred_at_text").try_cast("timestamp"))
         .withColumn("payload", canonical_json(F.col("payload_json")))
-        .withColumn("source", F.coalesce(text("source"), F.lit(DEFAULT_SOURCE)))
-        .withColumn("schema_version", F.coalesce(text("schemaVersion"), F.lit(DEFAULT_SCHEMA_VERSION)))
-        .withColumn("spec_version", F.coalesce(text("specVersion"), F.lit(DEFAULT_SPEC_VERSION)))
+        .withColumn("source", F.coalesce(_ef("source"), F.lit(DEFAULT_SOURCE)))
+        .withColumn("schema_version", F.coalesce(_ef("schemaVersion"), F.lit(DEFAULT_SCHEMA_VERSION)))
+        .withColumn("spec_version", F.coalesce(_ef("specVersion"), F.lit(DEFAULT_SPEC_VERSION)))
         .withColumn("correlation_id", correlation)
     )
 

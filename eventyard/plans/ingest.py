@@ -12,6 +12,7 @@ dedupe key, event id) works on a narrow projection and is joined back on
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field as dc_field
 
 from pyspark.sql import DataFrame, Window
@@ -43,9 +44,11 @@ from eventyard.operators.envelope import (
     trimmed_or_derived,
     validate_envelopes,
     with_envelope,
+    with_envelope_fields,
 )
 from eventyard.operators.store import enqueue_outbox, event_rows, ledger_rows, resolve_event_ids
 from eventyard.plans.storage import BatchWriter
+from eventyard.session import checkpoint_root
 from eventyard.sources.uploads import parse_uploads
 
 REQUEST_ORDER = ["received_at", "arrival_seq"]
@@ -157,12 +160,46 @@ def dedupe_and_store(
     return decided.join(resolved, identity, "left").drop("layer", "payload_json", "envelope")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` once in the session's checkpoint folder and cut its lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def key_candidates(rows: DataFrame, identity: list[str], settings: IngestSettings, idempotency_key, correlation=None):
+    """Normalize, fingerprint and key every row; the key is null for gated rows."""
+    keyed = (
+        normalize_envelopes(rows, identity=identity, correlation=correlation)
+        .transform(lambda d: with_fingerprints(d, settings.include_occurred_at))
+        .transform(lambda d: dedupe_keys(d, settings.strategy, idempotency_key=idempotency_key))
+    )
+    return keyed.withColumn("dedupe_key", F.when(F.col("gate").isNull(), F.col("dedupe_key"))).drop(
+        "envelope", "payload_json", "parsed", "ef"
+    )
+
+
+def decide(
+    staged: DataFrame,
+    key_ledger: DataFrame,
+    event_log: DataFrame,
+    order: list[str],
+    settings: IngestSettings,
+    prior: DataFrame | None,
+) -> DataFrame:
+    """Final decisions from staged rows: gated rows keep their gate, the rest are deduplicated."""
+    passing = staged.where(F.col("gate").isNull())
+    decided = dedupe_and_store(passing, key_ledger, event_log, order, settings, prior)
+    rejected = staged.where(F.col("gate").isNotNull()).withColumn("dedupe_key", F.lit(None).cast("string"))
+    return decided.unionByName(rejected.withColumn("decision", F.col("gate")), allowMissingColumns=True).drop("gate")
+
+
 def ingest_requests(
     requests: DataFrame,
     key_ledger: DataFrame,
     event_log: DataFrame,
     settings: IngestSettings = IngestSettings(),
     prior: DataFrame | None = None,
+    materialize: Callable[[DataFrame], DataFrame] = checkpointed,
 ) -> DataFrame:
     """Decide every distinct request; one output row per ``arrival_seq``.
 
@@ -171,6 +208,10 @@ def ingest_requests(
     ``prior`` holds the stored decisions of earlier runs (micro-batches): their
     requests are not decided again, and quota minutes, dedupe windows and event
     ids continue from them.
+
+    Parsing, gating and fingerprinting run once: their result is handed to
+    ``materialize`` (by default a reliable checkpoint; jobs write it to their run
+    folder), and the dedupe and event-id steps read the materialized rows.
     """
     reqs = distinct_requests(requests)
     prior_counts = None
@@ -179,17 +220,8 @@ def ingest_requests(
         counted = prior.where(tenant_present(F.col("tenant_id")))
         prior_counts = counted_calls(counted, ["tenant_id"])
     gated = gate_requests(reqs, settings, prior_counts).withColumn("source_label", envelope_source(F.col("envelope")))
-    passing = gated.where(F.col("gate").isNull())
-    keyed = (
-        normalize_envelopes(passing, identity=["arrival_seq"])
-        .transform(lambda d: with_fingerprints(d, settings.include_occurred_at))
-        .transform(lambda d: dedupe_keys(d, settings.strategy))
-    )
-    decided = dedupe_and_store(keyed, key_ledger, event_log, REQUEST_ORDER, settings, prior)
-    rejected = gated.where(F.col("gate").isNotNull()).drop("envelope")
-    return decided.unionByName(rejected.withColumn("decision", F.col("gate")), allowMissingColumns=True).drop(
-        "gate"
-    )
+    staged = materialize(key_candidates(gated, ["arrival_seq"], settings, "idempotency_key"))
+    return decide(staged, key_ledger, event_log, REQUEST_ORDER, settings, prior)
 
 
 UPLOAD_ORDER = ["received_at", "upload_id", "record_no"]
@@ -244,7 +276,7 @@ def attach_lineage(records: DataFrame) -> DataFrame:
     ``upload_correlation_id`` is the upload's trimmed header or an id derived
     from the upload. Lineage never enters a fingerprint.
     """
-    own = as_string(field(F.col("envelope"), "correlationId"))
+    own = F.col("ef.correlationId")
     own_ok = own.isNotNull() & (js_trim(own) != "")
     header = F.col("upload_correlation_header")
     return (
@@ -261,9 +293,9 @@ def attach_lineage(records: DataFrame) -> DataFrame:
 
 
 def upload_records(uploads: DataFrame) -> DataFrame:
-    """Records of every upload with their envelope variant and lineage."""
+    """Records of every upload with their envelope variant, its fields and lineage."""
     records = parse_uploads(uploads).withColumnRenamed("correlation_id", "upload_correlation_header")
-    return attach_lineage(with_envelope(records, "record"))
+    return attach_lineage(with_envelope_fields(with_envelope(records, "record")))
 
 
 def ingest_uploads(
@@ -274,6 +306,7 @@ def ingest_uploads(
     upload_max_bytes: int = DEFAULT_MAX_UPLOAD_BYTES,
     prior: DataFrame | None = None,
     prior_uploads: DataFrame | None = None,
+    materialize: Callable[[DataFrame], DataFrame] = checkpointed,
 ) -> DataFrame:
     """Decide every record of every upload; one row per (upload_id, record_no).
 
@@ -299,17 +332,10 @@ def ingest_uploads(
         .when(~F.col("is_valid"), F.lit("invalid"))
     )
     records = records.withColumn("gate", gate)
-    passing = records.where(F.col("gate").isNull())
-    keyed = (
-        normalize_envelopes(passing, identity=["upload_id", "record_no"], correlation=F.col("correlation_id"))
-        .transform(lambda d: with_fingerprints(d, settings.include_occurred_at))
-        .transform(lambda d: dedupe_keys(d, settings.strategy, idempotency_key=None))
-    )
-    decided = dedupe_and_store(keyed, key_ledger, event_log, UPLOAD_ORDER, settings, prior)
-    rejected = records.where(F.col("gate").isNotNull()).drop("envelope")
-    return decided.unionByName(rejected.withColumn("decision", F.col("gate")), allowMissingColumns=True).drop(
-        "gate"
+    staged = materialize(
+        key_candidates(records, ["upload_id", "record_no"], settings, None, correlation=F.col("correlation_id"))
     )
+    return decide(staged, key_ledger, event_log, UPLOAD_ORDER, settings, prior)
 
 
 def upload_summary(decisions: DataFrame, uploads: DataFrame, settings: IngestSettings = IngestSettings()) -> DataFrame:
@@ -342,3 +368,13 @@ def write_ingest_outputs(stored: DataFrame, writer: BatchWriter) -> None:
     writer.write("outbox", enqueue_outbox(writer.read(spark, "event_log")))
     quarantine_cols = [c for c in ["arrival_seq", "upload_id", "record_no", "tenant_id", "received_at", "body", "raw", "issue_fields"] if c in stored.columns]
     writer.write("quarantine", stored.where(F.col("decision") == "invalid").select(*quarantine_cols))
+
+
+def staging_in(writer: BatchWriter) -> Callable[[DataFrame], DataFrame]:
+    """A ``materialize`` step that writes the staged rows to the batch's run folder."""
+
+    def stage(df: DataFrame) -> DataFrame:
+        writer.write("staged", df)
+        return writer.read(df.sparkSession, "staged")
+
+    return stage

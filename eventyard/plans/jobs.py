@@ -188,7 +188,8 @@ def ingest_events_job(spark: SparkSession, folder: str, settings=None, writer: B
     settings = settings or ingest_plan.IngestSettings()
     writer = writer or _writer(spark, "ingest-events")
     decisions = ingest_plan.ingest_requests(
-        _t(spark, folder, "requests"), _t(spark, folder, "key_ledger"), _t(spark, folder, "event_log"), settings
+        _t(spark, folder, "requests"), _t(spark, folder, "key_ledger"), _t(spark, folder, "event_log"), settings,
+        materialize=ingest_plan.staging_in(writer),
     )
     writer.write("decisions", decisions)
     stored = writer.read(spark, "decisions")
@@ -233,7 +234,10 @@ def ingest_uploads_job(spark: SparkSession, folder: str, settings=None, writer:
     settings = settings or ingest_plan.IngestSettings()
     writer = writer or _writer(spark, "ingest-uploads")
     uploads = _t(spark, folder, "uploads")
-    decisions = ingest_plan.ingest_uploads(uploads, _t(spark, folder, "key_ledger"), _t(spark, folder, "event_log"), settings)
+    decisions = ingest_plan.ingest_uploads(
+        uploads, _t(spark, folder, "key_ledger"), _t(spark, folder, "event_log"), settings,
+        materialize=ingest_plan.staging_in(writer),
+    )
     writer.write("decisions", decisions)
     stored = writer.read(spark, "decisions")
     ingest_plan.write_ingest_outputs(stored, writer)

@@ -87,8 +87,10 @@ def stream_ingest(
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         prior = read_batches(spark, out_root, "decisions", REQUEST_PRIOR, before=batch_id)
-        decisions = ingest_plan.ingest_requests(batch, key_ledger, event_log, settings, prior)
         writer = BatchWriter(out_root, str(batch_id))
+        decisions = ingest_plan.ingest_requests(
+            batch, key_ledger, event_log, settings, prior, materialize=ingest_plan.staging_in(writer)
+        )
         writer.write("decisions", decisions)
         ingest_plan.write_ingest_outputs(writer.read(spark, "decisions"), writer)
 
@@ -114,10 +116,11 @@ def stream_ingest_uploads(
         prior = read_batches(spark, out_root, "decisions", UPLOAD_PRIOR, before=batch_id)
         prior_uploads = read_batches(spark, out_root, "upload_log", UPLOAD_LOG, before=batch_id)
         uploads = batch.join(prior_uploads.select("upload_id"), "upload_id", "left_anti")
+        writer = BatchWriter(out_root, str(batch_id))
         decisions = ingest_plan.ingest_uploads(
-            uploads, key_ledger, event_log, settings, prior=prior, prior_uploads=prior_uploads
+            uploads, key_ledger, event_log, settings, prior=prior, prior_uploads=prior_uploads,
+            materialize=ingest_plan.staging_in(writer),
         )
-        writer = BatchWriter(out_root, str(batch_id))
         writer.write("decisions", decisions)
         writer.write("upload_log", uploads.select("upload_id", "tenant_id", "received_at"))
         stored = writer.read(spark, "decisions")
