@@ -642,7 +642,11 @@ def run_stream_relay(spark: SparkSession, folder: str) -> DataFrame:
     source = _landed(spark, folder, "outbox", ["created_at", "outbox_id"])
     root = scratch_path(spark, "stream-relay")
     streams.stream_relay(spark, source, schemas.OUTBOX, f"{root}/sink", f"{root}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/sink").select("outbox_id", "topic", "key", "value", "headers")
+    return (
+        spark.read.schema(f"{streams.OUTBOX_MESSAGES}")
+        .parquet(f"{root}/sink")
+        .select("outbox_id", "topic", "key", "value", "headers")
+    )
 
 
 def run_stream_process(spark: SparkSession, folder: str) -> DataFrame:
@@ -654,3 +658,33 @@ def run_stream_process(spark: SparkSession, folder: str) -> DataFrame:
     )
     query.awaitTermination()
     return spark.read.parquet(f"{root}/out/routed").select(*worker.ROUTED_COLUMNS)
+
+
+# ---------------------------------------------------------------- end to end and upkeep reports
+
+
+def run_gateway_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole gateway driven to rest; the publisher runs at the latest request or upload time."""
+    from eventyard.plans.gateway import run_gateway
+
+    requests = _t(spark, folder, "requests")
+    uploads = _t(spark, folder, "uploads")
+    as_of = max(t for t in [_latest(requests, "received_at"), _latest(uploads, "received_at")] if t is not None)
+    writer = _writer(spark, "gateway")
+    final = run_gateway(
+        requests, uploads, _t(spark, folder, "key_ledger"), _t(spark, folder, "event_log"),
+        _t(spark, folder, "outbox"), _t(spark, folder, "attempts"), _t(spark, folder, "effects"),
+        _t(spark, folder, "outcomes"), _t(spark, folder, "replays"), writer, as_of,
+    )
+    writer.write("final", final)
+    return writer.read(spark, "final")
+
+
+def run_ledger_retention_summary(spark: SparkSession, folder: str) -> DataFrame:
+    ledger = _t(spark, folder, "key_ledger")
+    return upkeep.ledger_retention_summary(ledger, _latest(ledger, "first_seen_at"))
+
+
+def run_outbox_backlog_age(spark: SparkSession, folder: str) -> DataFrame:
+    outbox = _t(spark, folder, "outbox")
+    return delivery.outbox_backlog_age(outbox, _outbox_now(outbox))

@@ -14,6 +14,9 @@ from eventyard.operators.delivery import (
 )
 from eventyard.plans.storage import BatchWriter
 
+# Layout of the delivered messages, partitioned by topic.
+SENT_MESSAGES = "outbox_id bigint, key string, value string, headers map<string,string>, published_at timestamp, topic string"
+
 
 def relay_outbox(
     outbox: DataFrame,
@@ -41,7 +44,7 @@ def run_publisher(
     """
     spark = outbox.sparkSession
     writer.write("messages", relay_outbox(outbox, as_of, stale_seconds, limit), partition_by=["topic"])
-    sent = writer.read(spark, "messages")
+    sent = writer.read(spark, "messages", SENT_MESSAGES)
     now = F.lit(as_of).cast("timestamp")
     results = sent.select(
         "outbox_id",

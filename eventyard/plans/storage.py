@@ -33,8 +33,10 @@ class BatchWriter:
         writer.parquet(self.path(table))
         return self.path(table)
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.parquet(self.path(table))
+    def read(self, spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
+        """This batch's rows of ``table``; pass ``schema`` when the table may have no files."""
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(self.path(table))
 
 
 def read_batches(spark: SparkSession, root: str, table: str, schema: str, before: int | None = None) -> DataFrame:
