@@ -17,7 +17,7 @@ retryable otherwise                   DLQ        RETRY_EXHAUSTED          DLQ
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventyard.functions.json import field, is_number
@@ -148,11 +148,19 @@ def route_outcomes(
         )
         .drop("_outcome_outbox", "_outcome_attempt")
     )
+    # The first message of an event that would apply its effect is processed; every
+    # later message of the event is a skip. A partial aggregate finds that first
+    # message, so a heavily redelivered event never lands whole in one task.
     would_process = F.col("valid") & F.col("_rule").isNull() & F.col("_failure").isNull()
-    w = Window.partitionBy("tenant_id", "event_pk")
-    first_processed = F.min(F.when(would_process, F.col("msg_no"))).over(w)
+    firsts = (
+        msgs.where(would_process)
+        .groupBy("tenant_id", "event_pk")
+        .agg(F.min("msg_no").alias("_first_processed"))
+    )
+    msgs = msgs.join(firsts, ["tenant_id", "event_pk"], "left")
     skip = F.col("valid") & (
-        F.coalesce(F.col("_applied"), F.lit(False)) | F.coalesce(F.col("msg_no") > first_processed, F.lit(False))
+        F.coalesce(F.col("_applied"), F.lit(False))
+        | F.coalesce(F.col("msg_no") > F.col("_first_processed"), F.lit(False))
     )
     f = F.col("_failure")
     retryable = F.coalesce(f["retryable"], F.lit(False))
@@ -178,7 +186,7 @@ def route_outcomes(
         .withColumn("event_status", F.col("_route.e"))
         .withColumn("outcome_used", outcome_used)
         .withColumn("duration", F.when(outcome_used, f["duration_ms"]))
-        .drop("_route", "_rule", "_applied", "_failure")
+        .drop("_route", "_rule", "_applied", "_failure", "_first_processed")
     )
 
 

@@ -5,7 +5,7 @@ The tables are append-only facts; current state is always a query over them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventyard.functions.ids import long_id_from, uuid_from
@@ -33,26 +33,35 @@ def resolve_event_ids(accepted: DataFrame, event_log: DataFrame, order: list[str
     An arrival inserts when its (tenant, event id) is neither stored nor taken by an
     earlier accepted arrival of the batch. Others keep the existing event's key.
     Adds ``inserted``, ``event_pk``, ``existing_event_pk`` and ``existing_hash``.
+
+    The first claim of each id is found with a partial aggregate and joined back,
+    so an id reused by very many arrivals is never gathered into one task.
     """
+    identity = [c for c in order if c != "received_at"]
     stored = event_log.select(
         "tenant_id",
         "event_id",
         F.col("event_pk").alias("_stored_pk"),
         F.col("hash").alias("_stored_hash"),
     )
-    w = Window.partitionBy("tenant_id", "event_id").orderBy(*order)
-    first_hash = F.first("hash").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    joined = accepted.join(stored, ["tenant_id", "event_id"], "left").withColumn("_pos", F.row_number().over(w))
+    firsts = accepted.groupBy("tenant_id", "event_id").agg(
+        F.min_by(F.struct(*identity, "hash"), F.struct(*order)).alias("_first")
+    )
+    is_first = F.lit(True)
+    for c in identity:
+        is_first = is_first & (F.col(c) == F.col(f"_first.{c}"))
     own_pk = new_event_pk(F.col("tenant_id"), F.col("event_id"))
     return (
-        joined.withColumn("inserted", F.col("_stored_pk").isNull() & (F.col("_pos") == 1))
+        accepted.join(firsts, ["tenant_id", "event_id"], "left")
+        .join(stored, ["tenant_id", "event_id"], "left")
+        .withColumn("inserted", F.col("_stored_pk").isNull() & is_first)
         .withColumn("event_pk", F.coalesce(F.col("_stored_pk"), own_pk))
         .withColumn("existing_event_pk", F.when(~F.col("inserted"), F.col("event_pk")))
         .withColumn(
             "existing_hash",
-            F.when(~F.col("inserted"), F.coalesce(F.col("_stored_hash"), first_hash)),
+            F.when(~F.col("inserted"), F.coalesce(F.col("_stored_hash"), F.col("_first.hash"))),
         )
-        .drop("_stored_pk", "_stored_hash", "_pos")
+        .drop("_stored_pk", "_stored_hash", "_first")
     )
 
 
