@@ -5,10 +5,11 @@ Gates label rows rather than dropping them, so rejected traffic stays queryable.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventyard.functions.json import compact_json_bytes
+from eventyard.functions.positions import positions
 from eventyard.functions.time import minute_start, seconds_to_reset
 from eventyard.operators.envelope import tenant_present
 
@@ -56,14 +57,13 @@ def quota_state(
     ``prior_counts`` (partition columns, ``minute_start``, ``prior_n``) holds calls
     already counted by earlier runs of the same minutes; positions continue after them.
     """
-    df = df.withColumn("minute_start", minute_start(F.col("received_at")))
-    w = Window.partitionBy(*partition, "minute_start").orderBy(*order)
-    position = F.row_number().over(w)
+    df = positions(df.withColumn("minute_start", minute_start(F.col("received_at"))), [*partition, "minute_start"], order, "n")
     if prior_counts is not None:
-        df = df.join(prior_counts, [*partition, "minute_start"], "left")
-        position = position + F.coalesce(F.col("prior_n"), F.lit(0))
+        df = df.join(prior_counts, [*partition, "minute_start"], "left").withColumn(
+            "n", F.col("n") + F.coalesce(F.col("prior_n"), F.lit(0))
+        )
     return (
-        df.withColumn("n", position.cast("bigint"))
+        df
         .withColumn("blocked", F.col("n") > F.lit(limit))
         .withColumn("remaining", F.greatest(F.lit(limit) - F.col("n"), F.lit(0)).cast("bigint"))
         .withColumn("reset_seconds", seconds_to_reset(F.col("received_at")))

@@ -12,10 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from eventyard.functions.positions import positions
 from eventyard.functions.fingerprints import (
     content_hash,
     idempotency_given,
@@ -53,8 +54,7 @@ def dedupe_keys(df: DataFrame, strategy: str = "intent", idempotency_key: str |
 
 def dedupe_first_wins(df: DataFrame, order: list[str]) -> DataFrame:
     """Rank arrivals within each (tenant, dedupe key); rank 1 is accepted, the rest duplicates."""
-    w = Window.partitionBy("tenant_id", "dedupe_key").orderBy(*order)
-    return df.withColumn("rank", F.row_number().over(w)).withColumn(
+    return positions(df, ["tenant_id", "dedupe_key"], order, "rank").withColumn(
         "decision", F.when(F.col("rank") == 1, F.lit("accepted")).otherwise(F.lit("duplicate"))
     )
 
