@@ -190,7 +190,8 @@ def decide(
     passing = staged.where(F.col("gate").isNull())
     decided = dedupe_and_store(passing, key_ledger, event_log, order, settings, prior)
     rejected = staged.where(F.col("gate").isNotNull()).withColumn("dedupe_key", F.lit(None).cast("string"))
-    return decided.unionByName(rejected.withColumn("decision", F.col("gate")), allowMissingColumns=True).drop("gate")
+    rows = decided.unionByName(rejected.withColumn("decision", F.col("gate")), allowMissingColumns=True)
+    return rows.drop("gate", *[c for c in RAW_TEXT if c in rows.columns])
 
 
 def ingest_requests(
@@ -225,6 +226,8 @@ def ingest_requests(
 
 
 UPLOAD_ORDER = ["received_at", "upload_id", "record_no"]
+# Raw input text: kept in the staged rows (and the quarantine), not in decisions.
+RAW_TEXT = ["body", "raw", "record"]
 UPLOAD_DECISION_COLUMNS = [
     "upload_id", "record_no", "decision", "dedupe_layer", "dedupe_key", "event_pk", "inserted", "correlation_id",
 ]
@@ -360,14 +363,19 @@ def upload_summary(decisions: DataFrame, uploads: DataFrame, settings: IngestSet
 
 
 def write_ingest_outputs(stored: DataFrame, writer: BatchWriter) -> None:
-    """Derive and write events, ledger keys, outbox rows and the quarantine from stored decisions."""
+    """Derive and write events, ledger keys, outbox rows and the quarantine from stored decisions.
+
+    The quarantine keeps the raw text of invalid rows, read from the staged rows
+    of the same run.
+    """
     spark = stored.sparkSession
     accepted = stored.where(F.col("decision") == "accepted")
     writer.write("event_log", event_rows(accepted.where(F.col("inserted"))))
     writer.write("key_ledger", ledger_rows(accepted))
     writer.write("outbox", enqueue_outbox(writer.read(spark, "event_log")))
-    quarantine_cols = [c for c in ["arrival_seq", "upload_id", "record_no", "tenant_id", "received_at", "body", "raw", "issue_fields"] if c in stored.columns]
-    writer.write("quarantine", stored.where(F.col("decision") == "invalid").select(*quarantine_cols))
+    staged = writer.read(spark, "staged")
+    wanted = ["arrival_seq", "upload_id", "record_no", "tenant_id", "received_at", "body", "raw", "issue_fields"]
+    writer.write("quarantine", staged.where(F.col("gate") == "invalid").select(*[c for c in wanted if c in staged.columns]))
 
 
 def staging_in(writer: BatchWriter) -> Callable[[DataFrame], DataFrame]:
