@@ -106,6 +106,9 @@ def _layer_fold(ttl_micros: int, identity: list[str]):
     return fold
 
 
+DEFAULT_HOT_KEY_ROWS = 1_000_000
+
+
 def dedupe_layers(
     df: DataFrame,
     key_ledger: DataFrame,
@@ -113,6 +116,7 @@ def dedupe_layers(
     ttl_seconds: int = DEFAULT_TTL_SECONDS,
     open_windows: DataFrame | None = None,
     num_partitions: int | None = None,
+    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
 ) -> DataFrame:
     """Label each keyed arrival ``accepted``, ``recent`` or ``durable``.
 
@@ -123,22 +127,51 @@ def dedupe_layers(
     ``open_windows`` (tenant_id, dedupe_key, window_start) carries the latest
     window of each key from earlier runs, so a stream continues where it stopped.
 
-    Each window start depends on the previous one, so this is a fold per key. The
-    arrivals and the ledger's keys are shuffled together by (tenant, key), sorted,
-    and folded per partition with constant state: no group is ever collected, and
-    tenants are spread over partitions by their keys.
+    Keys with at most ``hot_key_rows`` arrivals are folded per partition (see
+    :func:`_fold_layers`); hotter keys are resolved bucket by bucket in parallel
+    (see :func:`_hot_key_layers`). Both give the same labels.
 
     Returns ``tenant_id, dedupe_key, <order columns after received_at>, layer``.
     """
     identity = [c for c in order if c != "received_at"]
-    typed_nulls = [F.lit(None).cast(df.schema[c].dataType).alias(c) for c in identity]
-    arrivals = df.select(
-        "tenant_id", "dedupe_key", F.unix_micros("received_at").alias("t"), *identity, F.lit(ARRIVAL).alias("kind")
+    keys = ["tenant_id", "dedupe_key"]
+    arrivals = df.select(*keys, F.unix_micros("received_at").alias("t"), *identity)
+    ledger = key_ledger.select(*keys)
+    hot = arrivals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_key_rows)
+    hot = hot.select(*keys)
+    if hot.isEmpty():
+        return _fold_layers(df, arrivals, ledger, identity, ttl_seconds, open_windows, num_partitions)
+    cold_df = df.join(hot, keys, "left_anti")
+    cold = _fold_layers(
+        cold_df, cold_df.select(*keys, F.unix_micros("received_at").alias("t"), *identity),
+        ledger, identity, ttl_seconds, open_windows, num_partitions,
     )
-    marks = key_ledger.select(
-        "tenant_id", "dedupe_key", F.lit(None).cast("bigint").alias("t"), *typed_nulls, F.lit(LEDGER_MARK).alias("kind")
+    hot_rows = arrivals.join(hot, keys, "left_semi")
+    return cold.unionByName(_hot_key_layers(hot_rows, hot, ledger, identity, ttl_seconds, open_windows))
+
+
+def _fold_layers(
+    df: DataFrame,
+    arrivals: DataFrame,
+    ledger: DataFrame,
+    identity: list[str],
+    ttl_seconds: int,
+    open_windows: DataFrame | None,
+    num_partitions: int | None,
+) -> DataFrame:
+    """Fold each key's arrivals in order, all keys in parallel.
+
+    Each window start depends on the previous one, so a key is walked in order.
+    The arrivals and the ledger's keys are shuffled together by (tenant, key),
+    sorted, and folded per partition with constant state: no group is ever
+    collected, and tenants are spread over partitions by their keys.
+    """
+    typed_nulls = [F.lit(None).cast(df.schema[c].dataType).alias(c) for c in identity]
+    both = arrivals.withColumn("kind", F.lit(ARRIVAL)).unionByName(
+        ledger.select(
+            "tenant_id", "dedupe_key", F.lit(None).cast("bigint").alias("t"), *typed_nulls, F.lit(LEDGER_MARK).alias("kind")
+        )
     )
-    both = arrivals.unionByName(marks)
     if open_windows is not None:
         both = both.unionByName(
             open_windows.select(
@@ -161,6 +194,81 @@ def dedupe_layers(
     return clustered.mapInPandas(_layer_fold(ttl_seconds * 1_000_000, identity), schema)
 
 
+def _hot_key_layers(
+    rows: DataFrame,
+    hot: DataFrame,
+    ledger: DataFrame,
+    identity: list[str],
+    ttl_seconds: int,
+    open_windows: DataFrame | None,
+) -> DataFrame:
+    """Labels of keys too hot for one task, resolved one time bucket at a time.
+
+    Time is cut into buckets one ttl long. Two window starts are at least one
+    ttl apart, so a bucket holds at most one start per key: the first arrival at
+    or after the previous start plus ttl (any arrival, if there is no live
+    window). Walking the buckets in order therefore needs one state row per hot
+    key (the time the live window ends), which is broadcast: the number of hot
+    keys is at most the number of arrivals divided by the hot-key threshold. Every
+    round reads only its bucket's rows, so each row is read once overall, and the
+    rounds are as many as the buckets the data spans.
+    """
+    spark = rows.sparkSession
+    keys = ["tenant_id", "dedupe_key"]
+    ttl = ttl_seconds * 1_000_000
+    none = F.lit(-(2**62)).cast("bigint")
+    bucketed = rows.withColumn("_bucket", F.floor(F.col("t") / F.lit(ttl)).cast("bigint")).checkpoint(eager=True)
+    state = hot.withColumn("_until", none)
+    if open_windows is not None:
+        opened = open_windows.join(hot, keys, "left_semi").select(
+            *keys, (F.unix_micros("window_start") + F.lit(ttl)).alias("_open_until")
+        )
+        state = state.join(opened, keys, "left").select(*keys, F.coalesce("_open_until", "_until").alias("_until"))
+    state = state.checkpoint(eager=True)
+    buckets = [r[0] for r in bucketed.select("_bucket").distinct().orderBy("_bucket").collect()]
+    found = []
+    for bucket in buckets:
+        candidates = bucketed.where(F.col("_bucket") == bucket).join(F.broadcast(state), keys)
+        starts = (
+            candidates.where(F.col("t") >= F.col("_until"))
+            .groupBy(*keys)
+            .agg(F.min_by(F.struct("t", *identity), F.struct("t", *identity)).alias("_start"))
+            .select(*keys, "_start.*")
+            .checkpoint(eager=True)
+        )
+        found.append(starts)
+        state = (
+            state.join(starts.select(*keys, (F.col("t") + F.lit(ttl)).alias("_next")), keys, "left")
+            .select(*keys, F.coalesce("_next", none).alias("_until"))
+            .checkpoint(eager=True)
+        )
+    starts = found[0]
+    for more in found[1:]:
+        starts = starts.unionByName(more)
+    known = ledger.join(hot, keys, "left_semi").distinct().withColumn("_known", F.lit(True))
+    if open_windows is not None:
+        known = known.unionByName(
+            open_windows.join(hot, keys, "left_semi").select(*keys).withColumn("_known", F.lit(True))
+        ).distinct()
+    first = starts.groupBy(*keys).agg(F.min(F.struct("t", *identity)).alias("_first"))
+    is_first = F.lit(True)
+    for c in ["t", *identity]:
+        is_first = is_first & (F.col(c) == F.col(f"_first.{c}"))
+    labelled_starts = (
+        starts.join(first, keys)
+        .join(known, keys, "left")
+        .withColumn(
+            "_start_layer",
+            F.when(is_first & F.col("_known").isNull(), F.lit("accepted")).otherwise(F.lit("durable")),
+        )
+        .select(*keys, *identity, "_start_layer")
+    )
+    return (
+        rows.join(labelled_starts, [*keys, *identity], "left")
+        .select(*keys, *identity, F.coalesce("_start_layer", F.lit("recent")).alias("layer"))
+    )
+
+
 def dedupe_against_ledger(df: DataFrame, key_ledger: DataFrame) -> DataFrame:
     """Mark batch-first rows whose (tenant, key) the ledger has not seen.
 

@@ -196,3 +196,26 @@ def test_xml_records_any_case_cut_off_and_raw_payload(spark):
     assert json.loads(rows[0]["envelope"]) == {"eventId": "a", "payload": {"raw": "hello"}}
     assert json.loads(rows[1]["envelope"]) == {"eventId": "b", "payload": {"x": 1}}
     assert json.loads(rows[3]["envelope"]) == {"eventId": "d & e"}
+
+
+def test_hot_key_path_matches_the_fold(spark, small_folder):
+    from eventyard.plans import jobs
+
+    keyed = jobs._keyed_distinct(spark, small_folder).select("tenant_id", "dedupe_key", "received_at", "arrival_seq")
+    ledger = jobs._t(spark, small_folder, "key_ledger")
+    order = ["received_at", "arrival_seq"]
+    folded = dedupe_layers(keyed, ledger, order).collect()
+    # every key with more than one arrival takes the bucket-by-bucket path
+    split = dedupe_layers(keyed, ledger, order, hot_key_rows=1).collect()
+    assert sorted(map(tuple, folded)) == sorted(map(tuple, split))
+
+
+def test_hot_key_path_continues_open_windows(spark):
+    rows = [("t", "k", at(days=d), i) for i, d in enumerate([0, 6, 8, 9, 15, 16, 30], start=1)]
+    df = spark.createDataFrame(rows, "tenant_id string, dedupe_key string, received_at timestamp, arrival_seq bigint")
+    windows = spark.createDataFrame([("t", "k", at(days=-3))], "tenant_id string, dedupe_key string, window_start timestamp")
+    order = ["received_at", "arrival_seq"]
+    for threshold in (1_000_000, 1):
+        out = dedupe_layers(df, empty(spark, KEY_LEDGER), order, open_windows=windows, hot_key_rows=threshold)
+        layers = [r["layer"] for r in out.orderBy("arrival_seq").collect()]
+        assert layers == ["recent", "durable", "recent", "recent", "durable", "recent", "durable"], threshold
