@@ -154,3 +154,59 @@ def normalize_envelopes(
 def tenant_present(tenant: Column) -> Column:
     """A tenant header is missing when null or empty; white space alone is present."""
     return tenant.isNotNull() & (tenant != "")
+
+
+# Reference SQL (DuckDB, requests as a view) for envelope validation, using
+# DuckDB's own JSON parser: every string member, the event time, the payload and
+# the two alias pairs.
+_ENVELOPE_CHECKS_SQL = """
+WITH r AS (
+  SELECT arrival_seq, tenant_id, received_at, trim(body, ' ' || chr(9) || chr(10) || chr(13)) AS b FROM requests
+), o AS (
+  SELECT *, CASE WHEN (CASE WHEN json_valid(b) THEN json_type(b) END) = 'OBJECT' THEN b END AS j FROM r
+), f AS (
+  SELECT *, list_filter([
+    CASE WHEN json_type(j, '$.eventId') IS NOT NULL AND (json_type(j, '$.eventId') <> 'VARCHAR'
+              OR json_extract_string(j, '$.eventId') = '') THEN 'eventId' END,
+    CASE WHEN json_type(j, '$.eventType') IS NOT NULL AND (json_type(j, '$.eventType') <> 'VARCHAR'
+              OR json_extract_string(j, '$.eventType') = '') THEN 'eventType' END,
+    CASE WHEN json_type(j, '$.type') IS NOT NULL AND (json_type(j, '$.type') <> 'VARCHAR'
+              OR json_extract_string(j, '$.type') = '') THEN 'type' END,
+    CASE WHEN json_type(j, '$.subject') IS NOT NULL AND (json_type(j, '$.subject') <> 'VARCHAR'
+              OR json_extract_string(j, '$.subject') = '') THEN 'subject' END,
+    CASE WHEN json_type(j, '$.entityId') IS NOT NULL AND (json_type(j, '$.entityId') <> 'VARCHAR'
+              OR json_extract_string(j, '$.entityId') = '') THEN 'entityId' END,
+    CASE WHEN json_type(j, '$.partitionKey') IS NOT NULL AND (json_type(j, '$.partitionKey') <> 'VARCHAR'
+              OR json_extract_string(j, '$.partitionKey') = '') THEN 'partitionKey' END,
+    CASE WHEN json_type(j, '$.source') IS NOT NULL AND (json_type(j, '$.source') <> 'VARCHAR'
+              OR json_extract_string(j, '$.source') = '') THEN 'source' END,
+    CASE WHEN json_type(j, '$.schemaVersion') IS NOT NULL AND (json_type(j, '$.schemaVersion') <> 'VARCHAR'
+              OR json_extract_string(j, '$.schemaVersion') = '') THEN 'schemaVersion' END,
+    CASE WHEN json_type(j, '$.specVersion') IS NOT NULL AND (json_type(j, '$.specVersion') <> 'VARCHAR'
+              OR json_extract_string(j, '$.specVersion') = '') THEN 'specVersion' END,
+    CASE WHEN NOT coalesce(json_type(j, '$.occurredAt') = 'VARCHAR'
+              AND regexp_matches(json_extract_string(j, '$.occurredAt'),
+                                 '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?Z$')
+              AND try_cast(json_extract_string(j, '$.occurredAt') AS TIMESTAMPTZ) IS NOT NULL, false)
+         THEN 'occurredAt' END,
+    CASE WHEN json_type(j, '$.payload') IS NULL THEN 'payload' END,
+    CASE WHEN json_type(j, '$.eventType') IS NULL AND json_type(j, '$.type') IS NULL THEN 'eventType' END,
+    CASE WHEN json_type(j, '$.subject') IS NULL AND json_type(j, '$.entityId') IS NULL THEN 'subject' END
+  ], lambda x: x IS NOT NULL) AS found FROM o
+), v AS (
+  SELECT arrival_seq, tenant_id, received_at,
+         CASE WHEN j IS NULL THEN ['body'] ELSE list_sort(list_distinct(found)) END AS issue_fields
+  FROM f
+)
+"""
+
+VALIDATED_ENVELOPES_SQL = _ENVELOPE_CHECKS_SQL + """
+SELECT arrival_seq, len(issue_fields) = 0 AS is_valid, issue_fields FROM v
+"""
+
+VALIDATION_ISSUE_COUNTS_SQL = _ENVELOPE_CHECKS_SQL + """
+, d AS (SELECT DISTINCT ON (arrival_seq) * FROM v)
+SELECT tenant_id, CAST(received_at AS DATE) AS day, field, count(*) AS rows
+FROM (SELECT tenant_id, received_at, unnest(issue_fields) AS field FROM d WHERE len(issue_fields) > 0)
+GROUP BY tenant_id, day, field
+"""

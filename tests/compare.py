@@ -25,6 +25,8 @@ def duckdb_rows(folder: str, sql: str) -> list[tuple]:
 
 
 def _norm(value):
+    if hasattr(value, "asDict"):
+        value = value.asDict()
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -35,8 +37,6 @@ def _norm(value):
         return tuple(_norm(v) for v in value)
     if isinstance(value, dict):
         return tuple(sorted((k, _norm(v)) for k, v in value.items()))
-    if hasattr(value, "asDict"):
-        return _norm(tuple(value))
     if isinstance(value, int) and not isinstance(value, bool):
         return float(value)
     return value
