@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventyard.functions.ids import uuid_from
+from eventyard.functions.time import minute_start
 from eventyard.functions.json import (
     OBJECT_START,
     as_string,
@@ -100,6 +101,26 @@ def gate_requests(reqs: DataFrame, settings: IngestSettings, prior_counts: DataF
     return checked.withColumn("gate", gate).drop("_blocked", "parsed")
 
 
+def within_batch_span(prior: DataFrame, batch: DataFrame, ttl_seconds: int) -> DataFrame:
+    """Prior decisions from one ttl before the batch's first arrival onwards.
+
+    Adds ``_span_start``, the minute of the batch's first arrival. A repeated
+    request is an identical row, so its earlier copy lies inside the batch's own
+    time span; quota minutes start at ``_span_start``; a dedupe window that is
+    still open began at most one ttl earlier. Decisions are written in arrival
+    order, so the time bounds let Parquet statistics skip older files.
+    """
+    bounds = batch.agg(F.min("received_at").alias("_first"), F.max("received_at").alias("_last")).first()
+    if bounds["_first"] is None:
+        return prior.where(F.lit(False)).withColumn("_span_start", F.lit(None).cast("timestamp"))
+    first = F.lit(bounds["_first"]).cast("timestamp")
+    span_start = minute_start(first)
+    window_start = F.timestamp_micros(F.unix_micros(first) - F.lit(ttl_seconds * 1_000_000))
+    return prior.where(
+        (F.col("received_at") >= window_start) & (F.col("received_at") <= F.lit(bounds["_last"]).cast("timestamp"))
+    ).withColumn("_span_start", span_start)
+
+
 def prior_keys(prior: DataFrame) -> DataFrame:
     """Keys accepted by earlier runs: they act as durable ledger keys."""
     return prior.where(F.col("decision") == "accepted").select("tenant_id", "dedupe_key")
@@ -138,7 +159,7 @@ def dedupe_and_store(
     if prior is not None:
         ledger = ledger.unionByName(prior_keys(prior))
         stored = stored.unionByName(prior_events(prior))
-        windows = prior_windows(prior)
+        windows = prior_windows(within_batch_span(prior, keyed, settings.ttl_seconds))
     layers = dedupe_layers(
         keyed.select("tenant_id", "dedupe_key", *order),
         ledger,
@@ -217,8 +238,10 @@ def ingest_requests(
     reqs = distinct_requests(requests)
     prior_counts = None
     if prior is not None:
-        reqs = reqs.join(prior.select("arrival_seq"), "arrival_seq", "left_anti")
-        counted = prior.where(tenant_present(F.col("tenant_id")))
+        recent_prior = within_batch_span(prior, requests, settings.ttl_seconds)
+        same_span = recent_prior.where(F.col("received_at") >= F.col("_span_start"))
+        reqs = reqs.join(same_span.select("arrival_seq"), "arrival_seq", "left_anti")
+        counted = same_span.where(tenant_present(F.col("tenant_id")))
         prior_counts = counted_calls(counted, ["tenant_id"])
     gated = gate_requests(reqs, settings, prior_counts).withColumn("source_label", envelope_source(F.col("envelope")))
     staged = materialize(key_candidates(gated, ["arrival_seq"], settings, "idempotency_key"))
