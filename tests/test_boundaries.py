@@ -1,4 +1,4 @@
-"""Boundary cases the reference does not test, one rule each."""
+"""Boundary cases of the gateway rules, one rule each."""
 
 from __future__ import annotations
 

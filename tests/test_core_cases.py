@@ -1,4 +1,4 @@
-"""The reference project's own test cases, restated on DataFrames."""
+"""Core cases: fingerprints, dedupe keys, quota state, outbox states and the ingest-to-processing path."""
 
 from __future__ import annotations
 
