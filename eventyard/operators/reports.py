@@ -280,6 +280,22 @@ def ingest_counts(decisions: DataFrame) -> DataFrame:
     )
 
 
+def tenant_dedupe_ratio(decisions: DataFrame) -> DataFrame:
+    """Per tenant and UTC day of arrival: arrivals that reached the dedupe step and the
+    share caught by each layer, to spot producers that resend too much."""
+    from eventyard.functions.time import utc_date
+
+    keyed = decisions.where(F.col("decision").isin("accepted", "duplicate"))
+    counts = keyed.groupBy("tenant_id", utc_date(F.col("received_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("arrivals"),
+        F.count_if(F.col("dedupe_layer") == "recent").alias("recent"),
+        F.count_if(F.col("dedupe_layer") == "durable").alias("durable"),
+    )
+    return counts.withColumn("recent_share", F.col("recent") / F.col("arrivals")).withColumn(
+        "durable_share", F.col("durable") / F.col("arrivals")
+    )
+
+
 def dedupe_hits(decisions: DataFrame) -> DataFrame:
     """Duplicates by tenant and the layer that caught them."""
     return (

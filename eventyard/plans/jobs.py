@@ -269,6 +269,13 @@ def run_dedupe_hits(spark: SparkSession, folder: str) -> DataFrame:
     return reports.dedupe_hits(_all_decisions(spark, folder))
 
 
+def run_tenant_dedupe_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Duplicate shares per tenant and day over single events and upload records."""
+    events = ingest_events_job(spark, folder).select("tenant_id", "received_at", "decision", "dedupe_layer")
+    uploads = ingest_uploads_job(spark, folder).select("tenant_id", "received_at", "decision", "dedupe_layer")
+    return reports.tenant_dedupe_ratio(events.unionByName(uploads))
+
+
 def run_ndjson_records(spark: SparkSession, folder: str) -> DataFrame:
     return ndjson_records(_t(spark, folder, "uploads")).select("upload_id", "line_no", "record", "is_valid")
 

@@ -1,9 +1,10 @@
 """Batch outputs: every fact table of a batch is written to its own folder.
 
-A batch writes ``<root>/<table>/batch_id=<id>`` in overwrite mode, so running the
-same batch again replaces its own output instead of adding to it. Readers of a
-table take the stored base table plus every batch folder; a batch that must not
-see itself reads only the batches before it.
+A batch writes ``<root>/<table>/batch_id=<id>``. A folder that a completed
+attempt of the same batch already wrote (it holds Spark's ``_SUCCESS`` marker)
+is kept as it is, so running the same batch again writes nothing twice and
+deletes nothing. Readers of a table take the stored base table plus every batch
+folder; a batch that must not see itself reads only the batches before it.
 """
 
 from __future__ import annotations
@@ -26,12 +27,18 @@ class BatchWriter:
         return f"{self.root.rstrip('/')}/{table}/batch_id={self.batch_id}"
 
     def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Replace this batch's rows of ``table`` with ``df``; returns the folder."""
+        """Write this batch's rows of ``table`` unless a completed attempt already did; returns the folder.
+
+        Only an incomplete folder left by a failed attempt of this batch is replaced.
+        """
+        path = self.path(table)
+        if _completed(df.sparkSession, path):
+            return path
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(table))
-        return self.path(table)
+        writer.parquet(path)
+        return path
 
     def read(self, spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
         """This batch's rows of ``table``; pass ``schema`` when the table may have no files."""
@@ -39,6 +46,14 @@ class BatchWriter:
         return reader.parquet(self.path(table))
 
 
+def _completed(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` was committed (Spark leaves a ``_SUCCESS`` marker)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
+
+
 def read_batches(spark: SparkSession, root: str, table: str, schema: str, before: int | None = None) -> DataFrame:
     """Rows of every batch folder of ``table`` below ``root``, optionally only batches before ``before``.
 

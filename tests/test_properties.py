@@ -91,3 +91,11 @@ def test_gateway_applies_each_effect_once(spark, tiny_folder):
     assert new_effects.join(stored, ["tenant_id", "event_pk", "worker"], "left_semi").count() == 0
     completed_new = final.where("processing_status = 'COMPLETED' and effects = 0 and attempts > 0")
     assert completed_new.join(new_effects, "event_pk", "left_semi").count() == 0
+
+
+def test_rerunning_a_batch_writes_nothing_twice(spark, tiny_folder):
+    writer = BatchWriter(tempfile.mkdtemp(prefix="rerun-"), "3")
+    first = spark.createDataFrame([(1, "a")], "n int, s string")
+    writer.write("facts", first)
+    writer.write("facts", spark.createDataFrame([(2, "b"), (3, "c")], "n int, s string"))
+    assert [tuple(r) for r in writer.read(spark, "facts").collect()] == [(1, "a")]
