@@ -526,19 +526,19 @@ def run_retry_dead_letter_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_prune_key_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Retention: write the surviving keys as the new ledger and a one-row report of
+    the cutoff and the kept and removed counts; return the survivors."""
     ledger = _t(spark, folder, "key_ledger")
-    survivors = upkeep.prune_key_ledger(ledger, _latest(ledger, "first_seen_at"))
+    as_of = _latest(ledger, "first_seen_at")
     writer = _writer(spark, "prune")
-    writer.write("key_ledger", survivors)
+    writer.write("key_ledger", upkeep.prune_key_ledger(ledger, as_of))
+    report = upkeep.ledger_retention_summary(ledger, as_of).agg(
+        F.first("cutoff").alias("cutoff"), F.sum("kept").alias("kept"), F.sum("removed").alias("removed")
+    )
+    writer.write("retention_report", report)
     return writer.read(spark, "key_ledger")
 
 
-def pruned_key_count(spark: SparkSession, folder: str) -> int:
-    """Number of ledger keys the retention job removes."""
-    ledger = _t(spark, folder, "key_ledger")
-    return ledger.count() - upkeep.prune_key_ledger(ledger, _latest(ledger, "first_seen_at")).count()
-
-
 def run_backfill_legacy_rows(spark: SparkSession, folder: str) -> DataFrame:
     writer = _writer(spark, "backfill")
     writer.write("event_log", upkeep.backfill_legacy_events(_t(spark, folder, "event_log")))
