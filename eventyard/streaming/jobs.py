@@ -32,6 +32,18 @@ from eventyard.sources.messages import decode_messages
 from eventyard.functions.numbering import number_rows
 
 DEFAULT_LATENESS = "1 day"
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session names a state store itself.
+
+    Days of dedupe keys and quota windows outgrow executor memory; RocksDB keeps
+    them on local disk and checkpoints them with the query.
+    """
+    if not spark.conf.get(STATE_STORE_SETTING, None):
+        spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
 
 # Columns of stored decisions that later micro-batches read back as prior state.
 REQUEST_PRIOR = (
@@ -55,6 +67,7 @@ def _file_stream(spark: SparkSession, source: str, schema: str, files_per_batch:
 
 
 def _start(df: DataFrame, checkpoint: str, batch_fn=None, mode: str = "append", available_now: bool = True, sink=None):
+    use_rocksdb_state(df.sparkSession)
     writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(mode)
     if batch_fn is not None:
         writer = writer.foreachBatch(batch_fn)
