@@ -50,9 +50,9 @@ def _latest(df: DataFrame, column: str):
     return df.agg(F.max(column)).first()[0]
 
 
-def _busiest_tenant(event_log: DataFrame) -> str:
+def _busiest_tenant(event_log: DataFrame) -> str | None:
     row = event_log.groupBy("tenant_id").count().orderBy(F.col("count").desc(), "tenant_id").first()
-    return row["tenant_id"]
+    return row["tenant_id"] if row is not None else None
 
 
 def _writer(spark: SparkSession, label: str) -> BatchWriter:
@@ -676,7 +676,8 @@ def run_gateway_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
 
     requests = _t(spark, folder, "requests")
     uploads = _t(spark, folder, "uploads")
-    as_of = max(t for t in [_latest(requests, "received_at"), _latest(uploads, "received_at")] if t is not None)
+    times = [t for t in [_latest(requests, "received_at"), _latest(uploads, "received_at")] if t is not None]
+    as_of = max(times) if times else None
     writer = _writer(spark, "gateway")
     final = run_gateway(
         requests, uploads, _t(spark, folder, "key_ledger"), _t(spark, folder, "event_log"),
