@@ -71,8 +71,14 @@ class IngestSettings:
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request: repeated rows share ``arrival_seq`` and are identical."""
-    return requests.dropDuplicates(["arrival_seq"])
+    """One row per request: repeated rows share ``arrival_seq`` and are identical.
+
+    Rows are hash-partitioned by ``arrival_seq`` first, so the sort-based
+    deduplication runs in every shuffle partition rather than in each input
+    task, and the result keeps that partitioning for the joins on
+    ``arrival_seq`` that follow.
+    """
+    return requests.repartition("arrival_seq").dropDuplicates(["arrival_seq"])
 
 
 def gate_requests(reqs: DataFrame, settings: IngestSettings, prior_counts: DataFrame | None = None) -> DataFrame:
