@@ -22,8 +22,6 @@ from eventyard.functions.ids import uuid_from
 from eventyard.functions.time import minute_start
 from eventyard.functions.json import (
     OBJECT_START,
-    as_string,
-    field,
     is_blank,
     js_trim,
     parse_value,

@@ -26,7 +26,7 @@ from eventyard.operators.dedupe import (
     with_fingerprints,
 )
 from eventyard.operators.envelope import normalize_envelopes, tenant_present, validate_envelopes
-from eventyard.operators.store import EVENT_LOG_COLUMNS, enqueue_outbox, event_rows, ledger_rows
+from eventyard.operators.store import EVENT_LOG_COLUMNS
 from eventyard.plans import ingest as ingest_plan
 from eventyard.plans import publisher, worker
 from eventyard.plans.storage import BatchWriter
