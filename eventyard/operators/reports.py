@@ -371,3 +371,58 @@ UNION ALL
 SELECT 'hash_mismatch', f.tenant_id, f.event_pk, f.worker, 1 FROM effects f JOIN event_log e USING (event_pk)
 WHERE f.effect_hash <> e.hash
 """
+
+
+def replay_effect_audit(replays: DataFrame, event_log: DataFrame, attempts: DataFrame, effects: DataFrame) -> DataFrame:
+    """Per replay request: did the event run again, how did its latest attempt since the
+    request end, and does it still hold at most one effect per worker?
+
+    ``known`` is false for requests naming no stored event. Attempts are counted
+    per event first, so each join moves one row per event.
+    """
+    requests = replays.select("request_id", "event_pk", "mode", "requested_at")
+    since = (
+        attempts.join(requests.select("request_id", "event_pk", "requested_at"), "event_pk")
+        .where(F.col("created_at") >= F.col("requested_at"))
+        .groupBy("request_id")
+        .agg(
+            F.count(F.lit(1)).alias("attempts_since"),
+            F.max_by("status", F.struct("created_at", "attempt_id")).alias("latest_status"),
+        )
+    )
+    per_worker = effects.groupBy("event_pk", "worker").agg(F.count(F.lit(1)).alias("_n"))
+    effect_counts = per_worker.groupBy("event_pk").agg(
+        F.sum("_n").alias("effects"), F.max("_n").alias("_most_per_worker")
+    )
+    return (
+        requests.join(event_log.select("event_pk", "tenant_id"), "event_pk", "left")
+        .join(since, "request_id", "left")
+        .join(effect_counts, "event_pk", "left")
+        .select(
+            "request_id",
+            "event_pk",
+            "tenant_id",
+            "mode",
+            F.col("tenant_id").isNotNull().alias("known"),
+            F.coalesce(F.col("attempts_since"), F.lit(0)).cast("bigint").alias("attempts_since"),
+            "latest_status",
+            F.coalesce(F.col("effects"), F.lit(0)).cast("bigint").alias("effects"),
+            F.coalesce(F.col("_most_per_worker") <= 1, F.lit(True)).alias("single_effect"),
+        )
+    )
+
+
+REPLAY_EFFECT_AUDIT_SQL = """
+WITH r AS (SELECT request_id, event_pk, mode, requested_at FROM replays),
+s AS (
+  SELECT r.request_id, count(*) AS attempts_since,
+         arg_max_null(a.status, struct_pack(c := a.created_at, i := a.attempt_id)) AS latest_status
+  FROM r JOIN attempts a USING (event_pk) WHERE a.created_at >= r.requested_at GROUP BY r.request_id
+),
+w AS (SELECT event_pk, worker, count(*) AS n FROM effects GROUP BY event_pk, worker),
+e AS (SELECT event_pk, sum(n) AS effects, max(n) AS most FROM w GROUP BY event_pk)
+SELECT r.request_id, r.event_pk, l.tenant_id, r.mode, l.tenant_id IS NOT NULL AS known,
+       coalesce(s.attempts_since, 0) AS attempts_since, s.latest_status,
+       coalesce(e.effects, 0) AS effects, coalesce(e.most <= 1, true) AS single_effect
+FROM r LEFT JOIN event_log l USING (event_pk) LEFT JOIN s USING (request_id) LEFT JOIN e USING (event_pk)
+"""

@@ -577,6 +577,13 @@ def run_approx_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_latency_quantiles(_t(spark, folder, "attempts"), _t(spark, folder, "event_log"))
 
 
+def run_replay_effect_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.replay_effect_audit(
+        _t(spark, folder, "replays"), _t(spark, folder, "event_log"), _t(spark, folder, "attempts"),
+        _t(spark, folder, "effects"),
+    )
+
+
 def run_effect_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     return reports.effect_integrity_audit(
         _t(spark, folder, "effects"), _t(spark, folder, "event_log"), _t(spark, folder, "attempts")
