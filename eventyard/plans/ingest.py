@@ -323,8 +323,14 @@ def attach_lineage(records: DataFrame) -> DataFrame:
 
 
 def upload_records(uploads: DataFrame) -> DataFrame:
-    """Records of every upload with their envelope variant, its fields and lineage."""
-    records = parse_uploads(uploads).withColumnRenamed("correlation_id", "upload_correlation_header")
+    """Records of every upload with their envelope variant, its fields and lineage.
+
+    Uploads are spread over partitions by ``upload_id`` before their bodies are
+    split and parsed, so parsing runs on every core however the files were laid out.
+    """
+    records = parse_uploads(uploads.repartition("upload_id")).withColumnRenamed(
+        "correlation_id", "upload_correlation_header"
+    )
     return attach_lineage(with_envelope_fields(with_envelope(records, "record")))
 
 
