@@ -219,3 +219,35 @@ def test_hot_key_path_continues_open_windows(spark):
         out = dedupe_layers(df, empty(spark, KEY_LEDGER), order, open_windows=windows, hot_key_rows=threshold)
         layers = [r["layer"] for r in out.orderBy("arrival_seq").collect()]
         assert layers == ["recent", "durable", "recent", "recent", "durable", "recent", "durable"], threshold
+
+
+def test_upload_cap_cuts_at_record_boundaries(spark):
+    from eventyard.plans.ingest import check_upload_size
+    from eventyard.sources.uploads import parse_uploads
+
+    body = '{"a":"é"}\n{"b":1}\n{"c":22}\n{"d":1}'
+    uploads = spark.createDataFrame([("u1", at(0), "t", None, None, body, 1.0)], UPLOADS)
+    sizes = [len(line.encode()) for line in body.split("\n")]
+    cap = sizes[0] + sizes[1]
+    rows = check_upload_size(parse_uploads(uploads), cap).orderBy("record_no").collect()
+    assert [r["record_bytes"] for r in rows] == sizes
+    assert [r["running_bytes"] for r in rows] == [sum(sizes[: i + 1]) for i in range(4)]
+    assert [r["rejected"] for r in rows] == [False, False, True, True]
+
+
+def test_lineage_prefers_the_record_then_the_upload(spark):
+    from eventyard.plans.ingest import upload_records
+
+    # made-up correlation ids for the test
+    body = '{"correlationId":"  own-1 "}\n{"correlationId":"   "}\n{"x":1}'
+    uploads = spark.createDataFrame(
+        [("u1", at(0), "t", "  up-1  ", None, body, 1.0), ("u2", at(1), "t", " ", None, '{"x":1}', 1.0)], UPLOADS
+    )
+    rows = {(r["upload_id"], r["record_no"]): r for r in upload_records(uploads).collect()}
+    assert rows[("u1", 1)]["correlation_id"] == "  own-1 "
+    assert rows[("u1", 2)]["correlation_id"] == "up-1"
+    assert rows[("u1", 3)]["correlation_id"] == "up-1"
+    assert rows[("u1", 1)]["upload_correlation_id"] == "up-1"
+    derived = rows[("u2", 1)]
+    assert derived["correlation_id"] and derived["upload_correlation_id"]
+    assert derived["ingested_at"] == at(1)
