@@ -90,12 +90,14 @@ def canonical_json(value: Column) -> Column:
 def compact_json_bytes(text: Column) -> Column:
     """UTF-8 length of JSON text once the white space between tokens is removed.
 
-    String contents, key order and number spelling stay as written.
+    String contents, key order and number spelling stay as written. Every
+    escape pair is first replaced by two plain characters of the same length,
+    so a string is a quote, a run of non-quotes and a quote: the patterns have
+    no repeated groups, and the regex engine never recurses however long or
+    escape-heavy a body is.
     """
-    # Strings are matched as an unrolled loop with possessive quantifiers, so a
-    # long string does not recurse once per character in the regex engine.
-    string = '"[^"\\\\]*+(?:\\\\.[^"\\\\]*+)*+"'
-    stripped = F.regexp_replace(text, f"({string})|{JSON_SPACE}+", "$1")
+    plain = F.regexp_replace(text, "(?s)\\\\.", "__")
+    stripped = F.regexp_replace(plain, f'("[^"]*+")|{JSON_SPACE}+', "$1")
     return F.octet_length(stripped).cast("bigint")
 
 
