@@ -449,8 +449,14 @@ def run_event_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _lookup_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Ids to look up: the events named by replay requests, some of which are unknown."""
-    return _t(spark, folder, "replays").select(F.col("event_pk").alias("id"))
+    """Ids to look up: every stored event's internal key and producer id, and the
+    events named by replay requests, some of which are unknown."""
+    events = _t(spark, folder, "event_log")
+    return (
+        events.select(F.col("event_pk").alias("id"))
+        .unionByName(events.select(F.col("event_id").alias("id")))
+        .unionByName(_t(spark, folder, "replays").select(F.col("event_pk").alias("id")))
+    )
 
 
 def run_lookup_events(spark: SparkSession, folder: str) -> DataFrame:
