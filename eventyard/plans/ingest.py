@@ -343,6 +343,7 @@ def ingest_uploads(
     prior: DataFrame | None = None,
     prior_uploads: DataFrame | None = None,
     materialize: Callable[[DataFrame], DataFrame] = checkpointed,
+    gates: DataFrame | None = None,
 ) -> DataFrame:
     """Decide every record of every upload; one row per (upload_id, record_no).
 
@@ -350,11 +351,13 @@ def ingest_uploads(
     (past the byte cap), ``invalid``, ``duplicate`` or ``accepted``. There is no
     per-event size cap and no idempotency key. ``prior`` and ``prior_uploads``
     are the stored record decisions and uploads of earlier runs, which this run
-    continues; uploads already decided are skipped.
+    continues; uploads already decided are skipped. ``gates`` (upload_id, gate)
+    may be passed when the caller computed them already.
     """
     if prior_uploads is not None:
         uploads = uploads.join(prior_uploads.select("upload_id"), "upload_id", "left_anti")
-    gates = upload_gates(uploads, settings, prior_uploads)
+    if gates is None:
+        gates = upload_gates(uploads, settings, prior_uploads)
     records = (
         upload_records(uploads)
         .transform(lambda d: check_upload_size(d, upload_max_bytes))
@@ -374,14 +377,25 @@ def ingest_uploads(
     return decide(staged, key_ledger, event_log, UPLOAD_ORDER, settings, prior)
 
 
-def upload_summary(decisions: DataFrame, uploads: DataFrame, settings: IngestSettings = IngestSettings()) -> DataFrame:
-    """Per upload: its gate and the accepted, duplicate, invalid and failed record counts."""
+def upload_summary(
+    decisions: DataFrame,
+    uploads: DataFrame,
+    settings: IngestSettings = IngestSettings(),
+    gates: DataFrame | None = None,
+) -> DataFrame:
+    """Per upload: its gate and the accepted, duplicate, invalid and failed record counts.
+
+    ``gates`` (upload_id, gate) from the ingest run avoids computing the upload
+    gates a second time.
+    """
     counts = decisions.groupBy("upload_id").agg(
         *[F.count_if(F.col("decision") == d).alias(d) for d in ["accepted", "duplicate", "invalid", "failed"]]
     )
+    if gates is None:
+        gates = upload_gates(uploads, settings)
     return (
         uploads.select("upload_id", "tenant_id")
-        .join(upload_gates(uploads, settings), "upload_id", "left")
+        .join(gates, "upload_id", "left")
         .join(counts, "upload_id", "left")
         .select(
             "upload_id",

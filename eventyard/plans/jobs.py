@@ -234,14 +234,16 @@ def ingest_uploads_job(spark: SparkSession, folder: str, settings=None, writer:
     settings = settings or ingest_plan.IngestSettings()
     writer = writer or _writer(spark, "ingest-uploads")
     uploads = _t(spark, folder, "uploads")
+    writer.write("upload_gates", ingest_plan.upload_gates(uploads, settings))
+    gates = writer.read(spark, "upload_gates")
     decisions = ingest_plan.ingest_uploads(
         uploads, _t(spark, folder, "key_ledger"), _t(spark, folder, "event_log"), settings,
-        materialize=ingest_plan.staging_in(writer),
+        materialize=ingest_plan.staging_in(writer), gates=gates,
     )
     writer.write("decisions", decisions)
     stored = writer.read(spark, "decisions")
     ingest_plan.write_ingest_outputs(stored, writer)
-    writer.write("upload_summary", ingest_plan.upload_summary(stored, uploads, settings))
+    writer.write("upload_summary", ingest_plan.upload_summary(stored, uploads, settings, gates))
     return stored
 
 

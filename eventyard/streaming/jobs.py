@@ -349,11 +349,14 @@ def stream_process(
     """
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        before = read_batches(spark, out_root, "routed", ROUTED_PRIOR, before=batch_id)
-        offset = before.agg(F.max("msg_no")).first()[0] or 0
+        # each batch records its last message number in a one-row table
+        numbered_so_far = read_batches(spark, out_root, "numbering", ROUTED_PRIOR, before=batch_id)
+        offset = numbered_so_far.agg(F.max("msg_no")).first()[0] or 0
         numbered = number_rows(batch, ["received_at", "topic", "value"], "msg_no").withColumn(
             "msg_no", F.col("msg_no") + F.lit(offset)
         )
+        last = numbered.agg(F.coalesce(F.max("msg_no"), F.lit(offset)).cast("bigint").alias("msg_no"))
+        BatchWriter(out_root, str(batch_id)).write("numbering", last)
         grown = effects.select("tenant_id", "event_pk", "worker").unionByName(
             read_batches(spark, out_root, "effects", EFFECT_KEYS, before=batch_id)
         )
