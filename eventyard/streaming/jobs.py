@@ -130,15 +130,17 @@ def stream_ingest_uploads(
         prior_uploads = read_batches(spark, out_root, "upload_log", UPLOAD_LOG, before=batch_id)
         uploads = batch.join(prior_uploads.select("upload_id"), "upload_id", "left_anti")
         writer = BatchWriter(out_root, str(batch_id))
+        writer.write("upload_gates", ingest_plan.upload_gates(uploads, settings, prior_uploads))
+        gates = writer.read(spark, "upload_gates")
         decisions = ingest_plan.ingest_uploads(
             uploads, key_ledger, event_log, settings, prior=prior, prior_uploads=prior_uploads,
-            materialize=ingest_plan.staging_in(writer),
+            materialize=ingest_plan.staging_in(writer), gates=gates,
         )
         writer.write("decisions", decisions)
         writer.write("upload_log", uploads.select("upload_id", "tenant_id", "received_at"))
         stored = writer.read(spark, "decisions")
         ingest_plan.write_ingest_outputs(stored, writer)
-        summary = ingest_plan.upload_summary(stored, uploads, settings)
+        summary = ingest_plan.upload_summary(stored, uploads, settings, gates)
         writer.write("upload_summary", summary)
 
     stream = _file_stream(spark, source, schema, files_per_batch)
