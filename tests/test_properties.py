@@ -99,3 +99,18 @@ def test_rerunning_a_batch_writes_nothing_twice(spark, tiny_folder):
     writer.write("facts", first)
     writer.write("facts", spark.createDataFrame([(2, "b"), (3, "c")], "n int, s string"))
     assert [tuple(r) for r in writer.read(spark, "facts").collect()] == [(1, "a")]
+
+
+def test_stream_quota_minutes_span_micro_batches(spark, small_folder):
+    requests, ledger, events = _tables(spark, small_folder, "requests", "key_ledger", "event_log")
+    settings = ingest_plan.IngestSettings(limit=1)
+    cols = ingest_plan.DECISION_COLUMNS
+    batch = sorted(map(tuple, ingest_plan.ingest_requests(requests, ledger, events, settings).select(*cols).collect()), key=repr)
+    root = tempfile.mkdtemp(prefix="quota-stream-")
+    source = os.path.join(root, "source")
+    land_in_order(requests, source, ingest_plan.REQUEST_ORDER, 6)
+    out, checkpoint = os.path.join(root, "out"), os.path.join(root, "checkpoint")
+    streams.stream_ingest(spark, source, REQUESTS, ledger, events, out, checkpoint, settings=settings).awaitTermination()
+    streamed = sorted(map(tuple, spark.read.parquet(os.path.join(out, "decisions")).select(*cols).collect()), key=repr)
+    assert any(row[2] == "rate_limited" for row in batch)
+    assert streamed == batch
