@@ -114,3 +114,28 @@ def test_stream_quota_minutes_span_micro_batches(spark, small_folder):
     streamed = sorted(map(tuple, spark.read.parquet(os.path.join(out, "decisions")).select(*cols).collect()), key=repr)
     assert any(row[2] == "rate_limited" for row in batch)
     assert streamed == batch
+
+
+def test_stream_worker_restart_equals_batch(spark, tiny_folder):
+    from eventyard.plans import worker
+    from eventyard.schemas import MESSAGES
+
+    messages, effects, outcomes = _tables(spark, tiny_folder, "messages", "effects", "outcomes")
+    batch = worker.process_messages(messages, effects, outcomes).select(*worker.ROUTED_COLUMNS)
+    want = sorted(map(tuple, batch.collect()), key=repr)
+    root = tempfile.mkdtemp(prefix="worker-stream-")
+    source = os.path.join(root, "source")
+    order = ["received_at", "topic", "value"]
+    ordered = messages.withColumn("_t", F.unix_micros("received_at"))
+    middle = ordered.approxQuantile("_t", [0.5], 0.0)[0]
+    early = messages.where(F.unix_micros("received_at") < F.lit(int(middle)))
+    late = messages.where(F.unix_micros("received_at") >= F.lit(int(middle)))
+    out, checkpoint = os.path.join(root, "out"), os.path.join(root, "checkpoint")
+    land_in_order(early, source, order, 2)
+    streams.stream_process(spark, source, MESSAGES, effects, outcomes, out, checkpoint).awaitTermination()
+    land_in_order(late, source, order, 2)
+    streams.stream_process(spark, source, MESSAGES, effects, outcomes, out, checkpoint).awaitTermination()
+    got = spark.read.parquet(os.path.join(out, "routed")).select(*worker.ROUTED_COLUMNS)
+    assert sorted(map(tuple, got.collect()), key=repr) == want
+    written = spark.read.parquet(os.path.join(out, "effects"))
+    assert written.count() == written.select("tenant_id", "event_pk", "worker").distinct().count()
