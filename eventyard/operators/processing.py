@@ -322,3 +322,54 @@ SELECT outbox_id, attempt_number,
             ELSE coalesce(error_message, 'Unknown worker error') END AS message
 FROM outcomes
 """
+
+
+# Reference SQL (DuckDB, messages as a view) for the business rules over valid
+# messages, with message validity checked by DuckDB's own JSON parser.
+CHECKED_RULES_SQL = """
+WITH n AS (
+  SELECT *, row_number() OVER (ORDER BY received_at, topic, value) AS msg_no,
+         trim(value, ' ' || chr(9) || chr(10) || chr(13)) AS b
+  FROM messages
+), o AS (
+  SELECT *, CASE WHEN (CASE WHEN json_valid(b) THEN json_type(b) END) = 'OBJECT' THEN b END AS j,
+         headers['attempt'] AS attempt_header
+  FROM n
+), v AS (
+  SELECT * FROM o
+  WHERE j IS NOT NULL
+    AND coalesce(json_type(j, '$.eventPk') = 'VARCHAR' AND json_extract_string(j, '$.eventPk') <> '', false)
+    AND coalesce(json_type(j, '$.tenantId') = 'VARCHAR' AND json_extract_string(j, '$.tenantId') <> '', false)
+    AND coalesce(json_type(j, '$.eventId') = 'VARCHAR' AND json_extract_string(j, '$.eventId') <> '', false)
+    AND coalesce(json_type(j, '$.type') = 'VARCHAR' AND json_extract_string(j, '$.type') <> '', false)
+    AND coalesce(json_type(j, '$.subject') = 'VARCHAR' AND json_extract_string(j, '$.subject') <> '', false)
+    AND coalesce(json_type(j, '$.partitionKey') = 'VARCHAR' AND json_extract_string(j, '$.partitionKey') <> '', false)
+    AND coalesce(json_type(j, '$.source') = 'VARCHAR' AND json_extract_string(j, '$.source') <> '', false)
+    AND coalesce(json_type(j, '$.schemaVersion') = 'VARCHAR' AND json_extract_string(j, '$.schemaVersion') <> '', false)
+    AND coalesce(json_type(j, '$.hash') = 'VARCHAR' AND json_extract_string(j, '$.hash') <> '', false)
+    AND coalesce(json_type(j, '$.correlationId') = 'VARCHAR' AND json_extract_string(j, '$.correlationId') <> '', false)
+    AND coalesce(json_type(j, '$.occurredAt') = 'VARCHAR'
+        AND regexp_matches(json_extract_string(j, '$.occurredAt'),
+                           '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?Z$')
+        AND try_cast(json_extract_string(j, '$.occurredAt') AS TIMESTAMPTZ) IS NOT NULL, false)
+    AND json_type(j, '$.payload') IS NOT NULL
+    AND coalesce(json_type(j, '$.specVersion') = 'VARCHAR', json_type(j, '$.specVersion') IS NULL)
+    AND coalesce(json_type(j, '$.replay') = 'BOOLEAN', json_type(j, '$.replay') IS NULL)
+    AND coalesce(json_type(j, '$.replayMode') = 'VARCHAR', json_type(j, '$.replayMode') IS NULL)
+    AND (attempt_header IS NULL OR coalesce(regexp_matches(attempt_header, '^[0-9]+$')
+         AND try_cast(attempt_header AS INTEGER) > 0, false))
+), r AS (
+  SELECT msg_no, json_extract_string(j, '$.eventPk') AS event_pk, json_extract_string(j, '$.type') AS type,
+         json_type(j, '$.payload.amount') AS amount_type FROM v
+)
+SELECT msg_no, event_pk, type,
+       rule_reason IS NULL AS passes, rule_reason,
+       CASE rule_reason WHEN 'UNSUPPORTED_EVENT_TYPE' THEN 'Unsupported event type: ' || type
+                        WHEN 'INVALID_PAYMENT_PAYLOAD' THEN 'PAYMENT requires numeric payload.amount' END AS rule_message
+FROM (
+  SELECT *, CASE WHEN type NOT IN ('SALE', 'INVOICE', 'PAYMENT', 'REFUND', 'SHIPMENT') THEN 'UNSUPPORTED_EVENT_TYPE'
+                 WHEN type = 'PAYMENT' AND coalesce(amount_type NOT IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT'), true)
+                   THEN 'INVALID_PAYMENT_PAYLOAD' END AS rule_reason
+  FROM r
+)
+"""
