@@ -373,3 +373,93 @@ FROM (
   FROM r
 )
 """
+
+ROUTED_OUTCOMES_SQL = """
+WITH n AS (
+  SELECT *, row_number() OVER (ORDER BY received_at, topic, value) AS msg_no,
+         trim(value, ' ' || chr(9) || chr(10) || chr(13)) AS b
+  FROM messages
+), o AS (
+  SELECT *, CASE WHEN (CASE WHEN json_valid(b) THEN json_type(b) END) = 'OBJECT' THEN b END AS j,
+         headers['attempt'] AS attempt_header
+  FROM n
+), d AS (
+  SELECT *, coalesce(j IS NOT NULL
+    AND coalesce(json_type(j, '$.eventPk') = 'VARCHAR' AND json_extract_string(j, '$.eventPk') <> '', false)
+    AND coalesce(json_type(j, '$.tenantId') = 'VARCHAR' AND json_extract_string(j, '$.tenantId') <> '', false)
+    AND coalesce(json_type(j, '$.eventId') = 'VARCHAR' AND json_extract_string(j, '$.eventId') <> '', false)
+    AND coalesce(json_type(j, '$.type') = 'VARCHAR' AND json_extract_string(j, '$.type') <> '', false)
+    AND coalesce(json_type(j, '$.subject') = 'VARCHAR' AND json_extract_string(j, '$.subject') <> '', false)
+    AND coalesce(json_type(j, '$.partitionKey') = 'VARCHAR' AND json_extract_string(j, '$.partitionKey') <> '', false)
+    AND coalesce(json_type(j, '$.source') = 'VARCHAR' AND json_extract_string(j, '$.source') <> '', false)
+    AND coalesce(json_type(j, '$.schemaVersion') = 'VARCHAR' AND json_extract_string(j, '$.schemaVersion') <> '', false)
+    AND coalesce(json_type(j, '$.hash') = 'VARCHAR' AND json_extract_string(j, '$.hash') <> '', false)
+    AND coalesce(json_type(j, '$.correlationId') = 'VARCHAR' AND json_extract_string(j, '$.correlationId') <> '', false)
+    AND coalesce(json_type(j, '$.occurredAt') = 'VARCHAR'
+        AND regexp_matches(json_extract_string(j, '$.occurredAt'),
+                           '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?Z$')
+        AND try_cast(json_extract_string(j, '$.occurredAt') AS TIMESTAMPTZ) IS NOT NULL, false)
+    AND json_type(j, '$.payload') IS NOT NULL
+    AND coalesce(json_type(j, '$.specVersion') = 'VARCHAR', json_type(j, '$.specVersion') IS NULL)
+    AND coalesce(json_type(j, '$.replay') = 'BOOLEAN', json_type(j, '$.replay') IS NULL)
+    AND coalesce(json_type(j, '$.replayMode') = 'VARCHAR', json_type(j, '$.replayMode') IS NULL)
+    AND (attempt_header IS NULL OR coalesce(regexp_matches(attempt_header, '^[0-9]+$')
+         AND try_cast(attempt_header AS INTEGER) > 0, false)), false) AS valid
+  FROM o
+), m AS (
+  SELECT msg_no, valid,
+         CASE WHEN valid THEN json_extract_string(j, '$.eventPk') END AS event_pk,
+         CASE WHEN valid THEN json_extract_string(j, '$.tenantId') END AS tenant_id,
+         CASE WHEN valid THEN json_extract_string(j, '$.type') END AS type,
+         CASE WHEN valid THEN json_type(j, '$.payload.amount') END AS amount_type,
+         CASE WHEN attempt_header IS NULL THEN 1
+              WHEN regexp_matches(attempt_header, '^[0-9]+$') AND try_cast(attempt_header AS INTEGER) > 0
+              THEN try_cast(attempt_header AS INTEGER) END AS attempt,
+         try_cast(headers['outboxId'] AS BIGINT) AS outbox_num
+  FROM d
+), rules AS (
+  SELECT *, CASE WHEN NOT valid THEN NULL
+                 WHEN type NOT IN ('SALE', 'INVOICE', 'PAYMENT', 'REFUND', 'SHIPMENT') THEN 'UNSUPPORTED_EVENT_TYPE'
+                 WHEN type = 'PAYMENT' AND coalesce(amount_type NOT IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT'), true)
+                   THEN 'INVALID_PAYMENT_PAYLOAD' END AS rule
+  FROM m
+), cls AS (
+  SELECT outbox_id, attempt_number,
+         arg_max(struct_pack(
+           reason_code := CASE WHEN error_kind = 'business' THEN reason_code
+                               WHEN error_kind = 'schema' THEN 'INVALID_ENVELOPE' ELSE 'TRANSIENT_ERROR' END,
+           retryable := CASE WHEN error_kind = 'business' THEN coalesce(retryable, false)
+                             WHEN error_kind = 'schema' THEN false ELSE true END,
+           message := CASE WHEN error_kind = 'business' THEN error_message
+                           WHEN error_kind = 'schema' THEN coalesce(array_to_string(issues, '; '), '')
+                           ELSE coalesce(error_message, 'Unknown worker error') END),
+           struct_pack(f := finished_at, d := duration_ms)) AS c
+  FROM outcomes GROUP BY outbox_id, attempt_number
+), f AS (
+  SELECT r.*, cls.c, cls.c IS NOT NULL AS has_failure
+  FROM rules r LEFT JOIN cls ON cls.outbox_id = r.outbox_num AND cls.attempt_number = r.attempt
+), applied AS (
+  SELECT DISTINCT tenant_id, event_pk, true AS is_applied FROM effects WHERE worker = 'worker-default'
+), fp AS (
+  SELECT tenant_id, event_pk, min(msg_no) AS first_processed FROM f
+  WHERE valid AND rule IS NULL AND NOT has_failure GROUP BY tenant_id, event_pk
+), x AS (
+  SELECT f.*, coalesce(a.is_applied, false) OR coalesce(f.msg_no > fp.first_processed, false) AS skip
+  FROM f LEFT JOIN applied a USING (tenant_id, event_pk) LEFT JOIN fp USING (tenant_id, event_pk)
+)
+SELECT msg_no, event_pk, attempt,
+       CASE WHEN NOT valid THEN 'DLQ' WHEN skip THEN 'SUCCESS' WHEN rule IS NOT NULL THEN 'DLQ'
+            WHEN NOT has_failure THEN 'SUCCESS' WHEN NOT c.retryable THEN 'DLQ' WHEN attempt < 5 THEN 'RETRY'
+            ELSE 'DLQ' END AS status,
+       CASE WHEN NOT valid THEN 'INVALID_ENVELOPE' WHEN skip THEN 'IDEMPOTENT_SKIP' WHEN rule IS NOT NULL THEN rule
+            WHEN NOT has_failure THEN 'PROCESSED' WHEN NOT c.retryable THEN c.reason_code
+            WHEN attempt < 5 THEN c.reason_code ELSE 'RETRY_EXHAUSTED' END AS reason_code,
+       CASE WHEN NOT valid OR skip THEN NULL
+            WHEN rule = 'UNSUPPORTED_EVENT_TYPE' THEN 'Unsupported event type: ' || type
+            WHEN rule = 'INVALID_PAYMENT_PAYLOAD' THEN 'PAYMENT requires numeric payload.amount'
+            WHEN NOT has_failure THEN NULL ELSE c.message END AS error_message,
+       CASE WHEN NOT valid THEN NULL WHEN skip THEN 'COMPLETED' WHEN rule IS NOT NULL THEN 'DLQ'
+            WHEN NOT has_failure THEN 'COMPLETED' WHEN NOT c.retryable THEN 'DLQ' WHEN attempt < 5 THEN 'FAILED'
+            ELSE 'DLQ' END AS event_status
+FROM x
+"""
