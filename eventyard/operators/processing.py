@@ -374,7 +374,7 @@ FROM (
 )
 """
 
-ROUTED_OUTCOMES_SQL = """
+_ROUTED_SQL = """
 WITH n AS (
   SELECT *, row_number() OVER (ORDER BY received_at, topic, value) AS msg_no,
          trim(value, ' ' || chr(9) || chr(10) || chr(13)) AS b
@@ -407,7 +407,9 @@ WITH n AS (
          AND try_cast(attempt_header AS INTEGER) > 0, false)), false) AS valid
   FROM o
 ), m AS (
-  SELECT msg_no, valid,
+  SELECT msg_no, valid, received_at, value, headers,
+         CASE WHEN valid THEN json_extract_string(j, '$.correlationId') END AS correlation_id,
+         CASE WHEN valid THEN json_extract_string(j, '$.hash') END AS hash,
          CASE WHEN valid THEN json_extract_string(j, '$.eventPk') END AS event_pk,
          CASE WHEN valid THEN json_extract_string(j, '$.tenantId') END AS tenant_id,
          CASE WHEN valid THEN json_extract_string(j, '$.type') END AS type,
@@ -446,8 +448,8 @@ WITH n AS (
 ), x AS (
   SELECT f.*, coalesce(a.is_applied, false) OR coalesce(f.msg_no > fp.first_processed, false) AS skip
   FROM f LEFT JOIN applied a USING (tenant_id, event_pk) LEFT JOIN fp USING (tenant_id, event_pk)
-)
-SELECT msg_no, event_pk, attempt,
+), routed AS (
+SELECT msg_no, event_pk, attempt, valid, received_at, value, headers, tenant_id, correlation_id, hash,
        CASE WHEN NOT valid THEN 'DLQ' WHEN skip THEN 'SUCCESS' WHEN rule IS NOT NULL THEN 'DLQ'
             WHEN NOT has_failure THEN 'SUCCESS' WHEN NOT c.retryable THEN 'DLQ' WHEN attempt < 5 THEN 'RETRY'
             ELSE 'DLQ' END AS status,
@@ -462,4 +464,37 @@ SELECT msg_no, event_pk, attempt,
             WHEN NOT has_failure THEN 'COMPLETED' WHEN NOT c.retryable THEN 'DLQ' WHEN attempt < 5 THEN 'FAILED'
             ELSE 'DLQ' END AS event_status
 FROM x
+)
+"""
+
+ROUTED_OUTCOMES_SQL = _ROUTED_SQL + """
+SELECT msg_no, event_pk, attempt, status, reason_code, error_message, event_status FROM routed
+"""
+
+RETRY_MESSAGES_SQL = _ROUTED_SQL + """
+SELECT msg_no, headers['outboxId'] AS outbox_id, attempt + 1 AS next_attempt,
+       [1000, 5000, 30000, 120000, 600000][least(greatest(attempt, 1), 5)] AS delay_ms,
+       make_timestamp(epoch_us(received_at)
+         + 1000 * [1000, 5000, 30000, 120000, 600000][least(greatest(attempt, 1), 5)]) AS due_at,
+       'events.retry' AS topic, value,
+       map_from_entries(list_filter([
+         {'k': 'attempt', 'v': CAST(attempt + 1 AS VARCHAR)}, {'k': 'tenantId', 'v': tenant_id},
+         {'k': 'correlationId', 'v': correlation_id}, {'k': 'outboxId', 'v': headers['outboxId']},
+         {'k': 'reasonCode', 'v': reason_code}, {'k': 'retryable', 'v': 'true'}], lambda x: x.v IS NOT NULL)) AS headers
+FROM routed WHERE status = 'RETRY'
+"""
+
+DEAD_LETTER_MESSAGES_SQL = _ROUTED_SQL + """
+SELECT msg_no, 'events.dlq' AS topic, value,
+       map_from_entries(list_filter([
+         {'k': 'attempt', 'v': coalesce(CAST(attempt AS VARCHAR), headers['attempt'], '1')},
+         {'k': 'tenantId', 'v': coalesce(tenant_id, headers['tenantId'])},
+         {'k': 'correlationId', 'v': correlation_id}, {'k': 'reasonCode', 'v': reason_code},
+         {'k': 'error', 'v': error_message}, {'k': 'retryable', 'v': 'false'}], lambda x: x.v IS NOT NULL)) AS headers
+FROM routed WHERE status = 'DLQ'
+"""
+
+NEW_EFFECTS_SQL = _ROUTED_SQL + """
+SELECT tenant_id, event_pk, 'worker-default' AS worker, hash AS effect_hash, received_at AS created_at
+FROM routed WHERE reason_code = 'PROCESSED'
 """
