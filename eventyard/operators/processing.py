@@ -498,3 +498,14 @@ NEW_EFFECTS_SQL = _ROUTED_SQL + """
 SELECT tenant_id, event_pk, 'worker-default' AS worker, hash AS effect_hash, received_at AS created_at
 FROM routed WHERE reason_code = 'PROCESSED'
 """
+
+# Due as of the latest message time, as in the runnable job.
+DUE_RETRIES_SQL = """
+WITH r AS (""" + RETRY_MESSAGES_SQL + """)
+SELECT r.* FROM r
+WHERE r.due_at <= (SELECT max(received_at) FROM messages)
+  AND NOT EXISTS (
+    SELECT 1 FROM attempts a
+    WHERE a.outbox_id IS NOT NULL AND a.outbox_id = try_cast(r.outbox_id AS BIGINT) AND a.attempt_number = r.next_attempt
+  )
+"""
