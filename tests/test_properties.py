@@ -139,3 +139,19 @@ def test_stream_worker_restart_equals_batch(spark, tiny_folder):
     assert sorted(map(tuple, got.collect()), key=repr) == want
     written = spark.read.parquet(os.path.join(out, "effects"))
     assert written.count() == written.select("tenant_id", "event_pk", "worker").distinct().count()
+
+
+def test_stream_metrics_equal_batch_counts(spark, tiny_folder):
+    from eventyard.operators import reports
+
+    requests, ledger, events = _tables(spark, tiny_folder, "requests", "key_ledger", "event_log")
+    root = tempfile.mkdtemp(prefix="metrics-stream-")
+    source = os.path.join(root, "source")
+    land_in_order(requests, source, ingest_plan.REQUEST_ORDER, 3)
+    ingest_out = os.path.join(root, "ingest")
+    streams.stream_ingest(spark, source, REQUESTS, ledger, events, ingest_out, os.path.join(root, "cp1")).awaitTermination()
+    metrics_out = os.path.join(root, "metrics")
+    streams.stream_metrics(spark, os.path.join(ingest_out, "decisions"), metrics_out, os.path.join(root, "cp2")).awaitTermination()
+    got = sorted(map(tuple, streams.metrics_result(spark, metrics_out).select("tenant_id", "source", "outcome", "rows").collect()), key=repr)
+    batch = reports.ingest_counts(ingest_plan.ingest_requests(requests, ledger, events))
+    assert got == sorted(map(tuple, batch.select("tenant_id", "source", "outcome", "rows").collect()), key=repr)
