@@ -155,3 +155,20 @@ def test_stream_metrics_equal_batch_counts(spark, tiny_folder):
     got = sorted(map(tuple, streams.metrics_result(spark, metrics_out).select("tenant_id", "source", "outcome", "rows").collect()), key=repr)
     batch = reports.ingest_counts(ingest_plan.ingest_requests(requests, ledger, events))
     assert got == sorted(map(tuple, batch.select("tenant_id", "source", "outcome", "rows").collect()), key=repr)
+
+
+def test_upload_stream_equals_batch(spark, tiny_folder):
+    from eventyard.schemas import UPLOADS
+
+    uploads, ledger, events = _tables(spark, tiny_folder, "uploads", "key_ledger", "event_log")
+    cols = ingest_plan.UPLOAD_DECISION_COLUMNS
+    batch = sorted(map(tuple, ingest_plan.ingest_uploads(uploads, ledger, events).select(*cols).collect()), key=repr)
+    root = tempfile.mkdtemp(prefix="upload-stream-")
+    source = os.path.join(root, "source")
+    land_in_order(uploads, source, ["received_at", "upload_id"], 3)
+    out = os.path.join(root, "out")
+    streams.stream_ingest_uploads(spark, source, UPLOADS, ledger, events, out, os.path.join(root, "cp")).awaitTermination()
+    got = sorted(map(tuple, spark.read.parquet(os.path.join(out, "decisions")).select(*cols).collect()), key=repr)
+    assert got == batch
+    summaries = spark.read.parquet(os.path.join(out, "upload_summary"))
+    assert summaries.count() == uploads.count()
