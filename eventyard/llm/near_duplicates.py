@@ -71,7 +71,7 @@ def bag_signatures(texts: np.ndarray, elements: np.ndarray, weights: np.ndarray,
             width = max(low, 1)
             rows = np.flatnonzero(mine & (weights > low))
             text, weight = texts[rows], weights[rows]
-            state = mix(elements[rows] + np.uint64(level + 1) * _STEP)
+            state = mix(elements[rows] + np.uint64((level + 1) * int(_STEP) % 2**64))
             time = np.zeros(len(rows))
             while len(text):
                 state = mix(state + _STEP)
