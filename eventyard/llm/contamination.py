@@ -34,13 +34,14 @@ def split_words(text: Column) -> Column:
     return F.split(lower_ascii(text), SEPARATORS)
 
 
-def count_words(text: Column) -> Column:
-    """Number of words; null has none."""
-    parts = F.split(text, SEPARATORS_BEFORE_LOWERING)
-    outer = (F.get(parts, F.lit(0)) == "").cast("int") + (
-        (F.size(parts) > 1) & (F.element_at(parts, -1) == "")
-    ).cast("int")
-    return F.when(text.isNull(), 0).otherwise(F.size(parts) - outer).cast("bigint")
+def word_counts(documents: DataFrame) -> DataFrame:
+    """Columns ``doc_id``, ``text_key`` and ``n_words``; a null text has no words."""
+    parts = F.split("text", SEPARATORS_BEFORE_LOWERING)
+    ends = F.array(F.get("parts", F.lit(0)), F.when(F.size("parts") > 1, F.element_at("parts", -1)))
+    # The outer explode computes the split once for all its uses.
+    split = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.explode_outer(F.array(parts)).alias("parts"))
+    count = F.size("parts") - F.size(F.filter(ends, lambda end: end == ""))
+    return split.select("doc_id", "text_key", F.when(F.col("parts").isNull(), 0).otherwise(count).cast("bigint").alias("n_words"))
 
 
 def _grams(words: str, size: int) -> Column:
@@ -81,12 +82,12 @@ def _document_prints(worded: DataFrame, size: int) -> DataFrame:
     width = size - gram + 1
     grams = worded.select("*", _grams("words", gram).alias("grams"))
     if width == 1:
-        return grams.select("doc_id", "text_key", "words", F.posexplode_outer("grams").alias("start", "print"))
+        return grams.select("doc_id", "text_key", F.posexplode_outer("grams").alias("start", "print"))
     smallest = F.transform(
         "grams", lambda x, i: F.least(x, *[F.get(F.col("grams"), i + n) for n in range(1, width)])
     )
-    return grams.select("doc_id", "text_key", "words", smallest.alias("kept")).select(
-        "doc_id", "text_key", "words", F.posexplode_outer("kept").alias("start", "print")
+    return grams.select("doc_id", "text_key", smallest.alias("kept")).select(
+        "doc_id", "text_key", F.posexplode_outer("kept").alias("start", "print")
     )
 
 
@@ -103,22 +104,25 @@ def window_occurrences(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     small = sum(sizes.values()) <= MAX_BROADCAST_WINDOWS
     texts = documents.filter("text is not null").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     worded = texts.select("doc_id", "text_key", split_words(F.col("text")).alias("words"))
-    found = []
+    matches = None
     for size in sorted(sizes) or [SPAN]:
         prints = _window_prints(windows, size)
-        places = _document_prints(worded, size)
-        if small:
-            hits = places.join(F.broadcast(prints), "print")
-        else:
-            lean = places.select("doc_id", "text_key", "start", "print").join(prints, "print").drop("print")
-            again = worded.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "words")
-            hits = lean.join(again, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
-        same = F.slice("words", F.col("start") + 1, F.lit(size)) == F.col("window")
-        found.append(hits.filter(same).select("doc_id", "text_key", "item_id", "start", F.lit(size).alias("size")))
-    occurrences = found[0]
-    for more in found[1:]:
-        occurrences = occurrences.union(more)
-    return occurrences
+        hits = _document_prints(worded, size).join(F.broadcast(prints) if small else prints, "print").drop("print")
+        matches = hits if matches is None else matches.union(hits)
+    # Texts move once, and only those with a match are split into words again.
+    places = matches.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(
+        F.collect_set(F.struct("start", "item_id", "window")).alias("places")
+    )
+    same_text = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
+    found = texts.join(places, same_text).select("doc_id", "text_key", "places", split_words(F.col("text")).alias("words"))
+
+    def equal(place: Column) -> Column:
+        return F.slice("words", place["start"] + 1, F.size(place["window"])) == place["window"]
+
+    kept = found.select("doc_id", "text_key", F.explode_outer(F.filter("places", equal)).alias("place"))
+    return kept.filter("place is not null").select(
+        "doc_id", "text_key", "place.item_id", "place.start", F.size("place.window").alias("size")
+    )
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -147,9 +151,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("hit_digest"),
         )
     )
-    counted = documents.select("doc_id", F.xxhash64("text").alias("text_key"), count_words(F.col("text")).alias("n_words"))
     same = F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_key") == F.col("hit_key"))
-    return counted.join(hits, same, "left").select(
+    return word_counts(documents).join(hits, same, "left").select(
         "doc_id",
         "n_words",
         F.coalesce("hit_words", F.lit(0)).cast("bigint").alias("n_hit"),
