@@ -136,7 +136,8 @@ def dedupe_layers(
     identity = [c for c in order if c != "received_at"]
     keys = ["tenant_id", "dedupe_key"]
     arrivals = df.select(*keys, F.unix_micros("received_at").alias("t"), *identity)
-    ledger = key_ledger.select(*keys)
+    # Only ledger keys that arrive in this run can change a label.
+    ledger = key_ledger.select(*keys).join(arrivals.select(*keys), keys, "left_semi")
     hot = arrivals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_key_rows)
     hot = hot.select(*keys)
     if hot.isEmpty():
@@ -208,9 +209,7 @@ def _hot_key_layers(
     ttl apart, so a bucket holds at most one start per key: the first arrival at
     or after the previous start plus ttl (any arrival, if there is no live
     window). Walking the buckets in order therefore needs one state row per hot
-    key (the time the live window ends), which is broadcast: the number of hot
-    keys is at most the number of arrivals divided by the hot-key threshold. Every
-    round reads only its bucket's rows, so each row is read once overall, and the
+    key (the time its latest window ends). Every round reads only its bucket's rows, so each row is read once overall, and the
     rounds are as many as the buckets the data spans.
     """
     spark = rows.sparkSession
@@ -228,7 +227,7 @@ def _hot_key_layers(
     buckets = [r[0] for r in bucketed.select("_bucket").distinct().orderBy("_bucket").collect()]
     found = []
     for bucket in buckets:
-        candidates = bucketed.where(F.col("_bucket") == bucket).join(F.broadcast(state), keys)
+        candidates = bucketed.where(F.col("_bucket") == bucket).join(state, keys)
         starts = (
             candidates.where(F.col("t") >= F.col("_until"))
             .groupBy(*keys)
@@ -239,7 +238,7 @@ def _hot_key_layers(
         found.append(starts)
         state = (
             state.join(starts.select(*keys, (F.col("t") + F.lit(ttl)).alias("_next")), keys, "left")
-            .select(*keys, F.coalesce("_next", none).alias("_until"))
+            .select(*keys, F.coalesce("_next", "_until").alias("_until"))
             .checkpoint(eager=True)
         )
     starts = found[0]

@@ -29,7 +29,7 @@ STRING_FIELDS = [
     "partitionKey", "source", "schemaVersion", "specVersion",
 ]
 # Event time: an ISO-8601 instant in UTC ("Z"), with optional fraction.
-OCCURRED_AT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z$"
+OCCURRED_AT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z\z"
 # Defaults filled only when the member is absent.
 DEFAULT_SOURCE = "api"
 DEFAULT_SCHEMA_VERSION = "1.0.0"

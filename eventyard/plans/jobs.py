@@ -12,6 +12,8 @@ and the tenant is the one with the most stored events.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -600,24 +602,28 @@ def run_effect_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming
 
-STREAM_FILES = 4
+MICRO_BATCHES = 4
+
 
+def _replay(spark: SparkSession, folder: str, table: str, order: list[str], start: Callable) -> None:
+    """Replay a table in arrival order: land a range, let the stream take it, land the next.
 
-def _landed(spark: SparkSession, folder: str, table: str, order: list[str]) -> str:
-    """The table replayed as a folder of files in arrival order, ready for a file stream."""
+    ``start(source)`` starts the checkpointed query, which goes on where it stopped.
+    """
     source = scratch_path(spark, f"landing-{table}")
-    land_in_order(_t(spark, folder, table), source, order, STREAM_FILES)
-    return source
+    rows = _t(spark, folder, table)
+    land_in_order(rows, source, order, MICRO_BATCHES, lambda: start(source).awaitTermination())
 
 
 def _run_ingest_stream(spark: SparkSession, folder: str) -> str:
-    source = _landed(spark, folder, "requests", ingest_plan.REQUEST_ORDER)
     root = scratch_path(spark, "stream-ingest")
-    query = streams.stream_ingest(
-        spark, source, schemas.REQUESTS, _t(spark, folder, "key_ledger"), _t(spark, folder, "event_log"),
-        f"{root}/out", f"{root}/checkpoint",
+    ledger, events = _t(spark, folder, "key_ledger"), _t(spark, folder, "event_log")
+    _replay(
+        spark, folder, "requests", ingest_plan.REQUEST_ORDER,
+        lambda source: streams.stream_ingest(
+            spark, source, schemas.REQUESTS, ledger, events, f"{root}/out", f"{root}/checkpoint", files_per_batch=None
+        ),
     )
-    query.awaitTermination()
     return f"{root}/out"
 
 
@@ -634,36 +640,49 @@ def run_stream_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_stream_ingest_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    source = _landed(spark, folder, "uploads", ["received_at", "upload_id"])
     root = scratch_path(spark, "stream-uploads")
-    query = streams.stream_ingest_uploads(
-        spark, source, schemas.UPLOADS, _t(spark, folder, "key_ledger"), _t(spark, folder, "event_log"),
-        f"{root}/out", f"{root}/checkpoint",
+    ledger, events = _t(spark, folder, "key_ledger"), _t(spark, folder, "event_log")
+    _replay(
+        spark, folder, "uploads", ["received_at", "upload_id"],
+        lambda source: streams.stream_ingest_uploads(
+            spark, source, schemas.UPLOADS, ledger, events, f"{root}/out", f"{root}/checkpoint", files_per_batch=None
+        ),
     )
-    query.awaitTermination()
     return spark.read.parquet(f"{root}/out/decisions").select(*ingest_plan.UPLOAD_DECISION_COLUMNS)
 
 
 def run_stream_quota(spark: SparkSession, folder: str) -> DataFrame:
-    source = _landed(spark, folder, "requests", ingest_plan.REQUEST_ORDER)
     root = scratch_path(spark, "stream-quota")
-    streams.stream_quota(spark, source, schemas.REQUESTS, f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    _replay(
+        spark, folder, "requests", ingest_plan.REQUEST_ORDER,
+        lambda source: streams.stream_quota(
+            spark, source, schemas.REQUESTS, f"{root}/out", f"{root}/checkpoint", files_per_batch=None
+        ),
+    )
     return streams.quota_result(spark, f"{root}/out").select(
         "tenant_id", "window_start", "window_end", "requests", "admitted", "blocked"
     )
 
 
 def run_stream_dedupe(spark: SparkSession, folder: str) -> DataFrame:
-    source = _landed(spark, folder, "requests", ingest_plan.REQUEST_ORDER)
     root = scratch_path(spark, "stream-dedupe")
-    streams.stream_dedupe(spark, source, schemas.REQUESTS, f"{root}/out", f"{root}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/out/recent").select("arrival_seq", "tenant_id", "dedupe_key", "recent")
+    _replay(
+        spark, folder, "requests", ingest_plan.REQUEST_ORDER,
+        lambda source: streams.stream_dedupe(
+            spark, source, schemas.REQUESTS, f"{root}/out", f"{root}/checkpoint", files_per_batch=None
+        ),
+    )
+    return streams.dedupe_result(spark, f"{root}/out")
 
 
 def run_stream_relay(spark: SparkSession, folder: str) -> DataFrame:
-    source = _landed(spark, folder, "outbox", ["created_at", "outbox_id"])
     root = scratch_path(spark, "stream-relay")
-    streams.stream_relay(spark, source, schemas.OUTBOX, f"{root}/sink", f"{root}/checkpoint").awaitTermination()
+    _replay(
+        spark, folder, "outbox", ["created_at", "outbox_id"],
+        lambda source: streams.stream_relay(
+            spark, source, schemas.OUTBOX, f"{root}/sink", f"{root}/checkpoint", files_per_batch=None
+        ),
+    )
     return (
         spark.read.schema(f"{streams.OUTBOX_MESSAGES}")
         .parquet(f"{root}/sink")
@@ -672,13 +691,14 @@ def run_stream_relay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_stream_process(spark: SparkSession, folder: str) -> DataFrame:
-    source = _landed(spark, folder, "messages", ["received_at", "topic", "value"])
     root = scratch_path(spark, "stream-process")
-    query = streams.stream_process(
-        spark, source, schemas.MESSAGES, _t(spark, folder, "effects"), _t(spark, folder, "outcomes"),
-        f"{root}/out", f"{root}/checkpoint",
+    effects, outcomes = _t(spark, folder, "effects"), _t(spark, folder, "outcomes")
+    _replay(
+        spark, folder, "messages", ["received_at", "topic", "value"],
+        lambda source: streams.stream_process(
+            spark, source, schemas.MESSAGES, effects, outcomes, f"{root}/out", f"{root}/checkpoint", files_per_batch=None
+        ),
     )
-    query.awaitTermination()
     return spark.read.parquet(f"{root}/out/routed").select(*worker.ROUTED_COLUMNS)
 
 

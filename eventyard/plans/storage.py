@@ -64,7 +64,9 @@ def read_batches(spark: SparkSession, root: str, table: str, schema: str, before
     base = f"{root.rstrip('/')}/{table}"
     try:
         rows = spark.read.schema(f"{schema}, batch_id bigint").option("basePath", base).parquet(base)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     if before is not None:
         rows = rows.where(F.col("batch_id") < before)

@@ -1,27 +1,21 @@
 """Structured Streaming jobs of the gateway.
 
 Stateful decisions that span micro-batches (quota minutes, dedupe windows,
-event ids, effects) are carried in one of two ways. Ingest and processing run
-the batch operators inside ``foreachBatch``: each micro-batch writes its outputs
-to its own ``batch_id`` folders in overwrite mode and reads the folders of the
-batches before it as prior state, so a replayed micro-batch rewrites exactly
-what it wrote before. Quotas, metrics and the recent-key layer use Spark's
-checkpointed state store instead.
+event ids, effects) are carried by files: each micro-batch writes its outputs to
+its own ``batch_id`` folders and reads the folders of the batches before it as
+prior state, so a replayed micro-batch writes exactly what it wrote before. No
+row is dropped for being late.
 
 Every query is checkpointed, so a restart continues where it stopped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventyard.operators.admission import DEFAULT_TENANT_LIMIT
-from eventyard.operators.dedupe import DEFAULT_TTL_SECONDS, dedupe_keys, with_fingerprints
+from eventyard.operators.dedupe import DEFAULT_TTL_SECONDS, dedupe_keys, dedupe_layers, with_fingerprints
 from eventyard.operators.delivery import publish_messages
 from eventyard.operators.envelope import normalize_envelopes, tenant_present, validate_envelopes
 from eventyard.operators.processing import DEFAULT_MAX_ATTEMPTS, DEFAULT_WORKER, route_outcomes
@@ -31,7 +25,6 @@ from eventyard.plans.worker import write_worker_outputs
 from eventyard.sources.messages import decode_messages
 from eventyard.functions.numbering import number_rows
 
-DEFAULT_LATENESS = "1 day"
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -147,22 +140,31 @@ def stream_ingest_uploads(
     return _start(stream, checkpoint, run_batch, available_now=available_now)
 
 
-def _latest_per_key(spark: SparkSession, root: str, table: str, schema: str, keys: list[str]) -> DataFrame:
-    """The row of the highest batch for every key of an update-mode sink."""
-    base = f"{root.rstrip('/')}/{table}"
-    rows = spark.read.schema(f"{schema}, batch_id bigint").option("basePath", base).parquet(base)
-    value_cols = [c for c in rows.columns if c not in keys and c != "batch_id"]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
+def _count_new_rows(out_root: str, table: str, keys: list[str], count: str):
+    """Per micro-batch, count the rows whose ``arrival_seq`` no earlier batch held.
 
+    Nothing is dropped for being late: each batch writes its own exact counts,
+    and the totals are their sums. A replayed batch reads only the batches before
+    it, so it writes the same counts again.
+    """
 
-def _write_updates(out_root: str, table: str):
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        BatchWriter(out_root, str(batch_id)).write(table, batch)
+        spark = batch.sparkSession
+        writer = BatchWriter(out_root, str(batch_id))
+        seen = read_batches(spark, out_root, "seen", "arrival_seq bigint", before=batch_id)
+        writer.write("seen", batch.dropDuplicates(["arrival_seq"]).join(seen, "arrival_seq", "left_anti"))
+        new = writer.read(spark, "seen", batch.schema)
+        writer.write(table, new.groupBy(*keys).agg(F.count(F.lit(1)).alias(count)))
 
     return run_batch
 
 
+def _summed(spark: SparkSession, root: str, table: str, schema: str, count: str) -> DataFrame:
+    rows = read_batches(spark, root, table, schema)
+    keys = [c for c in rows.columns if c != count]
+    return rows.groupBy(*keys).agg(F.sum(count).alias(count))
+
+
 QUOTA_COUNTS = "tenant_id string, window_start timestamp, window_end timestamp, requests bigint"
 
 
@@ -172,32 +174,23 @@ def stream_quota(
     schema: str,
     out_root: str,
     checkpoint: str,
-    lateness: str = DEFAULT_LATENESS,
     files_per_batch: int | None = 1,
     available_now: bool = True,
 ):
-    """Requests per tenant and tumbling minute of arrival time, kept in checkpointed state.
+    """Requests per tenant and tumbling minute of arrival time, however late they arrive.
 
-    Windows are on ``received_at``, never on event time. Repeated rows are
-    dropped within the lateness bound, and rows arriving up to ``lateness``
-    behind the newest one still count in their own window. Every micro-batch
-    writes the windows it changed; the latest write of a window is its count.
+    Windows are on ``received_at``, never on event time. Repeated rows count once.
     """
-    stream = _file_stream(spark, source, schema, files_per_batch)
-    counts = (
-        stream.where(tenant_present(F.col("tenant_id")))
-        .withWatermark("received_at", lateness)
-        .dropDuplicatesWithinWatermark(["arrival_seq"])
-        .groupBy("tenant_id", F.window("received_at", "1 minute").alias("w"))
-        .agg(F.count(F.lit(1)).alias("requests"))
-        .select("tenant_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "requests")
-    )
-    return _start(counts, checkpoint, _write_updates(out_root, "window_counts"), mode="update", available_now=available_now)
+    minute = F.window("received_at", "1 minute")
+    rows = _file_stream(spark, source, schema, files_per_batch).where(tenant_present(F.col("tenant_id")))
+    rows = rows.select("arrival_seq", "tenant_id", minute.start.alias("window_start"), minute.end.alias("window_end"))
+    counted = _count_new_rows(out_root, "window_counts", ["tenant_id", "window_start", "window_end"], "requests")
+    return _start(rows, checkpoint, counted, available_now=available_now)
 
 
 def quota_result(spark: SparkSession, out_root: str, limit: int = DEFAULT_TENANT_LIMIT) -> DataFrame:
-    """Final admitted and blocked counts from the window updates of :func:`stream_quota`."""
-    counts = _latest_per_key(spark, out_root, "window_counts", QUOTA_COUNTS, ["tenant_id", "window_start"])
+    """Admitted and blocked counts from the window counts of :func:`stream_quota`."""
+    counts = _summed(spark, out_root, "window_counts", QUOTA_COUNTS, "requests")
     return counts.withColumn("admitted", F.least(F.col("requests"), F.lit(limit).cast("bigint"))).withColumn(
         "blocked", F.col("requests") - F.col("admitted")
     )
@@ -206,14 +199,7 @@ def quota_result(spark: SparkSession, out_root: str, limit: int = DEFAULT_TENANT
 METRIC_COUNTS = "tenant_id string, source string, outcome string, rows bigint"
 
 
-def stream_metrics(
-    spark: SparkSession,
-    decisions_source: str,
-    out_root: str,
-    checkpoint: str,
-    lateness: str = DEFAULT_LATENESS,
-    available_now: bool = True,
-):
+def stream_metrics(spark: SparkSession, decisions_source: str, out_root: str, checkpoint: str, available_now: bool = True):
     """Running totals of ingest outcomes by tenant, source and outcome.
 
     Reads the decision files of :func:`stream_ingest` as a stream; a decision
@@ -221,51 +207,20 @@ def stream_metrics(
     are deduplicated by ``arrival_seq``.
     """
     decisions = spark.readStream.schema(
-        "arrival_seq bigint, tenant_id string, received_at timestamp, source_label string, decision string"
+        "arrival_seq bigint, tenant_id string, source_label string, decision string"
     ).parquet(decisions_source)
-    totals = (
-        decisions.withWatermark("received_at", lateness)
-        .dropDuplicatesWithinWatermark(["arrival_seq"])
-        .groupBy("tenant_id", F.col("source_label").alias("source"), F.col("decision").alias("outcome"))
-        .agg(F.count(F.lit(1)).alias("rows"))
+    rows = decisions.select(
+        "arrival_seq", "tenant_id", F.col("source_label").alias("source"), F.col("decision").alias("outcome")
     )
-    return _start(totals, checkpoint, _write_updates(out_root, "totals"), mode="update", available_now=available_now)
+    counted = _count_new_rows(out_root, "totals", ["tenant_id", "source", "outcome"], "rows")
+    return _start(rows, checkpoint, counted, available_now=available_now)
 
 
 def metrics_result(spark: SparkSession, out_root: str) -> DataFrame:
-    return _latest_per_key(spark, out_root, "totals", METRIC_COUNTS, ["tenant_id", "source", "outcome"])
-
-
-RECENT_OUTPUT = "arrival_seq long, tenant_id string, dedupe_key string, recent boolean"
-RECENT_STATE = "window_start long"
-
-
-def _recent_layer(ttl_micros: int):
-    def label(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches)).sort_values(["t", "arrival_seq"])
-        start = state.get[0] if state.exists else None
-        recent = []
-        for t in rows["t"].to_numpy():
-            if start is not None and t < start + ttl_micros:
-                recent.append(True)
-            else:
-                start = int(t)
-                recent.append(False)
-        state.update((start,))
-        state.setTimeoutTimestamp((start + ttl_micros) // 1000)
-        yield pd.DataFrame(
-            {
-                "arrival_seq": rows["arrival_seq"].to_numpy(),
-                "tenant_id": rows["tenant_id"].to_numpy(),
-                "dedupe_key": rows["dedupe_key"].to_numpy(),
-                "recent": recent,
-            }
-        )
+    return _summed(spark, out_root, "totals", METRIC_COUNTS, "rows")
+
 
-    return label
+KEYED_ARRIVALS = "arrival_seq bigint, tenant_id string, dedupe_key string, received_at timestamp"
 
 
 def stream_dedupe(
@@ -274,34 +229,34 @@ def stream_dedupe(
     schema: str,
     out_root: str,
     checkpoint: str,
-    ttl_seconds: int = DEFAULT_TTL_SECONDS,
-    lateness: str = DEFAULT_LATENESS,
     files_per_batch: int | None = 1,
     available_now: bool = True,
 ):
-    """The recent-key layer as a stream: is each arrival inside its key's live window?
+    """Keep the dedupe key of every valid arrival of a stream, for :func:`dedupe_result`.
 
-    Keys live in checkpointed state for one time-to-live after their window
-    opened and then expire; a hit never extends a window. The durable ledger is
-    not consulted here: this layer only saves ledger lookups.
+    A late arrival can change the labels of those after it, so the stream stores
+    what never changes and labels are read from all arrivals so far.
     """
     stream = _file_stream(spark, source, schema, files_per_batch)
     valid = validate_envelopes(stream.where(tenant_present(F.col("tenant_id")))).where(F.col("is_valid"))
     keyed = dedupe_keys(with_fingerprints(normalize_envelopes(valid, identity=["arrival_seq"])))
-    arrivals = (
-        keyed.select("arrival_seq", "tenant_id", "dedupe_key", "received_at")
-        .withWatermark("received_at", lateness)
-        .dropDuplicatesWithinWatermark(["arrival_seq"])
-        .withColumn("t", F.unix_micros("received_at"))
-    )
-    labelled = arrivals.groupBy("tenant_id", "dedupe_key").applyInPandasWithState(
-        _recent_layer(ttl_seconds * 1_000_000),
-        RECENT_OUTPUT,
-        RECENT_STATE,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    return _start(labelled, checkpoint, _write_updates(out_root, "recent"), available_now=available_now)
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        BatchWriter(out_root, str(batch_id)).write("keys", batch)
+
+    arrivals = keyed.select("arrival_seq", "tenant_id", "dedupe_key", "received_at")
+    return _start(arrivals, checkpoint, run_batch, available_now=available_now)
+
+
+def dedupe_result(spark: SparkSession, out_root: str, ttl_seconds: int = DEFAULT_TTL_SECONDS) -> DataFrame:
+    """Is each arrival inside its key's live window, whatever batch brought it?
+
+    The durable ledger is not consulted: this layer only saves ledger lookups.
+    """
+    arrivals = read_batches(spark, out_root, "keys", KEYED_ARRIVALS).dropDuplicates(["arrival_seq"])
+    no_ledger = arrivals.select("tenant_id", "dedupe_key").limit(0)
+    layers = dedupe_layers(arrivals, no_ledger, ["received_at", "arrival_seq"], ttl_seconds)
+    return layers.select("arrival_seq", "tenant_id", "dedupe_key", (F.col("layer") == "recent").alias("recent"))
 
 
 OUTBOX_MESSAGES = "outbox_id bigint, topic string, key string, value string, headers map<string,string>"
