@@ -4,7 +4,8 @@ Of the suffixes of all documents only those at content-selected positions are
 kept: where the hash of the next ``CORE`` words is the smallest among ``WINDOW``
 neighbours. Every passage of ``MIN_WORDS`` words holds such a position, and equal
 passages hold it at the same place. The kept suffixes are sorted, neighbours with
-the same core are matched, and matches are extended to the left and right.
+the same core are matched, and matches are extended to the left and right. A stretch
+that repeats a few words over and over keeps one suffix, with the length of its loop.
 """
 
 from __future__ import annotations
@@ -22,16 +23,20 @@ from eventyard.llm.words import Words, gram_hashes, text_blocks
 MIN_WORDS = 50
 WINDOW = 20
 CORE = MIN_WORDS - WINDOW + 1
-SUFFIX = "core long, doc_id long, place int"
-MATCH = "core long, doc_id long, place int, head_id long, head_place int, at_edge boolean"
+SUFFIX = "core long, doc_id long, place int, loop int"
+MATCH = "core long, doc_id long, place int, loop int, head_id long, head_place int, head_loop int, at_edge boolean"
 CONTEXT = "doc_id long, first int, last int, before array<long>, after array<long>"
 
 
-def selected_positions(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and core hashes of the kept suffixes of a batch of texts."""
+def selected_positions(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions, core hashes and loop lengths of the kept suffixes of a batch of texts.
+
+    Where the same core follows within ``WINDOW`` words, the text between repeats
+    itself. Of such a loop the first position is kept, with the distance to its last.
+    """
     cores = gram_hashes(words.hashes, CORE)
     if not len(cores):
-        return np.zeros(0, np.int64), cores
+        return np.zeros(0, np.int64), cores, np.zeros(0, np.int64)
     owner = words.text_of_word()
     inside = owner[: len(cores)] == owner[CORE - 1 :]
     ranked = np.where(inside, cores, np.uint64(0xFFFFFFFFFFFFFFFF))
@@ -39,12 +44,14 @@ def selected_positions(words: Words) -> tuple[np.ndarray, np.ndarray]:
     least = np.lib.stride_tricks.sliding_window_view(padded, WINDOW).min(axis=1)
     reach = np.lib.stride_tricks.sliding_window_view(least, WINDOW).max(axis=1)
     chosen = inside & (ranked == reach)
-    # Inside a stretch of equal cores (one word repeated) one of WINDOW is enough.
-    repeated = np.zeros(len(cores), bool)
-    repeated[1:] = cores[1:] == cores[:-1]
-    chosen &= ~repeated | (np.arange(len(cores)) % WINDOW == 0)
     at = np.flatnonzero(chosen)
-    return at, cores[at]
+    if not len(at):
+        return at, cores[at], at
+    starts = np.ones(len(at), bool)
+    starts[1:] = (cores[at[1:]] != cores[at[:-1]]) | (np.diff(at) > WINDOW) | (owner[at[1:]] != owner[at[:-1]])
+    first = np.flatnonzero(starts)
+    last = np.append(first[1:], len(at)) - 1
+    return at[first], cores[at[first]], at[last] - at[first]
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,11 +59,14 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = batch.column(1).to_pylist()
         for low, high in text_blocks(texts):
             words = Words(texts[low:high])
-            at, cores = selected_positions(words)
+            at, cores, loops = selected_positions(words)
             owner = np.searchsorted(words.bounds, at, side="right") - 1
             ids = batch.column(0).take(pa.array(owner + low))
             place = (at - words.bounds[owner]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(cores.view(np.int64)), ids, pa.array(place)], ["core", "doc_id", "place"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(cores.view(np.int64)), ids, pa.array(place), pa.array(loops.astype(np.int32))],
+                ["core", "doc_id", "place", "loop"],
+            )
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,34 +75,32 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     A run can go on in the next partition, so the heads of a partition's first
     and last run are handed on with ``at_edge`` set.
     """
-    names = ["core", "doc_id", "place", "head_id", "head_place", "at_edge"]
+    names = ["core", "doc_id", "place", "loop", "head_id", "head_place", "head_loop", "at_edge"]
 
-    def rows(core, doc, place, head_doc, head_place, edge):
-        return pa.RecordBatch.from_arrays(
-            [pa.array(core), pa.array(doc), pa.array(place), pa.array(head_doc), pa.array(head_place), pa.array(edge)], names
-        )
+    def rows(core, suffix, head, edge):
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (core, *suffix, *head, np.full(len(core), edge))], names)
 
     head = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        core, doc, place = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
+        core, *suffix = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(4))
         new = np.ones(len(core), bool)
         new[1:] = core[1:] != core[:-1]
         if head is None:
-            yield rows(core[:1], doc[:1], place[:1], doc[:1], place[:1], [True])
+            first = [c[:1] for c in suffix]
+            yield rows(core[:1], first, first, True)
         else:
-            new[0] = core[0] != head[0]
+            new[0] = core[0] != head[0][0]
         index = np.maximum.accumulate(np.where(new, np.arange(len(core)), -1))
-        carried = index < 0
-        head_doc = np.where(carried, head[1] if head else 0, doc[index])
-        head_place = np.where(carried, head[2] if head else 0, place[index]).astype(np.int32)
-        found = np.flatnonzero(~new & (head_doc != doc))
-        yield rows(core[found], doc[found], place[found], head_doc[found], head_place[found], np.zeros(len(found), bool))
-        head = (core[-1], head_doc[-1], head_place[-1])
+        heads = [c[index] for c in suffix]
+        if head is not None:
+            heads = [np.where(index < 0, old, c).astype(c.dtype) for old, c in zip(head[1:], heads)]
+        found = np.flatnonzero(~new & (heads[0] != suffix[0]))
+        yield rows(core[found], [c[found] for c in suffix], [c[found] for c in heads], False)
+        head = [core[-1:], *(c[-1:] for c in heads)]
     if head is not None:
-        one = [np.array([head[0]]), np.array([head[1]]), np.array([head[2]], np.int32)]
-        yield rows(*one, one[1], one[2], [True])
+        yield rows(head[0], head[1:], head[1:], True)
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,12 +130,48 @@ def _common(left: str, right: str) -> Column:
     return F.when(differs == 0, F.size(same)).otherwise(differs - 1).cast("int")
 
 
+def _segments(pairs: DataFrame) -> DataFrame:
+    """Equal word ranges of matched suffixes; touching ranges at the same distance become one.
+
+    Loops of different length match as a whole when the shorter one has
+    ``MIN_WORDS`` words, else once from their starts and once from their ends.
+    """
+    shorter = F.least("loop", "head_loop")
+
+    def span(skip: Column, head_skip: Column, length: Column, head_length: Column) -> Column:
+        first, source = F.col("place") + skip, F.col("head_place") + head_skip
+        return F.struct(
+            first.alias("first"), (first + length + CORE).alias("last"),
+            source.alias("source_first"), (source + head_length + CORE).alias("source_last"),
+        )
+
+    none, loop, head_loop = F.lit(0), F.col("loop"), F.col("head_loop")
+    whole = (loop == head_loop) | (shorter + CORE >= MIN_WORDS)
+    spans = F.when(whole, F.array(span(none, none, loop, head_loop))).otherwise(
+        F.array(span(none, none, shorter, shorter), span(loop - shorter, head_loop - shorter, shorter, shorter))
+    )
+    ranges = pairs.select("doc_id", F.col("head_id").alias("source_id"), F.inline(spans))
+    ranges = ranges.withColumn("shift", F.col("first") - F.col("source_first"))
+    ranges = ranges.withColumn("uneven", F.col("last") - F.col("source_last") != F.col("shift"))
+    line = Window.partitionBy("doc_id", "source_id", "shift", "uneven").orderBy("first", "last", "source_last")
+    reached = F.max("last").over(line.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.col("uneven") | reached.isNull() | (F.col("first") > reached)
+    runs = ranges.withColumn("new", starts.cast("int")).withColumn(
+        "run", F.sum("new").over(line.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    return runs.groupBy("doc_id", "source_id", "shift", "uneven", "run").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"),
+        F.min("source_first").alias("source_first"), F.max("source_last").alias("source_last"),
+    ).select("doc_id", "first", "last", "source_id", "source_first", "source_last")
+
+
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """Passages of ``MIN_WORDS`` words or more that occur in an earlier document too.
 
     Columns ``doc_id``, ``first`` and ``last`` (word range, end excluded),
     ``source_id`` and ``source_first``: the same words in a document with a
-    smaller id. Repeats inside one document are not reported. Rows without id or
+    smaller id. A loop of a few words may run longer or shorter in the source;
+    every ``MIN_WORDS`` words of the range stand there. Repeats inside one document are not reported. Rows without id or
     text take no part, and a repeated id counts as one document.
     """
     spark = documents.sparkSession
@@ -137,26 +181,14 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     sort = ["core", "doc_id", "place"]
     ordered = suffixes.repartitionByRange(*sort).sortWithinPartitions(*sort)
     matches = saved(ordered.mapInArrow(_neighbours, MATCH), "neighbours")
-    edges = matches.filter("at_edge").select("core", "doc_id", "place").distinct()
-    first_head = edges.groupBy("core").agg(F.min(F.struct("doc_id", "place")).alias("head"))
-    across = edges.join(first_head, "core").select(
-        "doc_id", "place", F.col("head.doc_id").alias("head_id"), F.col("head.place").alias("head_place")
-    )
-    pairs = matches.filter("not at_edge").select("doc_id", "place", "head_id", "head_place")
-    pairs = pairs.union(across.filter("doc_id != head_id"))
-    shift = F.col("place") - F.col("head_place")
-    line = Window.partitionBy("doc_id", "head_id", "shift").orderBy("place")
-    joined = pairs.withColumn("shift", shift).withColumn(
-        "new", (F.col("place") - F.coalesce(F.lag("place").over(line), F.lit(-CORE - 1)) > CORE).cast("int")
-    )
-    runs = joined.withColumn("run", F.sum("new").over(line)).groupBy("doc_id", "head_id", "shift", "run")
-    segments = saved(
-        runs.agg(F.min("place").alias("first"), (F.max("place") + CORE).alias("last")).select(
-            "doc_id", "first", "last", F.col("head_id").alias("source_id"),
-            (F.col("first") - F.col("shift")).alias("source_first"), (F.col("last") - F.col("shift")).alias("source_last"),
-        ),
-        "segments",
+    edges = matches.filter("at_edge").select("core", "doc_id", "place", "loop").distinct()
+    first_head = edges.groupBy("core").agg(F.min(F.struct("doc_id", "place", "loop")).alias("head"))
+    across = edges.join(first_head, "core").filter("doc_id != head.doc_id").select(
+        "doc_id", "place", "loop",
+        F.col("head.doc_id").alias("head_id"), F.col("head.place").alias("head_place"), F.col("head.loop").alias("head_loop"),
     )
+    pairs = matches.filter("not at_edge").select(*across.columns).union(across)
+    segments = saved(_segments(pairs), "segments")
     asked = segments.select("doc_id", "first", "last").union(segments.select("source_id", "source_first", "source_last"))
     asked = asked.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
     beside = saved(texts.join(asked, "doc_id").select("doc_id", "text", "ranges").mapInArrow(_contexts, CONTEXT), "contexts").distinct()

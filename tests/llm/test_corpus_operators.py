@@ -130,6 +130,24 @@ def test_repeated_passages_keep_the_first_copy(spark):
     assert cut == {0: texts[0], 1: prose(3, 5) + " ", 2: short, 3: short + " end", 4: None, 5: ""}
 
 
+def test_loops_of_any_length_are_repeats(spark):
+    loop, chorus = "la " * 120, "do re mi " * 40
+    texts = [
+        f"{prose(1, 30)} {loop}{prose(2, 30)}", f"{prose(3, 7)} {'la ' * 300}{prose(4, 9)}", f"{'la ' * 60}{prose(5, 20)}",
+        f"{prose(6, 20)} {chorus}{prose(7, 20)}", f"{prose(8, 3)} {'do re mi ' * 90}end", prose(9, 80) + " la" * 40,
+    ]
+    words = [words_of(t) for t in texts]
+    rows = repeats.repeated_passages(documents(spark, texts)).collect()
+    found = {i: set() for i in range(len(texts))}
+    for r in rows:
+        source = {tuple(words[r["source_id"]][k : k + 50]) for k in range(len(words[r["source_id"]]) - 49)}
+        assert r["source_id"] < r["doc_id"]
+        assert all(tuple(words[r["doc_id"]][k : k + 50]) in source for k in range(r["first"], r["last"] - 49))
+        found[r["doc_id"]] |= set(range(r["first"], r["last"]))
+    assert found == {0: set(), 1: set(range(7, 307)), 2: set(range(60)), 3: set(), 4: set(range(3, 273)), 5: set()}
+    assert len(rows) <= 6
+
+
 def shingles(text):
     words = words_of(text)
     grams = [tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))] if words else []
