@@ -8,13 +8,8 @@ has seen its key.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from eventyard.functions.positions import positions
 from eventyard.functions.fingerprints import (
@@ -23,6 +18,7 @@ from eventyard.functions.fingerprints import (
     idempotency_hash,
     intent_hash,
 )
+from eventyard.session import checkpoint_root
 
 DEFAULT_TTL_SECONDS = 7 * 86_400
 STRATEGIES = ("intent", "full")
@@ -59,64 +55,12 @@ def dedupe_first_wins(df: DataFrame, order: list[str]) -> DataFrame:
     )
 
 
-LEDGER_MARK, WINDOW_MARK, ARRIVAL = 0, 1, 2
-
-
-def _layer_fold(ttl_micros: int, identity: list[str]):
-    """Walk each key's arrivals in order, carrying the live window across batches.
-
-    Rows come clustered by key and sorted by (kind, time). Ledger marks sort
-    first and only mark the key as known; a window mark restores a window opened
-    by an earlier run. The state is one key, one window start and one flag, so
-    memory stays constant however many arrivals a key has.
-    """
-
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cur_tenant = cur_key = None
-        start = None
-        known = False
-        for pdf in batches:
-            tenants = pdf["tenant_id"].to_numpy(dtype=object)
-            keys = pdf["dedupe_key"].to_numpy(dtype=object)
-            times = pdf["t"].to_numpy(dtype=np.int64, na_value=0)
-            kinds = pdf["kind"].to_numpy(dtype=np.int64)
-            layers = np.empty(len(pdf), dtype=object)
-            for i in range(len(pdf)):
-                if keys[i] != cur_key or tenants[i] != cur_tenant:
-                    cur_tenant, cur_key, start, known = tenants[i], keys[i], None, False
-                kind = kinds[i]
-                if kind == LEDGER_MARK:
-                    known = True
-                    continue
-                t = times[i]
-                if kind == WINDOW_MARK:
-                    start, known = t, True
-                    continue
-                if start is not None and t < start + ttl_micros:
-                    layers[i] = "recent"
-                else:
-                    start = t
-                    layers[i] = "durable" if known else "accepted"
-                    known = True
-            arrivals = kinds == ARRIVAL
-            out = pdf.loc[arrivals, ["tenant_id", "dedupe_key", *identity]].copy()
-            out["layer"] = layers[arrivals]
-            yield out
-
-    return fold
-
-
-DEFAULT_HOT_KEY_ROWS = 1_000_000
-
-
 def dedupe_layers(
     df: DataFrame,
     key_ledger: DataFrame,
     order: list[str],
     ttl_seconds: int = DEFAULT_TTL_SECONDS,
     open_windows: DataFrame | None = None,
-    num_partitions: int | None = None,
-    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
 ) -> DataFrame:
     """Label each keyed arrival ``accepted``, ``recent`` or ``durable``.
 
@@ -127,145 +71,53 @@ def dedupe_layers(
     ``open_windows`` (tenant_id, dedupe_key, window_start) carries the latest
     window of each key from earlier runs, so a stream continues where it stopped.
 
-    Keys with at most ``hot_key_rows`` arrivals are folded per partition (see
-    :func:`_fold_layers`); hotter keys are resolved bucket by bucket in parallel
-    (see :func:`_hot_key_layers`). Both give the same labels.
+    All keys open their next window together: the earliest unlabelled arrival of
+    each key starts it, and the arrivals inside it are labelled. Only arrivals
+    after it stay for the next turn, so most keys are done after the first one and
+    the turns are as many as the windows of the key that has the most. A key's
+    start is found by partial aggregation, however many arrivals the key has.
 
-    Returns ``tenant_id, dedupe_key, <order columns after received_at>, layer``.
+    Returns ``tenant_id, dedupe_key, <order columns after received_at>, layer``,
+    checkpointed, so that several readers share one computation.
     """
-    identity = [c for c in order if c != "received_at"]
+    checkpoint_root(df.sparkSession)
     keys = ["tenant_id", "dedupe_key"]
-    arrivals = df.select(*keys, F.unix_micros("received_at").alias("t"), *identity)
+    identity = [c for c in order if c != "received_at"]
+    ttl = F.lit(ttl_seconds * 1_000_000)
+    arrivals = df.select(*keys, F.unix_micros("received_at").alias("_t"), *identity).checkpoint()
     # Only ledger keys that arrive in this run can change a label.
-    ledger = key_ledger.select(*keys).join(arrivals.select(*keys), keys, "left_semi")
-    hot = arrivals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_key_rows)
-    hot = hot.select(*keys)
-    if hot.isEmpty():
-        return _fold_layers(df, arrivals, ledger, identity, ttl_seconds, open_windows, num_partitions)
-    cold_df = df.join(hot, keys, "left_anti")
-    cold = _fold_layers(
-        cold_df, cold_df.select(*keys, F.unix_micros("received_at").alias("t"), *identity),
-        ledger, identity, ttl_seconds, open_windows, num_partitions,
-    )
-    hot_rows = arrivals.join(hot, keys, "left_semi")
-    return cold.unionByName(_hot_key_layers(hot_rows, hot, ledger, identity, ttl_seconds, open_windows))
-
-
-def _fold_layers(
-    df: DataFrame,
-    arrivals: DataFrame,
-    ledger: DataFrame,
-    identity: list[str],
-    ttl_seconds: int,
-    open_windows: DataFrame | None,
-    num_partitions: int | None,
-) -> DataFrame:
-    """Fold each key's arrivals in order, all keys in parallel.
-
-    Each window start depends on the previous one, so a key is walked in order.
-    The arrivals and the ledger's keys are shuffled together by (tenant, key),
-    sorted, and folded per partition with constant state: no group is ever
-    collected, and tenants are spread over partitions by their keys.
-    """
-    typed_nulls = [F.lit(None).cast(df.schema[c].dataType).alias(c) for c in identity]
-    both = arrivals.withColumn("kind", F.lit(ARRIVAL)).unionByName(
-        ledger.select(
-            "tenant_id", "dedupe_key", F.lit(None).cast("bigint").alias("t"), *typed_nulls, F.lit(LEDGER_MARK).alias("kind")
-        )
-    )
+    ledger = key_ledger.select(*keys).join(arrivals, keys, "left_semi").distinct().withColumn("_known", F.lit(True))
+    waiting = _beside_key(arrivals, ledger).withColumn("_known", F.col("_known").isNotNull())
+    layer = F.lit(None).cast("string")
     if open_windows is not None:
-        both = both.unionByName(
-            open_windows.select(
-                "tenant_id", "dedupe_key", F.unix_micros("window_start").alias("t"), *typed_nulls,
-                F.lit(WINDOW_MARK).alias("kind"),
-            )
+        ends = open_windows.join(arrivals, keys, "left_semi").groupBy(*keys).agg(
+            (F.unix_micros(F.max("window_start")) + ttl).alias("_until")
         )
-    parts = [num_partitions] if num_partitions else []
-    clustered = both.repartition(*parts, "tenant_id", "dedupe_key").sortWithinPartitions(
-        "tenant_id", "dedupe_key", "kind", "t", *identity
-    )
-    schema = StructType(
-        [
-            StructField("tenant_id", StringType()),
-            StructField("dedupe_key", StringType()),
-            *[df.schema[c] for c in identity],
-            StructField("layer", StringType()),
-        ]
-    )
-    return clustered.mapInPandas(_layer_fold(ttl_seconds * 1_000_000, identity), schema)
-
-
-def _hot_key_layers(
-    rows: DataFrame,
-    hot: DataFrame,
-    ledger: DataFrame,
-    identity: list[str],
-    ttl_seconds: int,
-    open_windows: DataFrame | None,
-) -> DataFrame:
-    """Labels of keys too hot for one task, resolved one time bucket at a time.
-
-    Time is cut into buckets one ttl long. Two window starts are at least one
-    ttl apart, so a bucket holds at most one start per key: the first arrival at
-    or after the previous start plus ttl (any arrival, if there is no live
-    window). Walking the buckets in order therefore needs one state row per hot
-    key (the time its latest window ends). Every round reads only its bucket's rows, so each row is read once overall, and the
-    rounds are as many as the buckets the data spans.
-    """
-    spark = rows.sparkSession
-    keys = ["tenant_id", "dedupe_key"]
-    ttl = ttl_seconds * 1_000_000
-    none = F.lit(-(2**62)).cast("bigint")
-    bucketed = rows.withColumn("_bucket", F.floor(F.col("t") / F.lit(ttl)).cast("bigint")).checkpoint(eager=True)
-    state = hot.withColumn("_until", none)
-    if open_windows is not None:
-        opened = open_windows.join(hot, keys, "left_semi").select(
-            *keys, (F.unix_micros("window_start") + F.lit(ttl)).alias("_open_until")
-        )
-        state = state.join(opened, keys, "left").select(*keys, F.coalesce("_open_until", "_until").alias("_until"))
-    state = state.checkpoint(eager=True)
-    buckets = [r[0] for r in bucketed.select("_bucket").distinct().orderBy("_bucket").collect()]
-    found = []
-    for bucket in buckets:
-        candidates = bucketed.where(F.col("_bucket") == bucket).join(state, keys)
-        starts = (
-            candidates.where(F.col("t") >= F.col("_until"))
-            .groupBy(*keys)
-            .agg(F.min_by(F.struct("t", *identity), F.struct("t", *identity)).alias("_start"))
-            .select(*keys, "_start.*")
-            .checkpoint(eager=True)
+        waiting = _beside_key(waiting, ends).withColumn("_known", F.col("_known") | F.col("_until").isNotNull())
+        layer = F.when(F.col("_t") < F.col("_until"), F.lit("recent"))
+    columns = [*keys, *identity, "layer"]
+    turn = waiting.withColumn("layer", layer)
+    labelled = turn.where(F.col("layer").isNotNull()).select(*columns)
+    waiting = turn.where(F.col("layer").isNull()).select(*keys, "_t", *identity, "_known")
+    place = F.struct("_t", *identity)
+    while True:
+        starts = waiting.groupBy(*keys).agg(F.min(place).alias("_start"))
+        opened = F.when(F.col("_known"), F.lit("durable")).otherwise(F.lit("accepted"))
+        layer = F.when(place.eqNullSafe(F.col("_start")), opened).when(
+            F.col("_t") < F.col("_start._t") + ttl, F.lit("recent")
         )
-        found.append(starts)
-        state = (
-            state.join(starts.select(*keys, (F.col("t") + F.lit(ttl)).alias("_next")), keys, "left")
-            .select(*keys, F.coalesce("_next", "_until").alias("_until"))
-            .checkpoint(eager=True)
-        )
-    starts = found[0]
-    for more in found[1:]:
-        starts = starts.unionByName(more)
-    known = ledger.join(hot, keys, "left_semi").distinct().withColumn("_known", F.lit(True))
-    if open_windows is not None:
-        known = known.unionByName(
-            open_windows.join(hot, keys, "left_semi").select(*keys).withColumn("_known", F.lit(True))
-        ).distinct()
-    first = starts.groupBy(*keys).agg(F.min(F.struct("t", *identity)).alias("_first"))
-    is_first = F.lit(True)
-    for c in ["t", *identity]:
-        is_first = is_first & (F.col(c) == F.col(f"_first.{c}"))
-    labelled_starts = (
-        starts.join(first, keys)
-        .join(known, keys, "left")
-        .withColumn(
-            "_start_layer",
-            F.when(is_first & F.col("_known").isNull(), F.lit("accepted")).otherwise(F.lit("durable")),
-        )
-        .select(*keys, *identity, "_start_layer")
-    )
-    return (
-        rows.join(labelled_starts, [*keys, *identity], "left")
-        .select(*keys, *identity, F.coalesce("_start_layer", F.lit("recent")).alias("layer"))
-    )
+        turn = _beside_key(waiting, starts).withColumn("layer", layer).drop("_start").checkpoint()
+        labelled = labelled.unionByName(turn.where(F.col("layer").isNotNull()).select(*columns))
+        waiting = turn.where(F.col("layer").isNull()).drop("layer").withColumn("_known", F.lit(True))
+        if waiting.isEmpty():
+            return labelled
+
+
+def _beside_key(rows: DataFrame, per_key: DataFrame) -> DataFrame:
+    """Left join of at most one row per (tenant, dedupe key); a missing tenant counts as a tenant."""
+    other = per_key.withColumnsRenamed({"tenant_id": "_tenant", "dedupe_key": "_key"})
+    same = F.col("tenant_id").eqNullSafe(F.col("_tenant")) & (F.col("dedupe_key") == F.col("_key"))
+    return rows.join(other, same, "left").drop("_tenant", "_key")
 
 
 def dedupe_against_ledger(df: DataFrame, key_ledger: DataFrame) -> DataFrame:

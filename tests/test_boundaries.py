@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventyard.functions.json import parse_value, with_computed_once
@@ -198,27 +200,57 @@ def test_xml_records_any_case_cut_off_and_raw_payload(spark):
     assert json.loads(rows[3]["envelope"]) == {"eventId": "d & e"}
 
 
-def test_hot_key_path_matches_the_fold(spark, small_folder):
+def test_xml_records_skip_comments_and_cdata_and_take_empty_elements(spark):
+    # made-up bodies: markup that only looks like an event
+    body = (
+        "<events><!-- <event><eventId>no</eventId></event> --><event/><EVENT a='1' />"
+        "<event><eventId>a</eventId><payload><![CDATA[x <event> y </event>]]></payload></event>"
+        "<event><!-- </event> --><eventId>b</eventId></event><event><eventId>cut</eventId></events>"
+    )
+    long = "<event><subject>" + "<b/>" * 50_000 + "</subject></event>"
+    uploads = spark.createDataFrame(
+        [("u1", at(0), "t", None, "text/xml", body, 1.0), ("u2", at(0), "t", None, "text/xml", long, 1.0)], UPLOADS
+    )
+    rows = xml_records(uploads).orderBy("upload_id", "record_no").collect()
+    assert [(r["upload_id"], r["record_no"], r["is_valid"]) for r in rows[:5]] == [
+        ("u1", 1, True), ("u1", 2, True), ("u1", 3, True), ("u1", 4, True), ("u1", 5, False)
+    ]
+    assert len(rows) == 6
+    assert [json.loads(r["envelope"]) for r in rows[:4]] == [
+        {}, {}, {"eventId": "a", "payload": {"raw": "x <event> y </event>"}}, {"eventId": "b"}
+    ]
+
+
+@pytest.mark.parametrize("ttl_days", [7, 0.5])
+def test_layers_equal_a_walk_over_each_key(spark, small_folder, ttl_days):
     from eventyard.plans import jobs
 
     keyed = jobs._keyed_distinct(spark, small_folder).select("tenant_id", "dedupe_key", "received_at", "arrival_seq")
     ledger = jobs._t(spark, small_folder, "key_ledger")
-    order = ["received_at", "arrival_seq"]
-    folded = dedupe_layers(keyed, ledger, order).collect()
-    # every key with more than one arrival takes the bucket-by-bucket path
-    split = dedupe_layers(keyed, ledger, order, hot_key_rows=1).collect()
-    assert sorted(map(tuple, folded)) == sorted(map(tuple, split))
-
-
-def test_hot_key_path_continues_open_windows(spark):
+    known = {(r["tenant_id"], r["dedupe_key"]) for r in ledger.collect()}
+    expected, starts = {}, {}
+    ttl = dt.timedelta(days=ttl_days)
+    for r in sorted(keyed.collect(), key=lambda r: (r["received_at"], r["arrival_seq"])):
+        key = (r["tenant_id"], r["dedupe_key"])
+        if key in starts and r["received_at"] < starts[key] + ttl:
+            expected[r["arrival_seq"]] = "recent"
+        else:
+            expected[r["arrival_seq"]] = "durable" if key in known else "accepted"
+            starts[key] = r["received_at"]
+            known.add(key)
+    found = dedupe_layers(keyed, ledger, ["received_at", "arrival_seq"], int(ttl.total_seconds())).collect()
+    assert len(found) == len(expected) and {r["arrival_seq"]: r["layer"] for r in found} == expected
+
+
+def test_layers_continue_open_windows(spark):
     rows = [("t", "k", at(days=d), i) for i, d in enumerate([0, 6, 8, 9, 15, 16, 30], start=1)]
+    rows += [(None, "k", at(days=0), 8), (None, "k", at(days=1), 9)]
     df = spark.createDataFrame(rows, "tenant_id string, dedupe_key string, received_at timestamp, arrival_seq bigint")
     windows = spark.createDataFrame([("t", "k", at(days=-3))], "tenant_id string, dedupe_key string, window_start timestamp")
-    order = ["received_at", "arrival_seq"]
-    for threshold in (1_000_000, 1):
-        out = dedupe_layers(df, empty(spark, KEY_LEDGER), order, open_windows=windows, hot_key_rows=threshold)
-        layers = [r["layer"] for r in out.orderBy("arrival_seq").collect()]
-        assert layers == ["recent", "durable", "recent", "recent", "durable", "recent", "durable"], threshold
+    out = dedupe_layers(df, empty(spark, KEY_LEDGER), ["received_at", "arrival_seq"], open_windows=windows)
+    layers = [r["layer"] for r in out.orderBy("arrival_seq").collect()]
+    assert layers == ["recent", "durable", "recent", "recent", "durable", "recent", "durable", "accepted", "recent"]
+    assert dedupe_layers(df.limit(0), empty(spark, KEY_LEDGER), ["received_at", "arrival_seq"]).count() == 0
 
 
 def test_upload_cap_cuts_at_record_boundaries(spark):

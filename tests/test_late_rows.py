@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-import pytest
-
 from eventyard import schemas
 from eventyard.operators.dedupe import dedupe_layers
 from eventyard.session import scratch_path
@@ -25,13 +23,12 @@ def test_quota_counts_a_row_nine_days_late(spark):
     assert sorted(counts.values()) == [1, 2]
 
 
-@pytest.mark.parametrize("hot_key_rows", [1, 1_000_000])
-def test_window_of_an_earlier_run_stays_open_across_buckets(spark, hot_key_rows):
+def test_window_of_an_earlier_run_stays_open_across_buckets(spark):
     arrivals = spark.createDataFrame(
         [("t", "k", START + timedelta(days=2), 1), ("t", "k", START + timedelta(days=6.5), 2), ("t", "k", START + timedelta(days=8), 3)],
         "tenant_id string, dedupe_key string, received_at timestamp, arrival_seq long",
     )
     opened = spark.createDataFrame([("t", "k", START)], "tenant_id string, dedupe_key string, window_start timestamp")
     ledger = spark.createDataFrame([("t", "k")], "tenant_id string, dedupe_key string")
-    found = dedupe_layers(arrivals, ledger, ["received_at", "arrival_seq"], open_windows=opened, hot_key_rows=hot_key_rows)
+    found = dedupe_layers(arrivals, ledger, ["received_at", "arrival_seq"], open_windows=opened)
     assert [r["layer"] for r in found.orderBy("arrival_seq").collect()] == ["recent", "recent", "durable"]
