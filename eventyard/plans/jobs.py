@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventyard import schemas
-from eventyard.operators import admission, delivery, processing, recovery, reports, status, upkeep
+from eventyard.operators import admission, delivery, outcomes, processing, recovery, reports, status, upkeep
 from eventyard.operators.dedupe import (
     dedupe_against_ledger,
     dedupe_first_wins,
@@ -571,6 +571,18 @@ def run_dlq_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.dlq_counts(_t(spark, folder, "attempts"), _t(spark, folder, "event_log"))
 
 
+def run_unsettled_events(spark: SparkSession, folder: str) -> DataFrame:
+    return outcomes.unsettled_events(*[_t(spark, folder, name) for name in ("event_log", "outbox", "attempts")])
+
+
+def run_time_to_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return outcomes.time_to_effect(*[_t(spark, folder, name) for name in ("event_log", "outbox", "attempts")])
+
+
+def run_applied_amounts_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return outcomes.applied_amounts_monthly(_t(spark, folder, "event_log"), _t(spark, folder, "effects"))
+
+
 def run_dlq_size(spark: SparkSession, folder: str) -> DataFrame:
     return reports.dlq_size(_t(spark, folder, "attempts"))
 
