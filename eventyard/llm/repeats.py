@@ -6,6 +6,10 @@ neighbours. Every passage of ``MIN_WORDS`` words holds such a position, and equa
 passages hold it at the same place. The kept suffixes are sorted, neighbours with
 the same core are matched, and matches are extended to the left and right. A stretch
 that repeats a few words over and over keeps one suffix, with the length of its loop.
+
+All suffixes with one core are matched with the first of them. Others can agree with
+each other beyond the words they share with the first, so where such a match ends
+inside a text, the passages across its end are sorted and matched in the same way.
 """
 
 from __future__ import annotations
@@ -45,13 +49,18 @@ def selected_positions(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray
     reach = np.lib.stride_tricks.sliding_window_view(least, WINDOW).max(axis=1)
     chosen = inside & (ranked == reach)
     at = np.flatnonzero(chosen)
+    return _without_loops(at, cores[at], owner[at])
+
+
+def _without_loops(at: np.ndarray, cores: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keep the first of equal cores that follow each other within ``WINDOW`` words, with the distance to the last."""
     if not len(at):
-        return at, cores[at], at
+        return at, cores, at
     starts = np.ones(len(at), bool)
-    starts[1:] = (cores[at[1:]] != cores[at[:-1]]) | (np.diff(at) > WINDOW) | (owner[at[1:]] != owner[at[:-1]])
+    starts[1:] = (cores[1:] != cores[:-1]) | (np.diff(at) > WINDOW) | (owner[1:] != owner[:-1])
     first = np.flatnonzero(starts)
     last = np.append(first[1:], len(at)) - 1
-    return at[first], cores[at[first]], at[last] - at[first]
+    return at[first], cores[first], at[last] - at[first]
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +105,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         heads = [c[index] for c in suffix]
         if head is not None:
             heads = [np.where(index < 0, old, c).astype(c.dtype) for old, c in zip(head[1:], heads)]
-        found = np.flatnonzero(~new & (heads[0] != suffix[0]))
+        found = np.flatnonzero(~new)
         yield rows(core[found], [c[found] for c in suffix], [c[found] for c in heads], False)
         head = [core[-1:], *(c[-1:] for c in heads)]
     if head is not None:
@@ -123,6 +132,26 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _open_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All passages of ``MIN_WORDS`` words that begin in the asked ranges of each text."""
+    for batch in batches:
+        for doc, text, ranges in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            passages = gram_hashes(Words([text]).hashes, MIN_WORDS)
+            asked = np.zeros(len(passages) + 1, np.int64)
+            for r in ranges:
+                low, high = (min(max(at, 0), len(passages)) for at in (r["first"], r["last"]))
+                asked[low] += 1
+                asked[max(low, high)] -= 1
+            at = np.flatnonzero(np.cumsum(asked)[:-1] > 0)
+            at = at[np.lexsort((at, passages[at]))]
+            place, cores, loops = _without_loops(at, passages[at], np.zeros(len(at), np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(cores.view(np.int64)), pa.array(np.full(len(place), doc, np.int64)),
+                 pa.array(place.astype(np.int32)), pa.array(loops.astype(np.int32))],
+                ["core", "doc_id", "place", "loop"],
+            )
+
+
 def _common(left: str, right: str) -> Column:
     """Length of the common start of two arrays."""
     same = F.zip_with(left, right, lambda a, b: F.coalesce(a == b, F.lit(False)))
@@ -130,8 +159,25 @@ def _common(left: str, right: str) -> Column:
     return F.when(differs == 0, F.size(same)).otherwise(differs - 1).cast("int")
 
 
-def _segments(pairs: DataFrame) -> DataFrame:
-    """Equal word ranges of matched suffixes; touching ranges at the same distance become one.
+def _matched(suffixes: DataFrame) -> DataFrame:
+    """Each suffix with the first one, by id and place, that has the same core."""
+    sort = ["core", "doc_id", "place"]
+    ordered = suffixes.repartitionByRange(*sort).sortWithinPartitions(*sort)
+    matches = saved(ordered.mapInArrow(_neighbours, MATCH), "neighbours")
+    edges = matches.filter("at_edge").drop("at_edge").distinct()
+    # A run of equal cores can begin in an earlier partition. At most two cores of each partition do so.
+    begin = edges.groupBy(F.col("core").alias("edge_core")).agg(F.min(F.struct("doc_id", "place", "loop")).alias("head"))
+    everyone = matches.filter("not at_edge").drop("at_edge").union(edges)
+    headed = everyone.join(F.broadcast(begin), F.col("core") == F.col("edge_core"), "left").select(
+        "doc_id", "place", "loop",
+        F.coalesce("head.doc_id", "head_id").alias("head_id"), F.coalesce("head.place", "head_place").alias("head_place"),
+        F.coalesce("head.loop", "head_loop").alias("head_loop"),
+    )
+    return headed.filter("doc_id != head_id or place != head_place")
+
+
+def _segments(pairs: DataFrame, width: int) -> DataFrame:
+    """Equal word ranges of suffixes matched in ``width`` words; touching ranges at the same distance become one.
 
     Loops of different length match as a whole when the shorter one has
     ``MIN_WORDS`` words, else once from their starts and once from their ends.
@@ -141,12 +187,12 @@ def _segments(pairs: DataFrame) -> DataFrame:
     def span(skip: Column, head_skip: Column, length: Column, head_length: Column) -> Column:
         first, source = F.col("place") + skip, F.col("head_place") + head_skip
         return F.struct(
-            first.alias("first"), (first + length + CORE).alias("last"),
-            source.alias("source_first"), (source + head_length + CORE).alias("source_last"),
+            first.alias("first"), (first + length + width).alias("last"),
+            source.alias("source_first"), (source + head_length + width).alias("source_last"),
         )
 
     none, loop, head_loop = F.lit(0), F.col("loop"), F.col("head_loop")
-    whole = (loop == head_loop) | (shorter + CORE >= MIN_WORDS)
+    whole = (loop == head_loop) | (shorter + width >= MIN_WORDS)
     spans = F.when(whole, F.array(span(none, none, loop, head_loop))).otherwise(
         F.array(span(none, none, shorter, shorter), span(loop - shorter, head_loop - shorter, shorter, shorter))
     )
@@ -165,43 +211,63 @@ def _segments(pairs: DataFrame) -> DataFrame:
     ).select("doc_id", "first", "last", "source_id", "source_first", "source_last")
 
 
+def _open_ends(pairs: DataFrame, extended: DataFrame) -> DataFrame:
+    """Where passages begin that hold a matched core but differ from the match: ``doc_id``, ``first``, ``last``.
+
+    These are the passages across an end of a match, and those inside a loop
+    that is too short in the match.
+    """
+    left = F.struct((F.col("first") - WINDOW + 1).alias("first"), F.col("first").alias("last"))
+    right = F.struct((F.col("last") - MIN_WORDS + 1).alias("first"), (F.col("last") - CORE + 1).alias("last"))
+    ends = F.array_compact(F.array(F.when(F.col("left_open"), left), F.when(F.col("right_open"), right)))
+    short = (F.col("head_loop") + CORE < MIN_WORDS) & (F.col("loop") + CORE >= MIN_WORDS)
+    loops = pairs.filter(short).select("doc_id", F.col("place").alias("first"), (F.col("place") + F.col("loop") + CORE - MIN_WORDS + 1).alias("last"))
+    return extended.select("doc_id", F.inline(ends)).union(loops)
+
+
+def _beside(texts: DataFrame, ranges: DataFrame, look, schema: str) -> DataFrame:
+    """``look`` at the texts of the documents in ``ranges``, each with all its ranges."""
+    asked = ranges.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
+    return texts.join(asked, "doc_id").select("doc_id", "text", "ranges").mapInArrow(look, schema)
+
+
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """Passages of ``MIN_WORDS`` words or more that occur in an earlier document too.
 
     Columns ``doc_id``, ``first`` and ``last`` (word range, end excluded),
     ``source_id`` and ``source_first``: the same words in a document with a
-    smaller id. A loop of a few words may run longer or shorter in the source;
-    every ``MIN_WORDS`` words of the range stand there. Repeats inside one document are not reported. Rows without id or
-    text take no part, and a repeated id counts as one document.
+    smaller id. Every run of ``MIN_WORDS`` words that an earlier document holds
+    lies in a range; ranges with different sources can overlap. A loop of a few
+    words may run longer or shorter in the source; every ``MIN_WORDS`` words of
+    the range stand there. Repeats inside one document are not reported. Rows
+    without id or text take no part, and a repeated id counts as one document.
     """
     spark = documents.sparkSession
     limit_text_batches(spark)
     texts = documents.filter("doc_id is not null and text is not null").select("doc_id", "text")
-    suffixes = saved(texts.mapInArrow(_suffixes, SUFFIX), "suffixes")
-    sort = ["core", "doc_id", "place"]
-    ordered = suffixes.repartitionByRange(*sort).sortWithinPartitions(*sort)
-    matches = saved(ordered.mapInArrow(_neighbours, MATCH), "neighbours")
-    edges = matches.filter("at_edge").select("core", "doc_id", "place", "loop").distinct()
-    first_head = edges.groupBy("core").agg(F.min(F.struct("doc_id", "place", "loop")).alias("head"))
-    across = edges.join(first_head, "core").filter("doc_id != head.doc_id").select(
-        "doc_id", "place", "loop",
-        F.col("head.doc_id").alias("head_id"), F.col("head.place").alias("head_place"), F.col("head.loop").alias("head_loop"),
-    )
-    pairs = matches.filter("not at_edge").select(*across.columns).union(across)
-    segments = saved(_segments(pairs), "segments")
+    pairs = saved(_matched(saved(texts.mapInArrow(_suffixes, SUFFIX), "suffixes")), "pairs")
+    segments = saved(_segments(pairs, CORE), "segments")
     asked = segments.select("doc_id", "first", "last").union(segments.select("source_id", "source_first", "source_last"))
-    asked = asked.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
-    beside = saved(texts.join(asked, "doc_id").select("doc_id", "text", "ranges").mapInArrow(_contexts, CONTEXT), "contexts").distinct()
+    beside = saved(_beside(texts, asked, _contexts, CONTEXT), "contexts").distinct()
     source = beside.select(
         F.col("doc_id").alias("source_id"), F.col("first").alias("source_first"), F.col("last").alias("source_last"),
         F.col("before").alias("source_before"), F.col("after").alias("source_after"),
     )
-    extended = segments.join(beside, ["doc_id", "first", "last"]).join(source, ["source_id", "source_first", "source_last"])
+    both = segments.join(beside, ["doc_id", "first", "last"]).join(source, ["source_id", "source_first", "source_last"])
     left, right = _common("before", "source_before"), _common("after", "source_after")
-    return extended.select(
-        "doc_id", (F.col("first") - left).alias("first"), (F.col("last") + right).alias("last"),
-        "source_id", (F.col("source_first") - left).alias("source_first"),
-    ).filter(F.col("last") - F.col("first") >= MIN_WORDS)
+    extended = saved(
+        both.select(
+            "doc_id", (F.col("first") - left).alias("first"), (F.col("last") + right).alias("last"),
+            "source_id", (F.col("source_first") - left).alias("source_first"),
+            (left < F.size("before")).alias("left_open"), (right < F.size("after")).alias("right_open"),
+        ),
+        "extended",
+    )
+    passages = saved(_beside(texts, _open_ends(pairs, extended), _open_passages, SUFFIX), "open-passages")
+    rest = _segments(_matched(passages).filter("doc_id != head_id"), MIN_WORDS)
+    columns = ["doc_id", "first", "last", "source_id", "source_first"]
+    whole = extended.filter((F.col("last") - F.col("first") >= MIN_WORDS) & (F.col("doc_id") != F.col("source_id")))
+    return whole.select(*columns).union(rest.select(*columns))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

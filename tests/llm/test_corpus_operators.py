@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from eventyard.llm import contamination, licenses, main_text, mixing, near_duplicates, quality, repeats, search, toxicity, warc
@@ -268,3 +269,47 @@ def test_odd_and_empty_tables(spark, odd_rows):
     assert search.top_matches(nothing).count() == 0
     no_pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert main_text.extract_main_text(no_pages).count() == 0 and warc.archive_round_trip(no_pages).count() == 0
+
+
+def test_repeated_passages_equal_brute_force(spark):
+    # Pieces of a few passages in changing company, so that documents agree in shifting parts.
+    draw = random.Random(11)
+    parts = [prose(100 + i, draw.randint(12, 45)) for i in range(9)] + ["la " * 38, "la " * 90, "do re mi " * 14]
+    texts = [" ".join(draw.choices(parts, k=draw.randint(1, 7))) for _ in range(60)]
+    texts += [f"{prose(i, 9)} {parts[0]} {parts[1]} {prose(i + 50, 9)}" for i in range(20)]
+    words = [words_of(t) for t in texts]
+    seen, expected = {}, []
+    for i, own in enumerate(words):
+        windows = [tuple(own[k : k + 50]) for k in range(len(own) - 49)]
+        expected.append({k + j for k, w in enumerate(windows) if seen.get(w, i) < i for j in range(50)})
+        for w in windows:
+            seen.setdefault(w, i)
+    found = [set() for _ in texts]
+    for r in repeats.repeated_passages(documents(spark, texts)).collect():
+        assert r["source_id"] < r["doc_id"] and r["last"] - r["first"] >= 50
+        found[r["doc_id"]] |= set(range(r["first"], r["last"]))
+    assert found == expected
+
+
+def _sign_alike(sign):
+    def alike(batches):
+        for batch in sign(batches):
+            bands = pa.array([[1]] * batch.num_rows, pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], bands], batch.schema.names)
+
+    return alike
+
+
+def test_near_duplicates_link_all_texts_of_a_shared_band(spark, monkeypatch):
+    # Every text is in one common band, so only comparing all classes of the band finds the twins.
+    monkeypatch.setattr(near_duplicates, "_sign", _sign_alike(near_duplicates._sign))
+    texts = []
+    for i in range(7):
+        base = prose(40 + i, 100).split()
+        texts += [" ".join(base), " ".join(base[:98] + ["new", "end"])]
+    draw = random.Random(2)
+    order = draw.sample(range(len(texts)), len(texts))
+    rows = near_duplicates.near_duplicates(documents(spark, [texts[i] for i in order])).collect()
+    assert {r["doc_id"]: r["class_id"] for r in rows} == {
+        at: min(order.index(i - i % 2), order.index(i - i % 2 + 1)) for at, i in enumerate(order)
+    }
