@@ -141,16 +141,21 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _candidates(keys: DataFrame, labels: DataFrame, banded_pivot: bool) -> DataFrame:
-    """Pairs of each band's members with the band's pivots, where they are not linked yet."""
+def _pivots(keys: DataFrame, labels: DataFrame, by_id: bool) -> tuple[DataFrame, DataFrame]:
+    """The bands that still fall into several classes: their members, and two pivots for each band."""
     members = keys.join(labels, "node")
-    order = F.xxhash64("node", "band") if banded_pivot else F.col("node")
+    order = F.col("node") if by_id else F.xxhash64("node", "band")
     who = F.struct("node", "label", "n_words")
     pivots = members.groupBy("band").agg(
         F.min("label").alias("low"), F.max("label").alias("high"),
         F.array_distinct(F.array(F.min_by(who, order), F.max_by(who, order))).alias("pivots"),
     )
-    split = pivots.filter("low < high").select("band", F.explode("pivots").alias("pivot"))
+    return members, pivots.filter("low < high").select("band", "pivots")
+
+
+def _candidates(members: DataFrame, pivots: DataFrame) -> DataFrame:
+    """Pairs of each band's members with the band's pivots, where they are not linked yet."""
+    split = pivots.select("band", F.explode("pivots").alias("pivot"))
     near = F.least("n_words", "pivot.n_words") >= MIN_SIMILARITY * F.greatest("n_words", "pivot.n_words") - SHINGLE
     return (
         members.join(split, "band")
@@ -166,10 +171,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     Documents whose shingle bags have a weighted Jaccard similarity of 0.8 or
     more are linked, and linked documents form a class named by its smallest
     ``doc_id``. Texts with the same words are one text and are compared once.
-    Each band is compared with its first and last member, then, where it still
-    falls into several classes, with two members drawn for that band; a pair at
-    0.8 shares about eight bands. Documents without words, and rows without an
-    id, are alone in their class. A repeated id counts as one document.
+    All members of a band are compared with two of them, the pivots. Where the
+    others still fall into several classes, two new pivots follow, until each pair
+    of a band is compared or in one class; a pair at 0.8 shares about eight bands.
+    Documents without words, and rows without an id, are alone in their class. A
+    repeated id counts as one document.
     """
     limit_text_batches(documents.sparkSession)
     texts = documents.filter("doc_id is not null and text is not null").select("doc_id", "text")
@@ -179,8 +185,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     keys = nodes.select("node", "n_words", F.explode("bands").alias("band"))
     labels = nodes.select("node", F.col("node").alias("label"))
     links = None
-    for banded_pivot in (False, True):
-        pairs = saved(_candidates(keys, labels, banded_pivot), "pairs")
+    while True:
+        members, pivots = _pivots(keys, labels, by_id=links is None)
+        pivots = saved(pivots, "pivots")
+        if pivots.isEmpty():
+            break
+        pairs = saved(_candidates(members, pivots), "pairs")
         needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
         bodies = saved(texts.join(needed, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")), "pair-texts")
         compared = (
@@ -193,6 +203,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         links = found if links is None else links.union(found)
         linked = components(links)
         labels = nodes.select("node").join(linked, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+        # Pivots are done in their band, and so are bands without any.
+        open_keys = keys.join(pivots, "band").filter(~F.exists("pivots", lambda p: p["node"] == F.col("node")))
+        keys = saved(open_keys.select("node", "n_words", "band"), "open-bands")
     classes = nodes.select("node", *same_words).join(labels, "node")
     member = signed.select("doc_id", *same_words).join(classes, same_words).groupBy("doc_id").agg(F.min("label").alias("class_id"))
     member = saved(member, "classes")
