@@ -56,7 +56,7 @@ def metadata_features(text: str | None, lang: str | None, source: str | None) ->
     """Length, layout and packed size of the page, its language and its source."""
     data = (text or "").encode("utf-8", "replace")
     lines = data.count(b"\n") + 1
-    packed = len(zlib.compress(data[: 1 << 16], 1)) / max(len(data[: 1 << 16]), 50)
+    packed = len(zlib.compress(data, 1)) / max(len(data), 50)
     spread = [0.0] * SOURCE_BUCKETS
     spread[zlib.crc32(f"{lang}/{source}".encode("utf-8", "replace")) % SOURCE_BUCKETS] = 1.0
     return [np.log1p(len(data)), np.log1p(lines), np.log1p(len(data) / lines), packed, *spread]
