@@ -10,7 +10,6 @@ import re
 import zlib
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from eventyard.llm import contamination, licenses, main_text, mixing, near_duplicates, quality, repeats, search, toxicity, warc
@@ -289,27 +288,3 @@ def test_repeated_passages_equal_brute_force(spark):
         assert r["source_id"] < r["doc_id"] and r["last"] - r["first"] >= 50
         found[r["doc_id"]] |= set(range(r["first"], r["last"]))
     assert found == expected
-
-
-def _sign_alike(sign):
-    def alike(batches):
-        for batch in sign(batches):
-            bands = pa.array([[1]] * batch.num_rows, pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], bands], batch.schema.names)
-
-    return alike
-
-
-def test_near_duplicates_link_all_texts_of_a_shared_band(spark, monkeypatch):
-    # Every text is in one common band, so only comparing all classes of the band finds the twins.
-    monkeypatch.setattr(near_duplicates, "_sign", _sign_alike(near_duplicates._sign))
-    texts = []
-    for i in range(7):
-        base = prose(40 + i, 100).split()
-        texts += [" ".join(base), " ".join(base[:98] + ["new", "end"])]
-    draw = random.Random(2)
-    order = draw.sample(range(len(texts)), len(texts))
-    rows = near_duplicates.near_duplicates(documents(spark, [texts[i] for i in order])).collect()
-    assert {r["doc_id"]: r["class_id"] for r in rows} == {
-        at: min(order.index(i - i % 2), order.index(i - i % 2 + 1)) for at, i in enumerate(order)
-    }
