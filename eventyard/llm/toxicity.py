@@ -60,11 +60,16 @@ class Lexicon:
             found = self._rest(node, word, at + 1) if at < len(word) else None
             if found:
                 return found
+            # The next letter rules out nearly all children before their branches are walked.
+            here, after = word[at : at + 1] or _END, word[at + 1 : at + 2] or _END
             for char, child in node.items():
-                if char != _END:
-                    found = self._rest(child, word, at) or (self._rest(child, word, at + 1) if at < len(word) else None)
-                    if found:
-                        return found
+                if char == _END:
+                    continue
+                found = self._rest(child, word, at) if here in child else None
+                if not found and at < len(word) and after in child:
+                    found = self._rest(child, word, at + 1)
+                if found:
+                    return found
             if at == len(word) or word[at] not in node:
                 return None
             node = node[word[at]]
