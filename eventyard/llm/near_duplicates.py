@@ -5,7 +5,9 @@ shingle has Poisson processes over dyadic ranges of its weight, the points below
 the shingle's actual weight compete for the signature's slots, and the earliest
 point of each slot wins. Two bags agree in a slot with a probability equal to
 their weighted Jaccard similarity. Signatures are cut into bands; documents that
-share a band are compared exactly on their whole bags.
+share a band are compared exactly on their whole bags, first with a few pivots.
+Bags that similar must also share one of their rarest shingles, so a join on
+those finds the pairs that the pivots leave.
 """
 
 from __future__ import annotations
@@ -28,6 +30,10 @@ ROWS = 5
 SLOTS = BANDS * ROWS
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _FRACTION = 2.0**-53
+_ROUNDING = 1e-6
+# Shingles are ranked by counts in so many buckets; fewer only make more candidates.
+RARITY_BUCKETS = 1 << 20
+RARE = "node long, element long, place long, size long"
 SIGNED = "doc_id long, words_hash long, n_words long, bands array<long>"
 
 
@@ -160,6 +166,91 @@ def _candidates(keys: DataFrame, labels: DataFrame, banded_pivot: bool) -> DataF
     )
 
 
+def _elements(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, hash and bucket of every shingle, the copies of one shingle told apart.
+
+    The weighted similarity of two bags is the plain similarity of these sets.
+    """
+    owner, hashes, counts = shingle_bags(Words(texts))
+    copy = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    elements = mix(np.repeat(hashes, counts) + copy.astype(np.uint64) * _STEP)
+    return np.repeat(owner, counts), elements, (elements % np.uint64(RARITY_BUCKETS)).astype(np.int64)
+
+
+def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(RARITY_BUCKETS, np.int64)
+    for batch in batches:
+        texts = batch.column(1).to_pylist()
+        for low, high in text_blocks(texts):
+            total += np.bincount(_elements(texts[low:high])[2], minlength=RARITY_BUCKETS)
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
+
+
+def _rare_elements(bodies: DataFrame) -> DataFrame:
+    """The rarest shingles of each text, of which texts at ``MIN_SIMILARITY`` share one at least."""
+    counted = bodies.mapInArrow(_count_buckets, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    usual = np.zeros(RARITY_BUCKETS, np.int64)
+    usual[counted["bucket"].to_numpy()] = counted["n"].to_numpy()
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, nodes = batch.column(1).to_pylist(), batch.column(0).to_numpy()
+            for low, high in text_blocks(texts):
+                owner, elements, buckets = _elements(texts[low:high])
+                order = np.lexsort((elements, usual[buckets], owner))
+                sizes = np.bincount(owner, minlength=high - low)
+                place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                size = sizes[owner]
+                kept = np.flatnonzero(size - place >= MIN_SIMILARITY * size - _ROUNDING)
+                columns = [nodes[low:high][owner[kept]], elements[order][kept].view(np.int64), place[kept], size[kept]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "element", "place", "size"])
+
+    return bodies.mapInArrow(rare, RARE)
+
+
+def _remaining_pairs(keys: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs of different classes that can be similar, of texts in bands that hold several classes."""
+    members = keys.join(labels, "node")
+    split = members.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
+    unsettled = saved(members.join(split, "band").select("node", "label").distinct(), "unsettled")
+    bodies = saved(_bodies(texts, unsettled.select(F.col("node").alias("doc_id"))), "unsettled-texts")
+    rare = saved(_rare_elements(bodies).join(unsettled, "node"), "rare-shingles")
+    classes = rare.groupBy("element").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    rare = saved(rare.join(classes.filter("low < high").select("element"), "element"), "shared-shingles")
+    # The smaller of two similar bags shares one of even fewer shingles.
+    common = 2 * MIN_SIMILARITY / (1 + MIN_SIMILARITY)
+    small = rare.filter(F.col("size") - F.col("place") >= common * F.col("size") - _ROUNDING)
+    a, b = small.alias("a"), rare.alias("b")
+    left = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    return (
+        a.join(b, F.col("a.element") == F.col("b.element"))
+        .filter(F.col("a.label") != F.col("b.label"))
+        .filter(F.struct("a.size", "a.node") < F.struct("b.size", "b.node"))
+        .filter(F.col("a.size") >= MIN_SIMILARITY * F.col("b.size") - _ROUNDING)
+        .filter(left >= common / 2 * (F.col("a.size") + F.col("b.size")) - _ROUNDING)
+        .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
+        .distinct()
+    )
+
+
+def _bodies(texts: DataFrame, needed: DataFrame) -> DataFrame:
+    return texts.join(needed, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
+
+
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the pairs whose whole bags are similar."""
+    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    bodies = saved(_bodies(texts, needed), "pair-texts")
+    compared = (
+        pairs.join(bodies.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+        .join(bodies.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+        .select("a", "b", "text_a", "text_b")
+    )
+    found = compared.mapInArrow(_verify, "a long, b long, similarity double")
+    return saved(found.filter(F.col("similarity") >= MIN_SIMILARITY).select("a", "b"), "similar")
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """One row for each document: ``doc_id``, ``class_id`` and ``class_size``.
 
@@ -168,8 +259,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     ``doc_id``. Texts with the same words are one text and are compared once.
     Each band is compared with its first and last member, then, where it still
     falls into several classes, with two members drawn for that band; a pair at
-    0.8 shares about eight bands. Documents without words, and rows without an
-    id, are alone in their class. A repeated id counts as one document.
+    0.8 shares about eight bands. The texts of bands that are split even then are
+    compared with all texts of other classes that share a rare shingle with them,
+    which leaves out no similar pair. Documents without words, and rows without
+    an id, are alone in their class. A repeated id counts as one document.
     """
     limit_text_batches(documents.sparkSession)
     texts = documents.filter("doc_id is not null and text is not null").select("doc_id", "text")
@@ -179,17 +272,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     keys = nodes.select("node", "n_words", F.explode("bands").alias("band"))
     labels = nodes.select("node", F.col("node").alias("label"))
     links = None
-    for banded_pivot in (False, True):
-        pairs = saved(_candidates(keys, labels, banded_pivot), "pairs")
-        needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-        bodies = saved(texts.join(needed, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")), "pair-texts")
-        compared = (
-            pairs.join(bodies.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(bodies.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b")
-        )
-        found = compared.mapInArrow(_verify, "a long, b long, similarity double")
-        found = saved(found.filter(F.col("similarity") >= MIN_SIMILARITY).select("a", "b"), "similar")
+    for turn in ("ends", "drawn", "rest"):
+        pairs = _remaining_pairs(keys, labels, texts) if turn == "rest" else _candidates(keys, labels, turn == "drawn")
+        found = _similar(saved(pairs, "pairs"), texts)
         links = found if links is None else links.union(found)
         linked = components(links)
         labels = nodes.select("node").join(linked, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
