@@ -39,12 +39,24 @@ BLOCKS = set(
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 # Elements and name parts that mark page furniture wherever nothing else is known of them.
 FURNITURE_TAGS = set("nav footer aside form header menu button dialog head".split())
+# Elements that can hold the main text of a page that does not mark it.
+HOLDERS = {"div", "section", "td"}
 FURNITURE_NAMES = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies footer form header menu nav "
     "navbar navigation newsletter notice popup promo related share sidebar social sponsored subscribe toolbar widget".split()
 )
 
 
+class Element:
+    """An element of a page: tag, key, whether its names mark furniture, and the element around it."""
+
+    __slots__ = ("tag", "key", "furniture", "parent", "marked", "good", "content")
+
+    def __init__(self, tag: str, key: str, furniture: bool, parent: Element | None):
+        self.tag, self.key, self.furniture, self.parent = tag, key, furniture, parent
+        self.marked, self.good, self.content = False, True, False
+
+
 def _element(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's key (tag and names) and whether its names mark furniture."""
     names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower() if "=" in attributes else ""
@@ -53,8 +65,8 @@ def _element(tag: str, attributes: str) -> tuple[str, bool]:
 
 
 def _scan(page: str) -> Iterator[tuple[str | None, list, str]]:
-    """Tokens of a page: (tag or None, the open elements, text). An element is [tag, key, named as furniture]."""
-    stack: list[list] = []
+    """Tokens of a page: (tag or None, the open elements, text)."""
+    stack: list[Element] = []
     at = 0
     for match in _TOKEN.finditer(page):
         if match.start() > at:
@@ -64,13 +76,13 @@ def _scan(page: str) -> Iterator[tuple[str | None, list, str]]:
             continue
         tag = match[3].lower()
         if match[2]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
+            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].tag == tag), None)
             if depth is not None:
                 del stack[depth:]
         elif tag in BLOCKS and tag not in VOID:
-            if tag in ("p", "li", "td", "tr", "dd", "dt") and stack and stack[-1][0] == tag:
+            if tag in ("p", "li", "td", "tr", "dd", "dt") and stack and stack[-1].tag == tag:
                 stack.pop()
-            stack.append([tag, *_element(tag, match[4])])
+            stack.append(Element(tag, *_element(tag, match[4]), stack[-1] if stack else None))
         yield tag, stack, ""
     if at < len(page):
         yield None, stack, page[at:]
@@ -85,37 +97,64 @@ def element_counts(pages: list[str | None]) -> Counter:
         for tag, stack, text in _scan(page):
             words = len(text.split()) if tag is None else 0
             if words:
-                inside = any(e[0] in MAIN for e in stack)
+                inside = any(e.tag in MAIN for e in stack)
                 for element in stack:
-                    if element[0] not in MAIN:
-                        counts[element[1], inside] += words
+                    if element.tag not in MAIN:
+                        counts[element.key, inside] += words
     return counts
 
 
+def _held(elements: list[Element], words: Counter) -> Counter:
+    """Words inside each element, from the words directly in it; those of the page are under None."""
+    held = Counter(words)
+    for element in reversed(elements):
+        held[element.parent] += held[element]
+    return held
+
+
+def _judge(elements: list[Element], words: Counter, shares: dict[str, float]) -> None:
+    """Tell the elements of main text from furniture, and find those inside the main text's element."""
+    for e in elements:
+        if e.parent:
+            e.marked, e.good = e.parent.marked, e.parent.good
+        if e.tag in MAIN and not e.furniture:
+            e.marked = True
+        elif e.furniture or e.tag in FURNITURE_TAGS:
+            e.good = False
+        elif not e.marked and e.tag not in ("html", "body") and shares.get(e.key, 1.0) < MIN_SHARE:
+            e.good = False
+    holder = None
+    if not any(e.marked and e.good for e in elements):
+        held = _held(elements, Counter({e: n for e, n in words.items() if e is None or e.good}))
+        # Elements with more than half of the words lie in one another; the last is the innermost.
+        holder = next((e for e in reversed(elements) if e.tag in HOLDERS and 2 * held[e] > held[None]), None)
+    for e in elements:
+        e.content = bool(e.parent and e.parent.content) or e.good and (e.tag in MAIN or e is holder)
+
+
 def main_text(page: str | None, shares: dict[str, float]) -> str:
-    """The main text; ``shares`` gives the learned share of main words by element key."""
-
-    def is_main(stack: list) -> bool:
-        marked = False
-        for tag, key, furniture in stack:
-            if tag in MAIN and not furniture:
-                marked = True
-            elif furniture or tag in FURNITURE_TAGS:
-                return False
-            elif not marked and tag not in ("html", "body") and shares.get(key, 1.0) < MIN_SHARE:
-                return False
-        return True
+    """The main text; ``shares`` gives the learned share of main words by element key.
 
+    Furniture inside the main text's element is left out but does not part the text.
+    """
+    scanned = [
+        (tag, stack[-1] if stack else None, html.unescape(text))
+        for tag, stack, text in _scan(page or "")
+    ]
+    words: Counter = Counter()
+    for tag, element, text in scanned:
+        if tag is None:
+            words[element] += len(text.split())
+    _judge(list(dict.fromkeys(e for _, e, _ in scanned if e)), words, shares)
     tokens: list[tuple[str | None, str, float]] = []
-    for tag, stack, text in _scan(page or ""):
+    for tag, element, text in scanned:
+        good, content = (element.good, element.content) if element else (True, False)
         if tag is not None:
-            inside = any(e[0] in MAIN for e in stack)
-            cost = 0.0 if inside or tag not in BLOCKS else -TAG_COST * (1.01 - shares.get(tag, 0.5))
-            tokens.append((tag, "", cost))
+            free = content and (element.marked or not good) or tag not in BLOCKS
+            tokens.append((tag, "", 0.0 if free else -TAG_COST * (1.01 - shares.get(tag, 0.5))))
         elif text.strip():
-            decoded = html.unescape(text)
-            good = is_main(stack)
-            tokens.append((None, decoded if good else "", len(decoded.split()) * (1.0 if good else -1.0)))
+            weight = 1.0 if good else 0.0 if content else -1.0
+            tokens.append((None, text if good else "", len(text.split()) * weight))
         else:
             tokens.append((None, " ", 0.0))
     best, best_range, total, start = 0.0, (0, 0), 0.0, 0

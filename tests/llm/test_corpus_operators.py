@@ -249,6 +249,14 @@ def test_main_text_leaves_out_furniture(spark):
     assert texts == {1: "Head line\nOne & two three\nFour", 2: "", 3: "Plain text of a page.", 4: ""}
 
 
+@pytest.mark.parametrize("holder", ["article", "main", "div"])
+def test_furniture_inside_the_main_text_does_not_part_it(holder):
+    advert, aside = f"<div class='ad'>{prose(1, 20)}</div>", f"<aside><ul><li>{prose(2, 90)}</li></ul></aside>"
+    first, second = prose(3, 30), prose(4, 40)
+    page = f"<body><nav>a b</nav><{holder}><h1>{prose(5, 8)}</h1>{advert}<p>{first}</p>{aside}<p>{second}</p></{holder}><footer>c</footer>"
+    assert main_text.main_text(page, {}) == "\n".join([prose(5, 8), first, second])
+
+
 def test_odd_and_empty_tables(spark, odd_rows):
     labels = spark.createDataFrame([(1, None, None), (2, 1, 0)], "doc_id long, quality int, toxic int")
     items = spark.createDataFrame([(None, "x"), (1, None)], "item_id long, text string")
