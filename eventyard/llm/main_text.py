@@ -112,16 +112,41 @@ def _held(elements: list[Element], words: Counter) -> Counter:
     return held
 
 
+def _around_main(elements: list[Element], words: Counter) -> set[Element]:
+    """The elements around the page's marked main text, which are never furniture themselves.
+
+    Comments and teasers can be marked like the main text. The mark in the fewest
+    elements that look like furniture counts, and of those the one with most words.
+    """
+    doubts: dict[Element | None, int] = {None: 0}
+    for e in elements:
+        named = e.furniture and e.tag not in ("html", "body")
+        doubts[e] = doubts[e.parent] + (named or e.tag in FURNITURE_TAGS)
+    marks = [e for e in elements if e.tag in MAIN]
+    if not marks:
+        return set()
+    held = _held(elements, words)
+    mark = min(marks, key=lambda e: (doubts[e], -held[e]))
+    around = {mark} if mark.tag == "main" else set()
+    while mark.parent:
+        mark = mark.parent
+        around.add(mark)
+    return around
+
+
 def _judge(elements: list[Element], words: Counter, shares: dict[str, float]) -> None:
     """Tell the elements of main text from furniture, and find those inside the main text's element."""
+    around = _around_main(elements, words)
     for e in elements:
         if e.parent:
             e.marked, e.good = e.parent.marked, e.parent.good
-        if e.tag in MAIN and not e.furniture:
+        if e.tag in MAIN and (e in around or not e.furniture):
             e.marked = True
+        elif e in around or e.tag in ("html", "body"):
+            continue
         elif e.furniture or e.tag in FURNITURE_TAGS:
             e.good = False
-        elif not e.marked and e.tag not in ("html", "body") and shares.get(e.key, 1.0) < MIN_SHARE:
+        elif not e.marked and shares.get(e.key, 1.0) < MIN_SHARE:
             e.good = False
     holder = None
     if not any(e.marked and e.good for e in elements):

@@ -257,6 +257,17 @@ def test_furniture_inside_the_main_text_does_not_part_it(holder):
     assert main_text.main_text(page, {}) == "\n".join([prose(5, 8), first, second])
 
 
+def test_names_around_the_main_text_do_not_hide_it():
+    text, remark = prose(1, 30), prose(2, 50)
+    inner = f"<article><p>{text}</p></article><div class='comments'><article>{remark}</article></div>"
+    for page in (
+        f"<body class='has-sidebar'>{inner}</body>", f"<body><div id='wrapper' class='no-ads'>{inner}</div></body>",
+        f"<html class='no-popup'><body><form id='page'>{inner}</form></body></html>", f"<body class='has-sidebar'><div>{text}</div></body>",
+        f"<main class='with-sidebar'><p>{text}</p><div class='sidebar'>{remark}</div></main>",
+    ):
+        assert main_text.main_text(page, {}) == text
+
+
 def test_odd_and_empty_tables(spark, odd_rows):
     labels = spark.createDataFrame([(1, None, None), (2, 1, 0)], "doc_id long, quality int, toxic int")
     items = spark.createDataFrame([(None, "x"), (1, None)], "item_id long, text string")
