@@ -1,7 +1,7 @@
 """Toxicity of documents from a learned lexicon that also catches misspelled terms.
 
 Terms that mark toxic documents are learned from labelled rows. A word matches a
-term exactly, or within one edit by walking the lexicon's trie with a Levenshtein
+term exactly, or within one edit (two swapped letters are one) by walking the lexicon's trie with a Levenshtein
 automaton. Matches inside quotation marks are summed apart from the others, so
 the final model can tell quoting a term from using it.
 """
@@ -23,7 +23,7 @@ from eventyard.llm.storage import limit_text_batches, saved
 TRAINING_ROWS = 20_000
 MAX_TERMS = 2_000
 MIN_EVIDENCE = 3.0
-FUZZY_LENGTH = 5
+FUZZY_LENGTH = 4
 NEARBY_WORDS = 20
 TOXIC_SCORE = 0.7
 _TOKEN = re.compile(r"[^\W_]+|[\"“”„«»\n]")
@@ -33,10 +33,11 @@ _CACHED_WORDS = 300_000
 
 
 class Lexicon:
-    """Weighted terms in a trie. ``fuzzy`` terms also match within one edit."""
+    """Weighted terms in a trie. ``fuzzy`` terms also match within one edit, but never the ``usual`` words."""
 
-    def __init__(self, weights: dict[str, float], fuzzy: set[str]):
+    def __init__(self, weights: dict[str, float], fuzzy: set[str], usual: frozenset[str] = frozenset()):
         self.weights = weights
+        self.usual = usual
         self.trie: dict = {}
         for term in fuzzy:
             node = self.trie
@@ -54,7 +55,7 @@ class Lexicon:
         return node.get(_END)
 
     def near_term(self, word: str) -> str | None:
-        """A fuzzy term one insertion, deletion or substitution away from ``word``."""
+        """A fuzzy term one insertion, deletion, substitution or swap of neighbours away from ``word``."""
         node = self.trie
         for at in range(len(word) + 1):
             found = self._rest(node, word, at + 1) if at < len(word) else None
@@ -70,6 +71,10 @@ class Lexicon:
                     found = self._rest(child, word, at + 1)
                 if found:
                     return found
+            if after and after in node and here in node[after]:
+                found = self._rest(node[after][here], word, at + 2)
+                if found:
+                    return found
             if at == len(word) or word[at] not in node:
                 return None
             node = node[word[at]]
@@ -82,7 +87,7 @@ class Lexicon:
         found = None
         if word in self.weights:
             found = (self.weights[word], True)
-        elif FUZZY_LENGTH <= len(word) <= 40:
+        elif FUZZY_LENGTH - 1 <= len(word) <= 40 and word not in self.usual:
             term = self.near_term(word)
             found = (self.weights[term], False) if term else None
         if len(self.cache) >= _CACHED_WORDS:
@@ -128,8 +133,8 @@ def features(text: str | None, lexicon: Lexicon) -> list[float]:
 def learn_lexicon(labelled: DataFrame) -> Lexicon:
     """Terms whose share of toxic documents is surely above chance.
 
-    ``labelled`` has ``text`` and ``toxic``. A term that clean documents spell
-    almost alike is matched exactly only.
+    ``labelled`` has ``text`` and ``toxic``. Words of clean documents that are
+    spelled almost like a term, and no more usual in toxic ones, are not taken for it.
     """
     totals = labelled.agg(F.sum("toxic").alias("bad"), F.count("*").alias("all")).first()
     bad, good = int(totals["bad"] or 0), int(totals["all"]) - int(totals["bad"] or 0)
@@ -144,16 +149,17 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
     strong = strong.filter((F.col("evidence") >= MIN_EVIDENCE) & (F.col("weight") >= 2))
     rows = strong.orderBy(F.desc("evidence"), "word").limit(MAX_TERMS).collect()
     weights = {r["word"]: float(r["weight"]) for r in rows}
-    probe = Lexicon(weights, {w for w in weights if len(w) >= FUZZY_LENGTH})
+    fuzzy = {w for w in weights if len(w) >= FUZZY_LENGTH}
+    probe = Lexicon(weights, fuzzy)
 
-    def clean_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = {probe.near_term(w) for w in batch.column(0).to_pylist() if w not in weights} - {None}
-            yield pa.RecordBatch.from_arrays([pa.array(sorted(near), pa.string())], ["term"])
+            near = [w for w in batch.column(0).to_pylist() if w not in weights and probe.match(w)]
+            yield pa.RecordBatch.from_arrays([pa.array(near, pa.string())], ["word"])
 
-    usual = counts.filter("b > 0").select("word").mapInArrow(clean_neighbours, "term string").distinct()
-    unsafe = {r["term"] for r in usual.collect()} if weights else set()
-    return Lexicon(weights, {w for w in weights if len(w) >= FUZZY_LENGTH} - unsafe)
+    clean = counts.filter((F.col("b") > 0) & (F.col("b") * bad >= F.col("a") * good)).select("word")
+    usual = frozenset(r["word"] for r in clean.mapInArrow(neighbours, "word string").collect()) if weights else frozenset()
+    return Lexicon(weights, fuzzy, usual)
 
 
 def toxicity(documents: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:

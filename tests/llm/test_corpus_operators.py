@@ -102,6 +102,16 @@ def test_lexicon_matches_within_one_edit():
     assert lexicon.match("blackheads") is None and lexicon.match("oa") is None
 
 
+def test_usual_words_do_not_turn_off_misspellings(spark):
+    # Made-up rows: mild insults stand for a toxic vocabulary.
+    rows = [(f"{prose(i, 20)} moron idiot scum", 1) for i in range(30)] + [(prose(i, 20), 0) for i in range(100, 160)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame([*rows, ("boron and oron", 0)], "text string, toxic int"))
+    assert all(lexicon.match(w) is None for w in ("boron", "oron"))
+    found = {w: lexicon.near_term(w) for w in ("morron", "moronn", "idoit", "scumm", "scm", "sucm")}
+    assert list(found.values()) == ["moron", "moron", "idiot", "scum", "scum", "scum"]
+    assert all(lexicon.match(w) == (lexicon.weights[t], False) for w, t in found.items())
+
+
 def test_toxicity_on_held_out_rows(spark):
     # Made-up insults stand for a toxic vocabulary.
     texts = [prose(i, 40) + (" you blockhead and dimwit" if i % 3 == 0 else "") for i in range(240)] + [None, "", "such a bl0ckhead"]
