@@ -4,11 +4,14 @@ A text is put into canonical form (no copyright lines, lower case, no
 punctuation, one spelling for equivalent words) and its SHA-256 is looked up
 among the digests of known licences. The whole document, each of its paragraphs
 (parted by empty lines) and each of its lines are looked up, so a licence is
-found alone, inside a page, or as a closing notice.
+found alone, inside a page, or as a closing notice. A licence of several
+paragraphs is found where all of them follow one another.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +28,8 @@ KNOWN_LICENSES = [
         'associated documentation files (the "Software"), to deal in the Software without restriction, including '
         "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
         "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
-        "following conditions: The above copyright notice and this permission notice shall be included in all "
-        'copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY '
+        "following conditions:\n\nThe above copyright notice and this permission notice shall be included in all "
+        'copies or substantial portions of the Software.\n\nTHE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY '
         "KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A "
         "PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR "
         "ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, "
@@ -35,7 +38,7 @@ KNOWN_LICENSES = [
     (
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies. "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.\n\n"
         'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE '
         "INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR "
         "ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF "
@@ -47,8 +50,8 @@ KNOWN_LICENSES = [
     (
         "Apache-2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
-        "compliance with the License. You may obtain a copy of the License at "
-        "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+        "compliance with the License. You may obtain a copy of the License at\n\n"
+        "http://www.apache.org/licenses/LICENSE-2.0\n\nUnless required by applicable law or agreed to in writing, "
         'software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS '
         "OF ANY KIND, either express or implied. See the License for the specific language governing permissions "
         "and limitations under the License.",
@@ -83,7 +86,13 @@ EQUIVALENT_WORDS = {
     "cc by": "creative commons by",
     "v": "version",
 }
-COPYRIGHT_LINE = "^[^a-z0-9]*(copyright|\\(c\\)|©|all rights reserved)"
+# Lines with a sign, a year or a holder; licences also begin lines with "copyright notice" or "(c) You must".
+COPYRIGHT_LINE = (
+    "^[^a-z0-9(©]*(©|all rights reserved|\\(c\\)\\s*(copyright|[0-9]{4})|copyright\\s*[^a-z\\s,.;]|copyright\\s+"
+    "(?!(notices?|holders?|owners?|licen[cs]es?|laws?|statements?|permission|disclaimers?|treaty|interests?|rights?|"
+    "and|or|in|on|of|to|for|the software|the program|is|as|does|resulting|control|ownership|doctrines|conditions)\\b)[a-z])"
+)
+TEXTS = Path(__file__).with_name("license_texts")
 LICENSE_SCHEMA = "license string, text string"
 
 
@@ -105,8 +114,16 @@ def joined(lines: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in licence texts, columns ``license`` and ``text``."""
-    return spark.createDataFrame(KNOWN_LICENSES, LICENSE_SCHEMA)
+    """The built-in notices and full texts, columns ``license`` and ``text``."""
+    full = [(path.stem, path.read_text(encoding="utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
+    # The conditions of the BSD licences are also written without empty lines between them.
+    full += [(name, text.replace("\n\n2. ", "\n2. ").replace("\n\n3. ", "\n3. ")) for name, text in full if name.startswith("BSD")]
+    return spark.createDataFrame(KNOWN_LICENSES + full, LICENSE_SCHEMA)
+
+
+def paragraphs(lines: Column) -> Column:
+    parts = F.split(F.array_join(lines, "\n"), "\n\n+")
+    return F.filter(F.transform(parts, lambda p: F.trim(F.replace(p, F.lit("\n"), F.lit(" ")))), lambda p: p != "")
 
 
 def license_mentions(documents: DataFrame, licenses: DataFrame) -> DataFrame:
@@ -116,19 +133,29 @@ def license_mentions(documents: DataFrame, licenses: DataFrame) -> DataFrame:
     ``paragraph`` or ``line``. Null and empty texts hold none; texts of one
     licence that differ only in canonical form count once.
     """
-    canonical = licenses.select("license", joined(canonical_lines(F.col("text"))).alias("canonical"))
-    digests = canonical.filter("canonical != ''").select("license", F.sha2("canonical", 256).alias("digest")).distinct()
-    lined = documents.filter("text is not null").select("doc_id", canonical_lines(F.col("text")).alias("lines"))
-    paragraphs = F.split(F.array_join("lines", "\n"), "\n\n+")
+    known = licenses.select("license", F.xxhash64("text").alias("version"), paragraphs(canonical_lines(F.col("text"))).alias("parts"))
+    whole = F.struct(F.lit(0).alias("index"), F.lit(1).alias("n"), F.array_join("parts", " ").alias("part"))
+    each = F.transform("parts", lambda p, i: F.struct(i.alias("index"), F.size("parts").alias("n"), p.alias("part")))
+    wanted = known.filter(F.size("parts") > 0).select("license", "version", F.explode(F.array_distinct(F.concat(F.array(whole), each))).alias("piece"))
+    digests = wanted.select("license", "version", "piece.index", "piece.n", F.sha2("piece.part", 256).alias("digest")).distinct()
+    texts = documents.filter("text is not null")
+    lined = texts.select("doc_id", F.xxhash64("text").alias("text_key"), canonical_lines(F.col("text")).alias("lines"))
+
+    def piece(rank: int, at: Column, part: Column) -> Column:
+        return F.struct(F.lit(rank).alias("rank"), at.alias("at"), part.alias("part"))
+
     pieces = F.concat(
-        F.array(F.struct(F.lit(1).alias("rank"), joined(F.col("lines")).alias("part"))),
-        F.transform(paragraphs, lambda p: F.struct(F.lit(2).alias("rank"), F.replace(p, F.lit("\n"), F.lit(" ")).alias("part"))),
-        F.transform("lines", lambda line: F.struct(F.lit(3).alias("rank"), line.alias("part"))),
+        F.array(piece(1, F.lit(0), joined(F.col("lines")))),
+        F.transform(paragraphs(F.col("lines")), lambda p, i: piece(2, i, p)),
+        F.transform("lines", lambda line, i: piece(3, i, line)),
     )
-    each = lined.select("doc_id", F.explode_outer(pieces).alias("piece"))
-    hashed = each.select("doc_id", "piece.rank", F.sha2("piece.part", 256).alias("digest"))
+    split = lined.select("doc_id", "text_key", F.explode_outer(pieces).alias("piece"))
+    hashed = split.select("doc_id", "text_key", "piece.rank", "piece.at", F.sha2("piece.part", 256).alias("digest"))
+    hits = hashed.join(F.broadcast(digests), "digest").filter("n = 1 or rank = 2")
+    start = (F.col("at") - F.col("index")).alias("start")
+    complete = hits.groupBy("doc_id", "text_key", "license", "version", "n", "rank", start).agg(F.size(F.collect_set("index")).alias("found"))
     scope = F.element_at(F.array(F.lit("document"), F.lit("paragraph"), F.lit("line")), F.min("rank"))
-    return hashed.join(digests, "digest").groupBy("doc_id", "license").agg(scope.alias("scope"))
+    return complete.filter("found = n").groupBy("doc_id", "license").agg(scope.alias("scope"))
 
 
 def document_licenses(documents: DataFrame, licenses: DataFrame) -> DataFrame:

@@ -94,6 +94,19 @@ def test_licenses_in_any_spelling(spark):
     assert [r["licenses"] for r in found] == [["MIT"], ["CC-BY-NC-4.0"], [], []]
 
 
+def test_licenses_of_several_paragraphs(spark):
+    known = licenses.known_licenses(spark)
+    mit, isc = (next(t for n, t in licenses.KNOWN_LICENSES if n == name and len(t) > 300) for name in ("MIT", "ISC"))
+    bsd = (licenses.TEXTS / "BSD-3-Clause.txt").read_text()
+    gpl = (licenses.TEXTS / "GPL-3.0.txt").read_text()
+    texts = [
+        f"MIT License\n\nCopyright (c) 2020 Someone\n\n{mit}", f"A page.\n\n{mit}\n\nMore.", mit.replace("\n\n", "\n\nBetween.\n\n"),
+        "Copyright Jane Doe\n\n" + isc.replace("above copyright", "above\ncopyright"), f"Copyright 2020 X\n{bsd}", gpl + "\nEnd.",
+    ]
+    found = licenses.document_licenses(documents(spark, texts), known).orderBy("doc_id").collect()
+    assert [r["licenses"] for r in found] == [["MIT"], ["MIT"], [], ["ISC"], ["BSD-3-Clause"], ["GPL-3.0"]]
+
+
 def test_lexicon_matches_within_one_edit():
     lexicon = toxicity.Lexicon({"blockhead": 3.0, "oaf": 2.0}, {"blockhead"})
     for word in ("blckhead", "bl0ckhead", "bblockhead", "blockheads", "lockhead"):
