@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventyard.llm import contamination, licenses, main_text, mixing, near_duplicates, quality, repeats, search, toxicity, warc
+from eventyard.llm import (
+    collocations, contamination, divergence, licenses, main_text, mixing, near_duplicates, personal_data, quality, repeats, search,
+    toxicity, warc,
+)
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +64,18 @@ def run_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class of each document."""
     return near_duplicates.near_duplicates(read(spark, folder, "documents"))
+
+
+def run_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return collocations.collocations(read(spark, folder, "documents"))
+
+
+def run_source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the words of each source differ from those of the others."""
+    return divergence.source_divergence(read(spark, folder, "documents"))
+
+
+def run_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document."""
+    return personal_data.span_report(personal_data.personal_data(read(spark, folder, "documents")))
