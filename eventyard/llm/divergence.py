@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ _LETTER[128:] = True
 _LETTER[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")] = True
 # Keeps the first 0 to 8 of eight bytes.
 _FIRST_BYTES = np.array([(2**64 - 1) ^ (2 ** (64 - 8 * n) - 1) for n in range(9)], np.uint64)
-SHARD_TERMS = "lang string, term string, sources array<int>, n array<long>, docs array<long>"
+SHARD_TERMS = "lang string, term string, in_docs long, sources array<int>, n array<long>"
 
 
 def sort_pointers(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,16 +74,14 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, bytes
         yield shard
 
 
-def shard_terms(shard: list[tuple[int, bytes]]) -> Iterator[tuple[bytes, np.ndarray, np.ndarray, np.ndarray]]:
-    """Each term of a shard with its source numbers and their occurrences and documents."""
+def shard_terms(shard: list[tuple[int, bytes]]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The terms of a shard with their documents, where each term's entries begin, and each entry's source and occurrences."""
     shard = sorted(shard, key=lambda row: row[0])
     data = np.frombuffer(b" ".join(text for _, text in shard).translate(_LOWER) + b" " * 9, np.uint8)
     inside = np.zeros(len(data) + 1, np.int8)
     inside[1:] = _LETTER[data]
     edges = np.flatnonzero(np.diff(inside))
     starts, lengths = edges[0::2], edges[1::2] - edges[0::2]
-    if not len(starts):
-        return
     order, begins = sort_pointers(data, starts, lengths)
     text = np.searchsorted(np.cumsum([len(text) + 1 for _, text in shard]), starts[order], side="right")
     source = np.array([source for source, _ in shard])[text]
@@ -92,12 +91,49 @@ def shard_terms(shard: list[tuple[int, bytes]]) -> Iterator[tuple[bytes, np.ndar
     new_text[1:] |= text[1:] != text[:-1]
     at = np.flatnonzero(new_source)
     occurrences = np.diff(np.append(at, len(order)))
-    documents = np.add.reduceat(new_text.astype(np.int64), at)
-    bounds = np.append(np.flatnonzero(begins[at]), len(at))
+    documents = np.add.reduceat(new_text.astype(np.int64), np.flatnonzero(begins)) if len(at) else at
     raw = data.tobytes()
-    for low, high in zip(bounds[:-1], bounds[1:]):
-        term = order[at[low]]
-        yield raw[starts[term] : starts[term] + lengths[term]], source[at[low:high]], occurrences[low:high], documents[low:high]
+    first = order[begins]
+    terms = [raw[low:high] for low, high in zip(starts[first].tolist(), (starts + lengths)[first].tolist())]
+    return terms, documents, np.append(np.flatnonzero(begins[at]), len(at)), source[at], occurrences
+
+
+def _merge(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for each run of rows with the same term; counts are summed by source."""
+    begins = np.ones(rows.num_rows, bool)
+    for column in rows.columns[:2]:
+        begins[1:] &= pc.equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+    begins[1:] = ~begins[1:]
+    starts = np.flatnonzero(begins)
+    sources, counts = rows.column(3).flatten().to_numpy(), rows.column(4).flatten().to_numpy()
+    term = np.repeat(np.cumsum(begins) - 1, rows.column(3).value_lengths().to_numpy())
+    order = np.lexsort((sources, term))
+    sources, counts, term = sources[order], counts[order], term[order]
+    first = np.ones(len(order), bool)
+    first[1:] = (sources[1:] != sources[:-1]) | (term[1:] != term[:-1])
+    at = np.flatnonzero(first)
+    offsets = pa.array(np.searchsorted(term[at], np.arange(len(starts) + 1)), pa.int32())
+    columns = [
+        *[column.take(pa.array(starts)) for column in rows.columns[:2]],
+        pa.array(np.add.reduceat(rows.column(2).to_numpy(), starts)),
+        pa.ListArray.from_arrays(offsets, pa.array(sources[at])),
+        pa.ListArray.from_arrays(offsets, pa.array(np.add.reduceat(counts, at))),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "term", "in_docs", "sources", "n"])
+
+
+def merge_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of terms whose rows come one after another; a batch's last term waits for the next batch."""
+    waiting = None
+    for batch in batches:
+        if batch.num_rows:
+            names = ["lang", "term", "in_docs", "sources", "n"]
+            batch = pa.RecordBatch.from_arrays(batch.columns, names)
+            merged = _merge(batch if waiting is None else pa.concat_batches([waiting, batch.cast(waiting.schema)]))
+            waiting = merged.slice(merged.num_rows - 1)
+            yield merged.slice(0, merged.num_rows - 1)
+    if waiting is not None:
+        yield waiting
 
 
 def _billionths(count: np.ndarray, total: np.ndarray) -> np.ndarray:
@@ -149,27 +185,21 @@ def source_divergence(documents: DataFrame, top_terms: int = TOP_TERMS, min_docu
             for group, text in shard:
                 by_lang[lang_of[group]].append((group, text))
             for lang, rows in by_lang.items():
-                terms, sizes, columns = [], [0], ([], [], [])
-                for term, *counts in shard_terms(rows):
-                    terms.append(term)
-                    sizes.append(sizes[-1] + len(counts[0]))
-                    for column, values in zip(columns, counts):
-                        column.append(values)
-                if terms:
-                    offsets = pa.array(sizes, pa.int32())
-                    kinds = (pa.int32(), pa.int64(), pa.int64())
-                    lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(c)).cast(k)) for c, k in zip(columns, kinds)]
-                    arrays = [pa.array([lang] * len(terms), pa.string()), pa.array(terms, pa.binary()).cast(pa.string()), *lists]
-                    yield pa.RecordBatch.from_arrays(arrays, ["lang", "term", "sources", "n", "docs"])
-
-    # Dealt by term once; the sums by source and by term both keep that partitioning.
-    dealt = texts.select("lang", "source", "text").mapInArrow(count_terms, SHARD_TERMS).repartition("lang", "term")
-    single = dealt.select("lang", "term", F.explode(F.arrays_zip("sources", "n", "docs")).alias("x"))
-    single = single.groupBy("lang", "term", F.col("x.sources").alias("source")).agg(F.sum("x.n").alias("n"), F.sum("x.docs").alias("docs"))
-    terms = single.groupBy("lang", "term").agg(
-        F.sum("docs").alias("docs"), F.collect_list("source").alias("sources"), F.collect_list("n").alias("n")
-    )
-    kept = saved(terms.filter(F.col("docs") >= min_documents).select("lang", "term", "sources", "n"), "kept-terms")
+                terms, in_docs, offsets, sources, counts = shard_terms(rows)
+                offsets = pa.array(offsets, pa.int32())
+                columns = [
+                    pa.array([lang] * len(terms), pa.string()),
+                    pa.array(terms, pa.binary()).cast(pa.string()),
+                    pa.array(in_docs),
+                    pa.ListArray.from_arrays(offsets, pa.array(sources, pa.int32())),
+                    pa.ListArray.from_arrays(offsets, pa.array(counts)),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "term", "in_docs", "sources", "n"])
+
+    # Equal terms meet in order, so each is summed as its rows pass by.
+    counted = texts.select("lang", "source", "text").mapInArrow(count_terms, SHARD_TERMS)
+    merged = counted.repartition("lang", "term").sortWithinPartitions("term", "lang").mapInArrow(merge_terms, SHARD_TERMS)
+    kept = saved(merged.filter(F.col("in_docs") >= min_documents).select("lang", "term", "sources", "n"), "kept-terms")
 
     kept_terms = {r["lang"]: r["count"] for r in kept.groupBy("lang").count().collect()}
     zipped = kept.select(F.explode(F.arrays_zip("sources", "n")).alias("x"))
