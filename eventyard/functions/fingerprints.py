@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventyard.functions.json import js_trim
+from eventyard.functions.json import js_trim, json_prefix
 
 # Keys of the content fingerprint, in order.
 CONTENT_KEYS = [
@@ -47,7 +47,7 @@ def _sha_of_object(keys: list[str]) -> Column:
 
 def payload_json(payload_text: Column) -> Column:
     """The payload text as a variant, for embedding into a fingerprint."""
-    return F.parse_json(payload_text)
+    return json_prefix(payload_text)
 
 
 def content_hash() -> Column:

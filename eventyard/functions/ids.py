@@ -1,7 +1,8 @@
-"""Deterministic ids derived from natural keys.
+"""Ids of new rows.
 
-Operators never call ``uuid()`` or ``rand()``: an id is a digest of the row's
-identity, so a rerun of the same input yields the same ids.
+Operators never call ``uuid()`` or ``rand()``: a text id is a digest of the row's
+identity, so a rerun of the same input yields the same ids. Numbers are given in
+sequence above those in use.
 """
 
 from __future__ import annotations
@@ -28,13 +29,10 @@ def uuid_from(*parts: Column) -> Column:
     )
 
 
-def long_id_from(*parts: Column) -> Column:
-    """A positive 63-bit integer id derived from the parts.
+def ids_after(last_id: int) -> Column:
+    """Distinct ids above ``last_id`` for the rows of one table, without moving any row.
 
-    Used where the stored tables key rows by a number (outbox and attempt ids).
-    The high bit of the first 16 hex digits is cleared, and the result is moved
-    above 2^62 so that it never meets the small serial ids of existing rows.
+    They are final once the rows are written; ids given later start above the
+    highest of them.
     """
-    h = digest(*parts)
-    raw = F.conv(F.substring(h, 1, 15), 16, 10).cast("bigint")
-    return raw + F.lit(1 << 62)
+    return F.monotonically_increasing_id() + F.lit(last_id + 1)

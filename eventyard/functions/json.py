@@ -1,6 +1,6 @@
 """JSON handling as native Spark expressions.
 
-Bodies are parsed into ``VariantType`` values. ``try_parse_json`` alone accepts a
+Bodies are parsed into ``VariantType`` values. Spark's parser alone accepts a
 valid prefix followed by junk (``{"a":1} x``), so :func:`parse_object` parses the
 text twice, once wrapped as the single element of an array and once as the value
 of an object. Any tail after the first value breaks at least one of the two.
@@ -16,6 +16,15 @@ JSON_SPACE = "[ \\t\\n\\r]"
 # Text whose first non-space character opens an object.
 OBJECT_START = f"^{JSON_SPACE}*\\{{"
 
+# Plain JSON of any length and depth: Spark's own limits would reject valid bodies.
+JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": str(2**31 - 1),
+}
+
 # White space removed by JavaScript's String.prototype.trim: the ASCII spaces,
 # no-break space, ogham mark, the U+2000 to U+200A spaces, line and paragraph
 # separators, narrow no-break space, medium mathematical space, ideographic
@@ -33,14 +42,19 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (js_trim(text) == "")
 
 
+def json_prefix(text: Column) -> Column:
+    """The variant of the JSON value that ``text`` starts with, null if there is none."""
+    return F.from_json(text, "variant", JSON_OPTIONS)
+
+
 def parse_value(text: Column) -> Column:
     """The variant of ``text`` when it holds exactly one JSON value, else SQL null.
 
     Surrounding JSON white space is allowed; trailing text and truncated values
     give null. A JSON ``null`` gives a variant null, which is not SQL null.
     """
-    as_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    as_value = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    as_array = json_prefix(F.concat(F.lit("["), text, F.lit("]")))
+    as_value = json_prefix(F.concat(F.lit('{"v":'), text, F.lit("}")))
     first = F.try_variant_get(as_array, "$[0]", "variant")
     ok = as_value.isNotNull() & first.isNotNull() & F.try_variant_get(as_array, "$[1]", "variant").isNull()
     return F.when(ok, first)

@@ -281,19 +281,20 @@ def record_attempts(routed: DataFrame, worker: str = DEFAULT_WORKER) -> DataFram
 
 
 def dead_letter_messages(routed: DataFrame) -> DataFrame:
-    """Dead-letter messages: the original body plus routing headers, never retryable."""
+    """Dead-letter messages: the original body plus routing headers, never retryable.
+
+    Tenant and correlation id come from a valid body only; an attempt header that is
+    not a number counts as the first attempt.
+    """
     dead = routed.where(F.col("status") == "DLQ")
-    attempt_text = F.coalesce(
-        F.col("attempt").cast("string"), F.try_element_at(F.col("headers"), F.lit("attempt")), F.lit("1")
-    )
     return dead.select(
         "msg_no",
         F.lit("events.dlq").alias("topic"),
         "value",
         _header_map(
             [
-                ("attempt", attempt_text),
-                ("tenantId", F.coalesce(F.col("tenant_id"), F.try_element_at(F.col("headers"), F.lit("tenantId")))),
+                ("attempt", F.coalesce("attempt", F.lit(1))),
+                ("tenantId", F.col("tenant_id")),
                 ("correlationId", F.col("correlation_id")),
                 ("reasonCode", F.col("reason_code")),
                 ("error", F.col("error_message")),
@@ -487,8 +488,8 @@ FROM routed WHERE status = 'RETRY'
 DEAD_LETTER_MESSAGES_SQL = _ROUTED_SQL + """
 SELECT msg_no, 'events.dlq' AS topic, value,
        map_from_entries(list_filter([
-         {'k': 'attempt', 'v': coalesce(CAST(attempt AS VARCHAR), headers['attempt'], '1')},
-         {'k': 'tenantId', 'v': coalesce(tenant_id, headers['tenantId'])},
+         {'k': 'attempt', 'v': CAST(coalesce(attempt, 1) AS VARCHAR)},
+         {'k': 'tenantId', 'v': tenant_id},
          {'k': 'correlationId', 'v': correlation_id}, {'k': 'reasonCode', 'v': reason_code},
          {'k': 'error', 'v': error_message}, {'k': 'retryable', 'v': 'false'}], lambda x: x.v IS NOT NULL)) AS headers
 FROM routed WHERE status = 'DLQ'

@@ -36,7 +36,7 @@ def ingest_metrics(decisions: DataFrame) -> DataFrame:
     neither subject nor entityId), duplicates, durable, accepted, and the accepted
     rows the business rules would dead-letter, by reason.
     """
-    reason = business_rule_reason(F.col("type"), F.try_parse_json(F.col("payload")))
+    reason = business_rule_reason(F.col("type"), json_prefix(F.col("payload")))
     accepted = F.col("decision") == "accepted"
     issues = F.coalesce(F.col("issue_fields"), F.array().cast("array<string>"))
     row = decisions.agg(

@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventyard.functions.ids import long_id_from, uuid_from
+from eventyard.functions.ids import ids_after, uuid_from
+from eventyard.functions.json import json_prefix
 
 MAIN_QUEUE = "events.main"
 EVENT_LOG_COLUMNS = [
@@ -93,7 +94,7 @@ def event_message(extra: list[tuple[str, Column]] | None = None) -> Column:
         ("subject", F.col("subject")),
         ("partitionKey", F.col("partition_key")),
         ("occurredAt", F.col("occurred_at_text")),
-        ("payload", F.try_parse_json(F.col("payload"))),
+        ("payload", json_prefix(F.col("payload"))),
         ("source", F.col("source")),
         ("schemaVersion", F.col("schema_version")),
         ("specVersion", F.col("spec_version")),
@@ -130,13 +131,9 @@ def outbox_rows(
     )
 
 
-def enqueue_outbox(new_events: DataFrame) -> DataFrame:
-    """One PENDING main-queue outbox row per newly inserted event."""
-    return outbox_rows(
-        new_events,
-        long_id_from(F.lit("enqueue"), F.col("event_pk")),
-        F.col("created_at"),
-    )
+def enqueue_outbox(new_events: DataFrame, last_id: int = 0) -> DataFrame:
+    """One PENDING main-queue outbox row per newly inserted event, with ids above ``last_id``."""
+    return outbox_rows(new_events, ids_after(last_id), F.col("created_at"))
 
 
 def ledger_rows(accepted: DataFrame) -> DataFrame:

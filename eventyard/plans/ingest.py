@@ -46,7 +46,9 @@ from eventyard.operators.envelope import (
     with_envelope_fields,
 )
 from eventyard.operators.store import enqueue_outbox, event_rows, ledger_rows, resolve_event_ids
+from eventyard.plans.event_store import EventStore, StoreBatch
 from eventyard.plans.storage import BatchWriter
+from eventyard.schemas import EVENT_LOG, KEY_LEDGER, REQUEST_DECISIONS
 from eventyard.session import checkpoint_root
 from eventyard.sources.uploads import parse_uploads
 
@@ -148,11 +150,13 @@ def dedupe_and_store(
     order: list[str],
     settings: IngestSettings,
     prior: DataFrame | None = None,
+    prior_is_stored: bool = False,
 ) -> DataFrame:
     """Label fingerprinted, keyed arrivals as accepted or duplicate and resolve event ids.
 
     ``order`` is the arrival order (received time first, then identity columns).
-    ``prior`` holds the decisions of earlier runs, which this run continues.
+    ``prior`` holds the decisions of earlier runs, which this run continues; with
+    ``prior_is_stored`` the two tables hold the keys and events of those runs already.
     Adds ``decision``, ``dedupe_layer``, ``inserted``, ``event_pk``,
     ``existing_event_pk`` and ``existing_hash``.
     """
@@ -161,8 +165,9 @@ def dedupe_and_store(
     stored = event_log.select("event_pk", "tenant_id", "event_id", "hash")
     windows = None
     if prior is not None:
-        ledger = ledger.unionByName(prior_keys(prior))
-        stored = stored.unionByName(prior_events(prior))
+        if not prior_is_stored:
+            ledger = ledger.unionByName(prior_keys(prior))
+            stored = stored.unionByName(prior_events(prior))
         windows = prior_windows(within_batch_span(prior, keyed, settings.ttl_seconds))
     layers = dedupe_layers(
         keyed.select("tenant_id", "dedupe_key", *order),
@@ -210,10 +215,11 @@ def decide(
     order: list[str],
     settings: IngestSettings,
     prior: DataFrame | None,
+    prior_is_stored: bool = False,
 ) -> DataFrame:
     """Final decisions from staged rows: gated rows keep their gate, the rest are deduplicated."""
     passing = staged.where(F.col("gate").isNull())
-    decided = dedupe_and_store(passing, key_ledger, event_log, order, settings, prior)
+    decided = dedupe_and_store(passing, key_ledger, event_log, order, settings, prior, prior_is_stored)
     rejected = staged.where(F.col("gate").isNotNull()).withColumn("dedupe_key", F.lit(None).cast("string"))
     rows = decided.unionByName(rejected.withColumn("decision", F.col("gate")), allowMissingColumns=True)
     return rows.drop("gate", *[c for c in RAW_TEXT if c in rows.columns])
@@ -226,6 +232,7 @@ def ingest_requests(
     settings: IngestSettings = IngestSettings(),
     prior: DataFrame | None = None,
     materialize: Callable[[DataFrame], DataFrame] = checkpointed,
+    prior_is_stored: bool = False,
 ) -> DataFrame:
     """Decide every distinct request; one output row per ``arrival_seq``.
 
@@ -233,7 +240,8 @@ def ingest_requests(
     ``hash``, ``issue_fields`` and ``source_label`` for the writers and reports.
     ``prior`` holds the stored decisions of earlier runs (micro-batches): their
     requests are not decided again, and quota minutes, dedupe windows and event
-    ids continue from them.
+    ids continue from them. ``prior_is_stored`` says that ``key_ledger`` and
+    ``event_log`` include the rows of those runs.
 
     Parsing, gating and fingerprinting run once: their result is handed to
     ``materialize`` (by default a reliable checkpoint; jobs write it to their run
@@ -249,7 +257,7 @@ def ingest_requests(
         prior_counts = counted_calls(counted, ["tenant_id"])
     gated = gate_requests(reqs, settings, prior_counts).withColumn("source_label", envelope_source(F.col("envelope")))
     staged = materialize(key_candidates(gated, ["arrival_seq"], settings, "idempotency_key"))
-    return decide(staged, key_ledger, event_log, REQUEST_ORDER, settings, prior)
+    return decide(staged, key_ledger, event_log, REQUEST_ORDER, settings, prior, prior_is_stored)
 
 
 UPLOAD_ORDER = ["received_at", "upload_id", "record_no"]
@@ -409,9 +417,11 @@ def upload_summary(
     )
 
 
-def write_ingest_outputs(stored: DataFrame, writer: BatchWriter) -> None:
+def write_ingest_outputs(stored: DataFrame, writer: BatchWriter | StoreBatch, last_outbox_id: int = 0) -> None:
     """Derive and write events, ledger keys, outbox rows and the quarantine from stored decisions.
 
+    New outbox rows get ids above ``last_outbox_id``.
+
     The quarantine keeps the raw text of invalid rows, read from the staged rows
     of the same run.
     """
@@ -419,13 +429,13 @@ def write_ingest_outputs(stored: DataFrame, writer: BatchWriter) -> None:
     accepted = stored.where(F.col("decision") == "accepted")
     writer.write("event_log", event_rows(accepted.where(F.col("inserted"))))
     writer.write("key_ledger", ledger_rows(accepted))
-    writer.write("outbox", enqueue_outbox(writer.read(spark, "event_log")))
+    writer.write("outbox", enqueue_outbox(writer.read(spark, "event_log"), last_outbox_id))
     staged = writer.read(spark, "staged")
     wanted = ["arrival_seq", "upload_id", "record_no", "tenant_id", "received_at", "body", "raw", "issue_fields"]
     writer.write("quarantine", staged.where(F.col("gate") == "invalid").select(*[c for c in wanted if c in staged.columns]))
 
 
-def staging_in(writer: BatchWriter) -> Callable[[DataFrame], DataFrame]:
+def staging_in(writer: BatchWriter | StoreBatch) -> Callable[[DataFrame], DataFrame]:
     """A ``materialize`` step that writes the staged rows to the batch's run folder."""
 
     def stage(df: DataFrame) -> DataFrame:
@@ -433,3 +443,57 @@ def staging_in(writer: BatchWriter) -> Callable[[DataFrame], DataFrame]:
         return writer.read(df.sparkSession, "staged")
 
     return stage
+
+
+def ingest_into(
+    store: EventStore, batch_id: str, requests: DataFrame, settings: IngestSettings = IngestSettings()
+) -> DataFrame:
+    """Ingest one batch of requests into a lasting store and return its decisions.
+
+    The store's keys, events and decisions decide the batch, so a request that an earlier
+    batch held adds nothing. Keys, events, outbox rows, decisions and quarantine show
+    together or not at all. A batch id that the store has is not ingested again.
+    """
+    if not store.has(batch_id):
+        batch = store.begin(batch_id)
+        decisions = ingest_requests(
+            requests,
+            store.read("key_ledger", KEY_LEDGER),
+            store.read("event_log", EVENT_LOG),
+            settings,
+            store.read("decisions", REQUEST_DECISIONS),
+            materialize=staging_in(batch),
+            prior_is_stored=True,
+        )
+        batch.write("decisions", decisions)
+        write_ingest_outputs(batch.read(store.spark, "decisions"), batch, store.last_outbox_id())
+        batch.commit()
+    return store.read("decisions", REQUEST_DECISIONS, batch_id)
+
+
+def daily_ingest(store: EventStore, requests: DataFrame, settings: IngestSettings = IngestSettings()) -> list[str]:
+    """Ingest requests day by day (UTC, by arrival), each day as one batch named by its date; returns the dates."""
+    day = F.to_date("received_at")
+    days = [row["day"] for row in requests.where("received_at is not null").select(day.alias("day")).distinct().orderBy("day").collect()]
+    for date in days:
+        start = F.lit(date).cast("timestamp")
+        of_day = (F.col("received_at") >= start) & (F.col("received_at") < start + F.expr("INTERVAL 24 HOURS"))
+        ingest_into(store, date.isoformat(), requests.where(of_day), settings)
+    return [date.isoformat() for date in days]
+
+
+def daily_ingest_report(store: EventStore) -> DataFrame:
+    """Per ingested day, its requests by outcome and the rows it added to each table of the store."""
+    labels = F.coalesce("dedupe_layer", "decision")
+    days = store.read("decisions", REQUEST_DECISIONS).groupBy("batch_id").agg(
+        F.count("*").alias("requests"),
+        *[F.count_if(labels == label).alias(label) for label in ("accepted", "recent", "durable")],
+    )
+    for table, name in (("event_log", "events_added"), ("key_ledger", "keys_added"), ("outbox", "outbox_added")):
+        added = store.read(table, "tenant_id string").groupBy("batch_id").agg(F.count("*").alias(name))
+        days = days.join(added, "batch_id", "left").na.fill(0, [name])
+    rejected = F.col("requests") - F.col("accepted") - F.col("recent") - F.col("durable")
+    return days.select(
+        F.to_date("batch_id").alias("day"), "requests", "accepted", "recent", "durable", rejected.alias("rejected"),
+        "events_added", "keys_added", "outbox_added",
+    )

@@ -31,6 +31,7 @@ from eventyard.operators.envelope import normalize_envelopes, tenant_present, va
 from eventyard.operators.store import EVENT_LOG_COLUMNS
 from eventyard.plans import ingest as ingest_plan
 from eventyard.plans import publisher, worker
+from eventyard.plans.event_store import EventStore
 from eventyard.plans.storage import BatchWriter
 from eventyard.session import configure, scratch_path
 from eventyard.sources.messages import decode_messages
@@ -48,7 +49,7 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _latest(df: DataFrame, column: str):
-    """The latest value of a time column: one scalar computed on the cluster."""
+    """The highest value of a column: one scalar computed on the cluster."""
     return df.agg(F.max(column)).first()[0]
 
 
@@ -57,6 +58,10 @@ def _busiest_tenant(event_log: DataFrame) -> str | None:
     return row["tenant_id"] if row is not None else None
 
 
+def _last_outbox_id(spark: SparkSession, folder: str) -> int:
+    return _latest(_t(spark, folder, "outbox"), "outbox_id") or 0
+
+
 def _writer(spark: SparkSession, label: str) -> BatchWriter:
     return BatchWriter(scratch_path(spark, label))
 
@@ -195,7 +200,7 @@ def ingest_events_job(spark: SparkSession, folder: str, settings=None, writer: B
     )
     writer.write("decisions", decisions)
     stored = writer.read(spark, "decisions")
-    ingest_plan.write_ingest_outputs(stored, writer)
+    ingest_plan.write_ingest_outputs(stored, writer, _last_outbox_id(spark, folder))
     return stored
 
 
@@ -203,6 +208,22 @@ def run_ingest_events_batch(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_events_job(spark, folder).select(*ingest_plan.DECISION_COLUMNS)
 
 
+def run_daily_ingest_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests ingested day by day into one lasting store, and what each day added to it.
+
+    All days are delivered twice; the second delivery adds nothing.
+    """
+    requests = _t(spark, folder, "requests")
+    store = EventStore(spark, scratch_path(spark, "event-store"))
+    start = store.begin("start")
+    for table in ("key_ledger", "event_log"):
+        start.write(table, _t(spark, folder, table))
+    start.commit()
+    for _ in range(2):
+        ingest_plan.daily_ingest(store, requests)
+    return ingest_plan.daily_ingest_report(store)
+
+
 def run_append_events(spark: SparkSession, folder: str) -> DataFrame:
     writer = _writer(spark, "append-events")
     ingest_events_job(spark, folder, writer=writer)
@@ -244,7 +265,7 @@ def ingest_uploads_job(spark: SparkSession, folder: str, settings=None, writer:
     )
     writer.write("decisions", decisions)
     stored = writer.read(spark, "decisions")
-    ingest_plan.write_ingest_outputs(stored, writer)
+    ingest_plan.write_ingest_outputs(stored, writer, _last_outbox_id(spark, folder))
     writer.write("upload_summary", ingest_plan.upload_summary(stored, uploads, settings, gates))
     return stored
 
@@ -510,7 +531,9 @@ def _write_replay(spark: SparkSession, rows: DataFrame, label: str) -> DataFrame
 
 
 def run_replay_events(spark: SparkSession, folder: str) -> DataFrame:
-    rows = recovery.replay_events(_t(spark, folder, "replays"), _t(spark, folder, "event_log"))
+    rows = recovery.replay_events(
+        _t(spark, folder, "replays"), _t(spark, folder, "event_log"), _last_outbox_id(spark, folder)
+    )
     return _write_replay(spark, rows, "replay").select(
         "request_id", "outbox_id", "event_pk", "tenant_id", "mode", "queue", "status", "attempts",
         "created_at", "payload", "sets_status",
@@ -520,7 +543,8 @@ def run_replay_events(spark: SparkSession, folder: str) -> DataFrame:
 def run_replay_events_by_filter(spark: SparkSession, folder: str) -> DataFrame:
     events = _t(spark, folder, "event_log")
     rows = recovery.replay_events_by_filter(
-        events, _busiest_tenant(events), request_id="replay-by-filter", as_of=_latest(events, "updated_at")
+        events, _busiest_tenant(events), request_id="replay-by-filter", as_of=_latest(events, "updated_at"),
+        last_id=_last_outbox_id(spark, folder),
     )
     return _write_replay(spark, rows, "replay-filter").select(
         "event_pk", "outbox_id", "tenant_id", "mode", "status", "created_at", "payload", "sets_status"
@@ -529,7 +553,9 @@ def run_replay_events_by_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_retry_dead_letter_events(spark: SparkSession, folder: str) -> DataFrame:
     events = _t(spark, folder, "event_log")
-    rows = recovery.retry_dead_letter_events(events, _t(spark, folder, "outbox"), _latest(events, "updated_at"))
+    rows = recovery.retry_dead_letter_events(
+        events, _t(spark, folder, "outbox"), _latest(events, "updated_at"), last_id=_last_outbox_id(spark, folder)
+    )
     return _write_replay(spark, rows, "dlq-retry").select(
         "event_pk", "tenant_id", "outbox_id", "status", "created_at", "payload", "sets_status"
     )

@@ -57,6 +57,12 @@ SHARED_EVENTS = (
     "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string"
 )
 
+# Decisions of earlier ingest runs, as later runs read them.
+REQUEST_DECISIONS = (
+    "arrival_seq bigint, tenant_id string, received_at timestamp, decision string, dedupe_layer string, "
+    "dedupe_key string, event_pk string, inserted boolean, event_id string, hash string"
+)
+
 TABLES = {
     "requests": REQUESTS,
     "uploads": UPLOADS,

@@ -22,6 +22,7 @@ from eventyard.operators.processing import DEFAULT_MAX_ATTEMPTS, DEFAULT_WORKER,
 from eventyard.plans import ingest as ingest_plan
 from eventyard.plans.storage import BatchWriter, read_batches
 from eventyard.plans.worker import write_worker_outputs
+from eventyard.schemas import REQUEST_DECISIONS
 from eventyard.sources.messages import decode_messages
 from eventyard.functions.numbering import number_rows
 
@@ -39,10 +40,6 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
 
 # Columns of stored decisions that later micro-batches read back as prior state.
-REQUEST_PRIOR = (
-    "arrival_seq bigint, tenant_id string, received_at timestamp, decision string, dedupe_layer string, "
-    "dedupe_key string, event_pk string, inserted boolean, event_id string, hash string"
-)
 UPLOAD_PRIOR = (
     "upload_id string, record_no int, tenant_id string, received_at timestamp, decision string, "
     "dedupe_layer string, dedupe_key string, event_pk string, inserted boolean, event_id string, hash string"
@@ -71,6 +68,12 @@ def _start(df: DataFrame, checkpoint: str, batch_fn=None, mode: str = "append",
     return writer.start()
 
 
+def _last_outbox_id(spark: SparkSession, out_root: str, batch_id: int) -> int:
+    """The highest outbox id that earlier micro-batches gave."""
+    rows = read_batches(spark, out_root, "outbox", "outbox_id bigint", before=batch_id)
+    return rows.agg(F.max("outbox_id")).first()[0] or 0
+
+
 def stream_ingest(
     spark: SparkSession,
     source: str,
@@ -92,13 +95,13 @@ def stream_ingest(
     """
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        prior = read_batches(spark, out_root, "decisions", REQUEST_PRIOR, before=batch_id)
+        prior = read_batches(spark, out_root, "decisions", REQUEST_DECISIONS, before=batch_id)
         writer = BatchWriter(out_root, str(batch_id))
         decisions = ingest_plan.ingest_requests(
             batch, key_ledger, event_log, settings, prior, materialize=ingest_plan.staging_in(writer)
         )
         writer.write("decisions", decisions)
-        ingest_plan.write_ingest_outputs(writer.read(spark, "decisions"), writer)
+        ingest_plan.write_ingest_outputs(writer.read(spark, "decisions"), writer, _last_outbox_id(spark, out_root, batch_id))
 
     stream = _file_stream(spark, source, schema, files_per_batch)
     return _start(stream, checkpoint, run_batch, available_now=available_now)
@@ -132,7 +135,7 @@ def stream_ingest_uploads(
         writer.write("decisions", decisions)
         writer.write("upload_log", uploads.select("upload_id", "tenant_id", "received_at"))
         stored = writer.read(spark, "decisions")
-        ingest_plan.write_ingest_outputs(stored, writer)
+        ingest_plan.write_ingest_outputs(stored, writer, _last_outbox_id(spark, out_root, batch_id))
         summary = ingest_plan.upload_summary(stored, uploads, settings, gates)
         writer.write("upload_summary", summary)
 
