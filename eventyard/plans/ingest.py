@@ -49,7 +49,7 @@ from eventyard.operators.store import enqueue_outbox, event_rows, ledger_rows, r
 from eventyard.plans.event_store import EventStore, StoreBatch
 from eventyard.plans.storage import BatchWriter
 from eventyard.schemas import EVENT_LOG, KEY_LEDGER, REQUEST_DECISIONS
-from eventyard.session import checkpoint_root
+from eventyard.session import checkpoint_root, scratch_path
 from eventyard.sources.uploads import parse_uploads
 
 REQUEST_ORDER = ["received_at", "arrival_seq"]
@@ -225,6 +225,12 @@ def decide(
     return rows.drop("gate", *[c for c in RAW_TEXT if c in rows.columns])
 
 
+def stage_requests(reqs: DataFrame, settings: IngestSettings, prior_counts: DataFrame | None = None) -> DataFrame:
+    """Gated, normalized and keyed rows of distinct requests: all that does not depend on stored keys and events."""
+    gated = gate_requests(reqs, settings, prior_counts).withColumn("source_label", envelope_source(F.col("envelope")))
+    return key_candidates(gated, ["arrival_seq"], settings, "idempotency_key")
+
+
 def ingest_requests(
     requests: DataFrame,
     key_ledger: DataFrame,
@@ -255,8 +261,7 @@ def ingest_requests(
         reqs = reqs.join(same_span.select("arrival_seq"), "arrival_seq", "left_anti")
         counted = same_span.where(tenant_present(F.col("tenant_id")))
         prior_counts = counted_calls(counted, ["tenant_id"])
-    gated = gate_requests(reqs, settings, prior_counts).withColumn("source_label", envelope_source(F.col("envelope")))
-    staged = materialize(key_candidates(gated, ["arrival_seq"], settings, "idempotency_key"))
+    staged = materialize(stage_requests(reqs, settings, prior_counts))
     return decide(staged, key_ledger, event_log, REQUEST_ORDER, settings, prior, prior_is_stored)
 
 
@@ -454,32 +459,52 @@ def ingest_into(
     batch held adds nothing. Keys, events, outbox rows, decisions and quarantine show
     together or not at all. A batch id that the store has is not ingested again.
     """
+
+    def decisions(batch: StoreBatch, prior: DataFrame) -> DataFrame:
+        tables = store.read("key_ledger", KEY_LEDGER), store.read("event_log", EVENT_LOG)
+        return ingest_requests(requests, *tables, settings, prior, materialize=staging_in(batch), prior_is_stored=True)
+
+    return _add_batch(store, batch_id, decisions)
+
+
+def _add_batch(store: EventStore, batch_id: str, decide_batch: Callable[[StoreBatch, DataFrame], DataFrame]) -> DataFrame:
     if not store.has(batch_id):
         batch = store.begin(batch_id)
-        decisions = ingest_requests(
-            requests,
-            store.read("key_ledger", KEY_LEDGER),
-            store.read("event_log", EVENT_LOG),
-            settings,
-            store.read("decisions", REQUEST_DECISIONS),
-            materialize=staging_in(batch),
-            prior_is_stored=True,
-        )
-        batch.write("decisions", decisions)
+        batch.write("decisions", decide_batch(batch, store.read("decisions", REQUEST_DECISIONS)))
         write_ingest_outputs(batch.read(store.spark, "decisions"), batch, store.last_outbox_id())
         batch.commit()
     return store.read("decisions", REQUEST_DECISIONS, batch_id)
 
 
 def daily_ingest(store: EventStore, requests: DataFrame, settings: IngestSettings = IngestSettings()) -> list[str]:
-    """Ingest requests day by day (UTC, by arrival), each day as one batch named by its date; returns the dates."""
-    day = F.to_date("received_at")
-    days = [row["day"] for row in requests.where("received_at is not null").select(day.alias("day")).distinct().orderBy("day").collect()]
-    for date in days:
-        start = F.lit(date).cast("timestamp")
-        of_day = (F.col("received_at") >= start) & (F.col("received_at") < start + F.expr("INTERVAL 24 HOURS"))
-        ingest_into(store, date.isoformat(), requests.where(of_day), settings)
-    return [date.isoformat() for date in days]
+    """Ingest requests day by day (UTC, by arrival), each day as one batch named by its date; returns the dates.
+
+    Bodies are parsed, checked and keyed for all new days at once. Each day is then
+    decided against the store as the days before left it. A day is taken as a whole:
+    quota minutes don't go on from other batches.
+    """
+    days = requests.where("received_at is not null").select(F.to_date("received_at").alias("day"))
+    dates = [row["day"].isoformat() for row in days.distinct().orderBy("day").collect()]
+    known = {row["batch_id"] for row in store.commits()}
+    new = [date for date in dates if date not in known]
+    if not new:
+        return dates
+    of_new_days = requests.where(F.to_date("received_at").cast("string").isin(new))
+    path = scratch_path(store.spark, "staged-days")
+    staged = stage_requests(distinct_requests(of_new_days), settings).withColumn("day", F.to_date("received_at").cast("string"))
+    staged.repartition("day", F.pmod("arrival_seq", F.lit(16))).write.partitionBy("day").parquet(path)
+    staged = store.spark.read.schema(staged.schema).parquet(path)
+    for date in new:
+        rows = staged.where(F.col("day") == date).drop("day")
+
+        def decisions(batch: StoreBatch, prior: DataFrame, rows: DataFrame = rows) -> DataFrame:
+            seen = within_batch_span(prior, rows, settings.ttl_seconds).select("arrival_seq")
+            own = staging_in(batch)(rows.join(seen, "arrival_seq", "left_anti"))
+            tables = store.read("key_ledger", KEY_LEDGER), store.read("event_log", EVENT_LOG)
+            return decide(own, *tables, REQUEST_ORDER, settings, prior, prior_is_stored=True)
+
+        _add_batch(store, date, decisions)
+    return dates
 
 
 def daily_ingest_report(store: EventStore) -> DataFrame:
