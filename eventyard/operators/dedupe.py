@@ -134,6 +134,23 @@ def dedupe_against_ledger(df: DataFrame, key_ledger: DataFrame) -> DataFrame:
     )
 
 
+def strategy_impact(arrivals: DataFrame) -> DataFrame:
+    """Per tenant, the arrivals accepted under each dedupe strategy if keys never expired.
+
+    Input: normalized, fingerprinted arrivals. ``intent_only_duplicates`` repeat the
+    business content of an earlier arrival at another event time, so that only the
+    ``intent`` strategy suppresses them.
+    """
+    intent = dedupe_keys(arrivals, "intent").select("tenant_id", "arrival_seq", F.col("dedupe_key").alias("_intent"), "idempotency_key", "hash", "intent_hash")
+    both = dedupe_keys(intent, "full")
+    counts = both.groupBy("tenant_id").agg(
+        F.count("*").alias("arrivals"),
+        F.count_distinct("_intent").alias("intent_accepted"),
+        F.count_distinct("dedupe_key").alias("full_accepted"),
+    )
+    return counts.withColumn("intent_only_duplicates", F.col("full_accepted") - F.col("intent_accepted"))
+
+
 def idempotency_key_collisions(df: DataFrame) -> DataFrame:
     """Caller keys reused for different business content within a tenant.
 

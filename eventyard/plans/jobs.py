@@ -25,9 +25,11 @@ from eventyard.operators.dedupe import (
     dedupe_keys,
     dedupe_layers,
     idempotency_key_collisions,
+    strategy_impact,
     with_fingerprints,
 )
 from eventyard.operators.envelope import normalize_envelopes, tenant_present, validate_envelopes
+from eventyard.operators.payloads import payload_schema_profile
 from eventyard.operators.store import EVENT_LOG_COLUMNS
 from eventyard.plans import ingest as ingest_plan
 from eventyard.plans import publisher, worker
@@ -148,6 +150,10 @@ def run_dedupe_against_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return stored
 
 
+def run_dedupe_strategy_impact(spark: SparkSession, folder: str) -> DataFrame:
+    return strategy_impact(with_fingerprints(_normalized_requests(spark, folder, distinct=True)))
+
+
 def run_idempotency_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     rows = with_fingerprints(_normalized_requests(spark, folder, distinct=True))
     return idempotency_key_collisions(rows)
@@ -561,6 +567,21 @@ def run_retry_dead_letter_events(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def run_rebuild_key_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys of the stored events; those that the ledger lacks are added to it."""
+    events = _t(spark, folder, "event_log")
+    writer = _writer(spark, "rebuild-ledger")
+    writer.write("keys", recovery.rebuilt_keys(events, _t(spark, folder, "key_ledger")))
+    keys = writer.read(spark, "keys")
+    writer.write("key_ledger", keys.where("not in_ledger").select("tenant_id", "dedupe_key", "first_seen_at"))
+    writer.write("without_key", recovery.events_without_key(events))
+    return keys
+
+
+def run_payload_schema_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return payload_schema_profile(_t(spark, folder, "event_log"))
+
+
 def run_prune_key_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Retention: write the surviving keys as the new ledger and a one-row report of
     the cutoff and the kept and removed counts; return the survivors."""
