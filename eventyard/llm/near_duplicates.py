@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventyard.llm.components import components
-from eventyard.llm.storage import limit_text_batches, saved
+from eventyard.llm.storage import limit_text_batches, saved, saved_result
 from eventyard.llm.words import Words, gram_hashes, mix, text_blocks
 
 SHINGLE = 5
@@ -210,10 +210,21 @@ def _rare_elements(bodies: DataFrame) -> DataFrame:
 
 
 def _remaining_pairs(keys: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
-    """All pairs of different classes that can be similar, of texts in bands that hold several classes."""
+    """All pairs of different classes that can be similar and that no pivot was compared with.
+
+    In a band that still holds several classes, every text has been compared with the
+    band's pivots, so only the other texts are left.
+    """
     members = keys.join(labels, "node")
-    split = members.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
-    unsettled = saved(members.join(split, "band").select("node", "label").distinct(), "unsettled")
+    drawn = F.xxhash64("node", "band")
+    bands = members.groupBy("band").agg(
+        F.min("label").alias("low"), F.max("label").alias("high"),
+        F.array(F.min("node"), F.max("node"), F.min_by("node", drawn), F.max_by("node", drawn)).alias("pivots"),
+    )
+    others = members.join(bands.filter("low < high").select("band", "pivots"), "band").filter(~F.array_contains("pivots", F.col("node")))
+    others = saved(others.select("band", "node", "label"), "uncompared")
+    split = others.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
+    unsettled = saved(others.join(split, "band").select("node", "label").distinct(), "unsettled")
     bodies = saved(_bodies(texts, unsettled.select(F.col("node").alias("doc_id"))), "unsettled-texts")
     rare = saved(_rare_elements(bodies).join(unsettled, "node"), "rare-shingles")
     classes = rare.groupBy("element").agg(F.min("label").alias("low"), F.max("label").alias("high"))
@@ -248,23 +259,13 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         .select("a", "b", "text_a", "text_b")
     )
     found = compared.mapInArrow(_verify, "a long, b long, similarity double")
-    return saved(found.filter(F.col("similarity") >= MIN_SIMILARITY).select("a", "b"), "similar")
+    return found.filter(F.col("similarity") >= MIN_SIMILARITY).select("a", "b")
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """One row for each document: ``doc_id``, ``class_id`` and ``class_size``.
-
-    Documents whose shingle bags have a weighted Jaccard similarity of 0.8 or
-    more are linked, and linked documents form a class named by its smallest
-    ``doc_id``. Texts with the same words are one text and are compared once.
-    Each band is compared with its first and last member, then, where it still
-    falls into several classes, with two members drawn for that band; a pair at
-    0.8 shares about eight bands. The texts of bands that are split even then are
-    compared with all texts of other classes that share a rare shingle with them,
-    which leaves out no similar pair. Documents without words, and rows without
-    an id, are alone in their class. A repeated id counts as one document.
-    """
-    limit_text_batches(documents.sparkSession)
+def _members(documents: DataFrame) -> DataFrame:
+    """Columns ``doc_id`` and ``class_id`` of all documents with words."""
+    spark = documents.sparkSession
+    limit_text_batches(spark)
     texts = documents.filter("doc_id is not null and text is not null").select("doc_id", "text")
     signed = saved(texts.mapInArrow(_sign, SIGNED), "signatures")
     same_words = ["words_hash", "n_words"]
@@ -273,14 +274,33 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     labels = nodes.select("node", F.col("node").alias("label"))
     links = None
     for turn in ("ends", "drawn", "rest"):
-        pairs = _remaining_pairs(keys, labels, texts) if turn == "rest" else _candidates(keys, labels, turn == "drawn")
-        found = _similar(saved(pairs, "pairs"), texts)
+
+        def similar(turn: str = turn, labels: DataFrame = labels) -> DataFrame:
+            pairs = _remaining_pairs(keys, labels, texts) if turn == "rest" else _candidates(keys, labels, turn == "drawn")
+            return _similar(saved(pairs, "pairs"), texts)
+
+        found = saved_result(spark, "similar", similar)
         links = found if links is None else links.union(found)
-        linked = components(links)
+        linked = saved_result(spark, "linked", lambda links=links: components(links))
         labels = nodes.select("node").join(linked, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
     classes = nodes.select("node", *same_words).join(labels, "node")
-    member = signed.select("doc_id", *same_words).join(classes, same_words).groupBy("doc_id").agg(F.min("label").alias("class_id"))
-    member = saved(member, "classes")
+    return signed.select("doc_id", *same_words).join(classes, same_words).groupBy("doc_id").agg(F.min("label").alias("class_id"))
+
+
+def near_duplicates(documents: DataFrame) -> DataFrame:
+    """One row for each document: ``doc_id``, ``class_id`` and ``class_size``.
+
+    Documents whose shingle bags have a weighted Jaccard similarity of 0.8 or
+    more are linked, and linked documents form a class named by its smallest
+    ``doc_id``. Texts with the same words are one text and are compared once.
+    Each band is compared with its first and last member, then, where it still
+    falls into several classes, with two members drawn for that band; a pair at
+    0.8 shares about eight bands. In bands that are split even then, the texts that no
+    pivot stands for are compared with all others of theirs that share a rare shingle
+    with them, which leaves out no similar pair. Documents without words, and rows without
+    an id, are alone in their class. A repeated id counts as one document.
+    """
+    member = saved_result(documents.sparkSession, "classes", lambda: _members(documents))
     sizes = member.groupBy("class_id").agg(F.count("*").alias("class_size"))
     found = member.join(sizes, "class_id").select(F.col("doc_id").alias("id"), "class_id", "class_size")
     ids = documents.select("doc_id")
