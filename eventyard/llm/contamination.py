@@ -109,10 +109,12 @@ def window_occurrences(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         prints = _window_prints(windows, size)
         hits = _document_prints(worded, size).join(F.broadcast(prints) if small else prints, "print").drop("print")
         matches = hits if matches is None else matches.union(hits)
-    # Texts move once, and only those with a match are split into words again.
+    # Only texts with a match are split into words again. Their places are saved first, so that
+    # Spark knows how small that table is and need not move the texts to it.
     places = matches.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(
         F.collect_set(F.struct("start", "item_id", "window")).alias("places")
     )
+    places = saved(places, "benchmark-matches")
     same_text = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
     found = texts.join(places, same_text).select("doc_id", "text_key", "places", split_words(F.col("text")).alias("words"))
 
@@ -165,5 +167,6 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark window, with all their columns."""
     hits = window_occurrences(documents, benchmark).select(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key"))
+    hits = saved(hits.distinct(), "contaminated")
     same = documents["doc_id"].eqNullSafe(hits["hit_id"]) & (F.xxhash64(documents["text"]) == hits["hit_key"])
-    return documents.join(hits.distinct(), same, "left_anti")
+    return documents.join(hits, same, "left_anti")
