@@ -25,8 +25,9 @@ TAG_COST = 4.0
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|template|noscript|svg|textarea|select|title|iframe|object)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)([^>]*)>"
-    r"|<[!?/][^>]*>",
+    # A value in quotes can hold >. A tag without an end takes the rest of the page, so no part is read twice.
+    r"|<(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)"
+    r"|<[!?/][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -46,6 +47,12 @@ FURNITURE_NAMES = set(
     "navbar navigation newsletter notice popup promo related share sidebar social sponsored subscribe toolbar widget".split()
 )
 
+# Name parts that only say where something stands: "site-footer" is a footer, "footer-notes" need not be one.
+PLACE_NAMES = set(
+    "area bar block bottom box container global inner item left list main outer page primary right secondary section site "
+    "top wrap wrapper".split()
+)
+
 
 class Element:
     """An element of a page: tag, key, whether its names mark furniture, and the element around it."""
@@ -60,8 +67,9 @@ class Element:
 def _element(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's key (tag and names) and whether its names mark furniture."""
     names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower() if "=" in attributes else ""
-    parts = set(re.split(r"[^a-z]+", names)) if names else set()
-    return (f"{tag}.{names}" if names else tag), bool(parts & FURNITURE_NAMES)
+    parts = [set(re.split(r"[^a-z]+", name)) - {""} for name in names.split()]
+    furniture = any(name & FURNITURE_NAMES and name <= FURNITURE_NAMES | PLACE_NAMES for name in parts)
+    return (f"{tag}.{names}" if names else tag), furniture
 
 
 def _scan(page: str) -> Iterator[tuple[str | None, list, str]]:
@@ -127,7 +135,7 @@ def _around_main(elements: list[Element], words: Counter) -> set[Element]:
         return set()
     held = _held(elements, words)
     mark = min(marks, key=lambda e: (doubts[e], -held[e]))
-    around = {mark} if mark.tag == "main" else set()
+    around = {mark} if mark.tag == "main" or 2 * held[mark] > held[None] else set()
     while mark.parent:
         mark = mark.parent
         around.add(mark)
@@ -144,7 +152,7 @@ def _judge(elements: list[Element], words: Counter, shares: dict[str, float]) ->
             e.marked = True
         elif e in around or e.tag in ("html", "body"):
             continue
-        elif e.furniture or e.tag in FURNITURE_TAGS:
+        elif e.furniture or e.tag in FURNITURE_TAGS and not (e.tag == "header" and e.marked):
             e.good = False
         elif not e.marked and shares.get(e.key, 1.0) < MIN_SHARE:
             e.good = False
@@ -221,8 +229,9 @@ def extract_main_text(pages: DataFrame, training_pages: int = TRAINING_PAGES) ->
     words = drawn.mapInArrow(count, "key string, inside boolean, n long").groupBy("key").agg(
         F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("main"), F.sum("n").alias("total")
     )
-    # Keys seen on few words say little; the page's own names decide there.
-    shares = {r["key"]: r["main"] / r["total"] for r in words.filter("total >= 100").orderBy(F.desc("total")).limit(5_000).collect()}
+    # Keys seen on few words say little; the page's own names decide there. The rest are
+    # bounded by the words of the drawn pages.
+    shares = {r["key"]: r["main"] / r["total"] for r in words.filter("total >= 100").collect()}
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -7,6 +7,7 @@ import hashlib
 import io
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -291,6 +292,25 @@ def test_names_around_the_main_text_do_not_hide_it():
         assert main_text.main_text(page, {}) == text
 
 
+def test_names_of_the_article_and_its_parts_do_not_drop_them():
+    head, text, more = prose(1, 6), prose(2, 40), prose(3, 20)
+    for page in (
+        f"<body><nav>a b</nav><article class='post has-comments'><h1>{head}</h1><p>{text}</p><p>{more}</p></article></body>",
+        f"<body><div class='no-ads'><h1>{head}</h1><p>{text}</p><p>{more}</p></div></body>",
+        f"<article><header><h1>{head}</h1></header><p>{text}</p><div class='related-work'>{more}</div></article>",
+        f"<article><div class='article-header'>{head}</div><p>{text}</p><section id='notice-board'>{more}</section></article>",
+        f"<article><a title='x > y' href='#'>{head}</a><p>{text}<p don't>{more}</p><div class='site-footer'>it's</div></article>",
+    ):
+        assert main_text.main_text(page, {}) == "\n".join([head, text, more])
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a href='", '<p title="', "<!", "</", "<script>", "<!--", "<p><b>", "<a =", "< "])
+def test_long_broken_pages_take_little_time(part):
+    began = time.perf_counter()
+    main_text.main_text("<p>one</p>" + part * (1_000_000 // len(part)), {})
+    assert time.perf_counter() - began < 60
+
+
 def test_odd_and_empty_tables(spark, odd_rows):
     labels = spark.createDataFrame([(1, None, None), (2, 1, 0)], "doc_id long, quality int, toxic int")
     items = spark.createDataFrame([(None, "x"), (1, None)], "item_id long, text string")
