@@ -17,6 +17,9 @@ retryable otherwise                   DLQ        RETRY_EXHAUSTED          DLQ
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +54,19 @@ def business_rule_message(reason: Column, event_type: Column) -> Column:
     )
 
 
+@dataclass(frozen=True)
+class Rule:
+    """A further rule of a worker: messages for which ``broken`` holds are dead-lettered with ``reason``.
+
+    ``broken`` reads the columns of a decoded message, such as ``type`` and the
+    variant ``payload_json``; null counts as not broken.
+    """
+
+    reason: str
+    message: str
+    broken: Column
+
+
 def check_business_rules(df: DataFrame, type_col: str = "type", payload_col: str = "payload_json") -> DataFrame:
     """Add ``rule_reason``, ``rule_message`` and ``passes``.
 
@@ -121,9 +137,12 @@ def route_outcomes(
     outcomes: DataFrame,
     worker: str = DEFAULT_WORKER,
     max_attempts: int = DEFAULT_MAX_ATTEMPTS,
+    more_rules: Sequence[Rule] = (),
 ) -> DataFrame:
     """Route every decoded message (see the module table).
 
+    ``more_rules`` are checked in order after the business rules.
+
     Adds ``status``, ``reason_code``, ``error_message``, ``event_status`` and
     ``outcome_used`` (whether a handler outcome decided the route), plus
     ``duration`` of that outcome. A message is skipped when the effect exists or
@@ -136,7 +155,14 @@ def route_outcomes(
         .withColumn("_applied", F.lit(True))
     )
     failures = latest_failures(outcomes)
-    rules = business_rule_reason(F.col("type"), F.col("payload_json"))
+    rules = F.coalesce(
+        business_rule_reason(F.col("type"), F.col("payload_json")),
+        *[F.when(rule.broken, F.lit(rule.reason)) for rule in more_rules],
+    )
+    rule_message = F.coalesce(
+        business_rule_message(F.col("_rule"), F.col("type")),
+        *[F.when(F.col("_rule") == rule.reason, F.lit(rule.message)) for rule in more_rules],
+    )
     msgs = (
         decoded.withColumn("_rule", F.when(F.col("valid"), rules))
         .join(applied, ["tenant_id", "event_pk"], "left")
@@ -170,7 +196,7 @@ def route_outcomes(
         .when(skip, _route("SUCCESS", F.lit("IDEMPOTENT_SKIP"), none, F.lit("COMPLETED")))
         .when(
             F.col("_rule").isNotNull(),
-            _route("DLQ", F.col("_rule"), business_rule_message(F.col("_rule"), F.col("type")), F.lit("DLQ")),
+            _route("DLQ", F.col("_rule"), rule_message, F.lit("DLQ")),
         )
         .when(f.isNull(), _route("SUCCESS", F.lit("PROCESSED"), none, F.lit("COMPLETED")))
         .when(~retryable, _route("DLQ", f["reason_code"], f["message"], F.lit("DLQ")))
@@ -190,10 +216,10 @@ def route_outcomes(
     )
 
 
-def backoff_delay_ms(attempt: Column) -> Column:
+def backoff_delay_ms(attempt: Column, backoff_ms: Sequence[int] = BACKOFF_MS) -> Column:
     """Delay before the next attempt: the backoff entry at min(max(attempt, 1), n)."""
-    steps = F.array(*[F.lit(ms).cast("bigint") for ms in BACKOFF_MS])
-    return F.element_at(steps, F.least(F.greatest(attempt, F.lit(1)), F.lit(len(BACKOFF_MS))))
+    steps = F.array(*[F.lit(ms).cast("bigint") for ms in backoff_ms])
+    return F.element_at(steps, F.least(F.greatest(attempt, F.lit(1)), F.lit(len(backoff_ms))))
 
 
 def _header_map(pairs: list[tuple[str, Column]]) -> Column:
@@ -204,12 +230,12 @@ def _header_map(pairs: list[tuple[str, Column]]) -> Column:
     return F.map_filter(F.create_map(*flat), lambda k, v: v.isNotNull())
 
 
-def retry_messages(routed: DataFrame) -> DataFrame:
-    """The next message of every ``RETRY`` row, with its delay and due time."""
+def retry_messages(routed: DataFrame, backoff_ms: Sequence[int] = BACKOFF_MS) -> DataFrame:
+    """The next message of every ``RETRY`` row, with its delay (one of ``backoff_ms`` by attempt) and due time."""
     retries = routed.where(F.col("status") == "RETRY")
     return (
         retries.withColumn("next_attempt", (F.col("attempt") + 1).cast("int"))
-        .withColumn("delay_ms", backoff_delay_ms(F.col("attempt")))
+        .withColumn("delay_ms", backoff_delay_ms(F.col("attempt"), backoff_ms))
         .withColumn("due_at", F.timestamp_micros(F.unix_micros("received_at") + F.col("delay_ms") * 1000))
         .withColumn("retry_topic", F.lit("events.retry"))
         .withColumn(

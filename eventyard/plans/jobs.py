@@ -34,6 +34,7 @@ from eventyard.operators.store import EVENT_LOG_COLUMNS
 from eventyard.plans import ingest as ingest_plan
 from eventyard.plans import publisher, worker
 from eventyard.plans.event_store import EventStore
+from eventyard.plans.postings import run_postings
 from eventyard.plans.storage import BatchWriter
 from eventyard.session import configure, scratch_path
 from eventyard.sources.messages import decode_messages
@@ -435,6 +436,12 @@ def run_process_messages_batch(spark: SparkSession, folder: str) -> DataFrame:
     return worker_job(spark, folder).select(*worker.ROUTED_COLUMNS)
 
 
+def run_custom_worker_run(spark: SparkSession, folder: str) -> DataFrame:
+    """A second worker with its own rule and handler, which posts event amounts."""
+    tables = [_t(spark, folder, name) for name in ("messages", "effects", "outcomes")]
+    return run_postings(*tables, _writer(spark, "postings"))
+
+
 def run_apply_effects(spark: SparkSession, folder: str) -> DataFrame:
     writer = _writer(spark, "effects")
     worker_job(spark, folder, writer)
