@@ -28,7 +28,7 @@ from eventyard.llm.words import mix
 MIN_COUNT = 10
 BEST = 2_000
 INSIDE_LONGER_PERCENT = 50
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 4_000_000
 TABLE_SLOTS = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BREAK = re.compile(rb"[.,;:!?\x0A-\x0D]")
@@ -70,6 +70,8 @@ class ShardWords:
     """
 
     def __init__(self, shard: list[tuple[str, bytes]], seed: int):
+        # Phrases don't go from text to text, so texts can come by language.
+        shard = sorted(shard, key=lambda part: part[0])
         data = np.frombuffer(b"\n".join(text for _, text in shard).translate(_LOWER) + b"\n", np.uint8)
         kind = _KIND[data]
         inside = np.zeros(len(kind) + 1, np.int8)
@@ -79,33 +81,31 @@ class ShardWords:
         offsets = np.zeros(len(first) + 1, np.int32)
         np.cumsum(last - first, out=offsets[1:])
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data[kind == _WORD].tobytes())]
-        spelled = pa.Array.from_buffers(pa.binary(), len(first), buffers).dictionary_encode()
-        names = sorted({lang for lang, _ in shard})
-        number = {lang: i for i, lang in enumerate(names)}
+        spelled = pa.Array.from_buffers(pa.binary(), len(first), buffers)
         ends = np.cumsum([len(text) + 1 for _, text in shard])
-        lang_of_text = np.array([number[lang] for lang, _ in shard])
-        langs = lang_of_text[np.searchsorted(ends, first, side="right")]
-        both = spelled.indices.to_numpy().astype(np.int64) * len(names) + langs
-        distinct, which, self.counts = np.unique(both, return_inverse=True, return_counts=True)
-        spellings = spelled.dictionary.to_pylist()
-        self.langs = [names[i] for i in distinct % len(names)]
-        self.words = [spellings[i] for i in distinct // len(names)]
-        bases = {}
-        for lang in names:
-            encoded = lang.encode("utf-8", "surrogatepass")
-            bases[lang] = hashlib.blake2b(b"%d:%d:%s" % (seed, len(encoded), encoded), digest_size=8)
-        self.keys = np.empty(len(distinct) + 1, np.int64)
-        self.keys[0] = 0
-        for i, (lang, word) in enumerate(zip(self.langs, self.words), 1):
-            digest = bases[lang].copy()
-            digest.update(word)
-            self.keys[i] = int.from_bytes(digest.digest(), "little", signed=True)
+        ends = {lang: int(np.searchsorted(first, end)) for (lang, _), end in zip(shard, ends)}
+        which = np.zeros(len(first), np.int32)
+        self.langs: list[str] = []
+        self.words: list[bytes] = []
+        digests: list[bytes] = []
+        low = 0
+        for lang, high in ends.items():
+            own = spelled.slice(low, high - low).dictionary_encode()
+            which[low:high] = own.indices.to_numpy() + len(self.words) + 1
+            words = own.dictionary.to_pylist()
+            self.words += words
+            self.langs += [lang] * len(words)
+            salt = hashlib.blake2b(f"{seed} {lang}".encode("utf-8", "surrogatepass")).digest()
+            digests += [hashlib.blake2b(word, digest_size=8, key=salt).digest() for word in words]
+            low = high
+        self.counts = np.bincount(which, minlength=len(self.words) + 1)[1:]
+        self.keys = np.frombuffer(bytes(8) + b"".join(digests), np.int64)
         piece = np.cumsum(kind == _END, dtype=np.int64)[first]
         place = np.arange(len(first)) + 1
         if len(first):
             place[1:] += np.cumsum(np.diff(piece) > 0)
-        self.ids = np.zeros(len(first) and place[-1] + 2, np.int64)
-        self.ids[place] = which + 1
+        self.ids = np.zeros(len(first) and place[-1] + 2, np.int32)
+        self.ids[place] = which
 
 
 def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,7 +134,7 @@ class PhraseIndex:
         before, here, after = ids[:-2], ids[1:-1], ids[2:]
         forward = np.argsort(here, kind="stable")
         self.words, self.left = here[forward], before[forward]
-        self.right = after[np.argsort((here << 32) | before, kind="stable")]
+        self.right = after[np.argsort((here.astype(np.int64) << 32) | before, kind="stable")]
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """First word, second word and count: every word's interval extended to the left.
@@ -212,10 +212,10 @@ def _count_phrases(seed: int, usual: BitTable, usual_pairs: BitTable | None) ->
                 continue
             known = usual.holds(keys)
             known[0] = False
-            ids = np.where(known[ids], ids, 0)
+            ids = np.where(known[ids], ids, np.int32(0))
             # Rare words part the text like the end of a piece; one mark is enough between two pieces.
-            ids = np.append(ids[:-1][(ids[:-1] != 0) | (ids[1:] != 0)], 0)
-            ids = ids if ids[0] == 0 else np.append(0, ids)
+            ids = np.append(ids[:-1][(ids[:-1] != 0) | (ids[1:] != 0)], np.int32(0))
+            ids = ids if ids[0] == 0 else np.append(np.int32(0), ids)
             if len(ids) < 3:
                 continue
             index = PhraseIndex(ids)
