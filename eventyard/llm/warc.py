@@ -166,7 +166,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
                             rows = []
                     yield _record_batch(rows)
 
-    return archives.repartition("path").mapInArrow(read, RECORD)
+    # The list is tiny, so without a number of partitions adaptive execution would merge it into one task.
+    return archives.repartition(max(archives.count(), 1), "path").mapInArrow(read, RECORD)
 
 
 def _record_batch(rows: list[tuple]) -> pa.RecordBatch:
