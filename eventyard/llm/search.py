@@ -1,15 +1,17 @@
 """Exact top-k search by inner product with MaxScore over sharded impact postings.
 
 Vectors are turned into integer impacts, one posting list for each dimension and
-shard. For a query the dimensions are ordered by the most they can add to a
-score. The leading, essential ones are summed for all candidates; the others are
-probed only for candidates that can still reach the best k, and the shards'
-results are merged.
+shard. A query's dimensions are ordered by how much they can change a score. With
+the k-th best score found so far, the bounds part them in two: the essential ones
+are summed for all rows of the shard, the others are probed only for rows that can
+still reach the best k. That score passes on to the next shard of the task, and
+the shards' results are merged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,43 +24,80 @@ SHARD_ROWS = 4096
 QUERY_ROWS = 512
 SCALE = 256
 PROBED_AT_ONCE = 8
+FIRST_ROWS = 64
+NO_BAR = -(1 << 62)
 
 
-def shard_top(queries: np.ndarray, query_ids: np.ndarray, impacts: np.ndarray, ids: np.ndarray, k: int) -> list[tuple]:
-    """The best ``k`` rows of one shard for each query: (query id, id, score), exact in 64-bit integers."""
+def shard_top(
+    queries: np.ndarray, query_ids: np.ndarray, impacts: np.ndarray, ids: np.ndarray, k: int, bars: np.ndarray | None = None
+) -> list[tuple]:
+    """The rows of one shard that may be among the best ``k`` of each query: (query id, id, score).
+
+    ``bars`` holds each query's k-th best score so far and is raised in place;
+    rows below it are left out. Scores are exact integers.
+    """
+    bars = np.full(len(queries), NO_BAR) if bars is None else bars
     found = []
     high, low = impacts.max(axis=0), impacts.min(axis=0)
     postings = np.ascontiguousarray(impacts.T)
-    for query, own in zip(queries, query_ids):
-        most = np.maximum(query * high, query * low)
-        order = np.argsort(-most, kind="stable")
-        rest = np.append(np.cumsum(most[order][::-1])[::-1], 0)
-        alive = np.flatnonzero(ids != own)
-        score = np.zeros(len(alive), np.int64)
-        done = 0
-        while done < len(order) and len(alive):
-            terms = order[done : done + PROBED_AT_ONCE]
-            score = score + query[terms] @ postings[terms][:, alive]
-            done += len(terms)
-            if len(alive) > k:
-                # What a candidate has plus the least the open dimensions give is a safe threshold.
-                least = np.minimum(query * high, query * low)[order[done:]].sum()
-                bar = np.partition(score, -k)[-k] + least
-                keep = score + rest[done] >= bar
-                alive, score = alive[keep], score[keep]
+    for at, (query, own) in enumerate(zip(queries, query_ids)):
+        most, least = np.maximum(query * high, query * low), np.minimum(query * high, query * low)
+        order = np.argsort(least - most, kind="stable")
+        # The most and the least that the dimensions from each place on can add.
+        open_most, open_least = (np.append(np.cumsum(bound[order][::-1])[::-1], 0) for bound in (most, least))
+        others = np.flatnonzero(ids != own)
+        first = others[:FIRST_ROWS]
+        bar = bars[at]
+        if len(first) >= k:
+            bar = max(bar, np.partition(impacts[first] @ query, -k)[-k])
+        done = min(int((open_most - open_least >= bar - open_least[0]).sum()), len(order))
+        if open_most[0] < bar or not len(others):
+            continue
+        essential = order[:done]
+        alive, score = others, (query[essential] @ postings[essential])[others]
+        while True:
+            if len(alive) >= k:
+                bar = max(bar, np.partition(score, -k)[-k] + open_least[done])
+            keep = score + open_most[done] >= bar
+            alive, score = alive[keep], score[keep]
+            if done == len(order) or not len(alive):
+                break
+            probed = order[done : done + PROBED_AT_ONCE]
+            score = score + query[probed] @ postings[np.ix_(probed, alive)]
+            done += len(probed)
         best = np.lexsort((ids[alive], -score))[:k]
+        bars[at] = bar
         found += [(int(own), int(ids[alive[i]]), int(score[i])) for i in best]
     return found
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    rows = column.to_pylist()
-    out = np.zeros((len(rows), max(map(len, rows), default=0)), np.int64)
-    for i, row in enumerate(rows):
-        out[i, : len(row)] = row
+def _matrix(column: pa.ListArray, width: int = 0) -> np.ndarray:
+    """The lists as rows of a matrix, at least ``width`` wide, with zeros behind shorter ones."""
+    ends = np.diff(column.offsets.to_numpy())
+    starts = np.repeat(np.cumsum(ends) - ends, ends)
+    out = np.zeros((len(ends), max(width, ends.max(initial=0))), np.int64)
+    out[np.repeat(np.arange(len(ends)), ends), np.arange(len(starts)) - starts] = column.flatten().to_numpy()
     return out
 
 
+def _search(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass each shard's blocks of queries by it; the shard itself comes first, as block -1."""
+    bars: dict[int, np.ndarray] = {}
+    ids = impacts = None
+    for batch in batches:
+        for i, block in enumerate(batch.column("block").to_pylist()):
+            rows = batch.column("rows").slice(i, 1).flatten()
+            if block < 0:
+                ids, impacts = rows.field("vec_id").to_numpy(), _matrix(rows.field("impacts"))
+                continue
+            queries = _matrix(rows.field("impacts"), impacts.shape[1])
+            impacts = np.pad(impacts, ((0, 0), (0, queries.shape[1] - impacts.shape[1])))
+            bar = bars.setdefault(block, np.full(len(queries), NO_BAR))
+            found = shard_top(queries, rows.field("vec_id").to_numpy(), impacts, ids, k, bar)
+            columns = list(zip(*found)) or [[], [], []]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
+
+
 def top_matches(vectors: DataFrame, every: int = 50, k: int = 5) -> DataFrame:
     """The ``k`` best rows for each query row: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -76,26 +115,11 @@ def top_matches(vectors: DataFrame, every: int = 50, k: int = 5) -> DataFrame:
     shards, blocks = -(-counts["all"] // SHARD_ROWS) or 1, -(-counts["asked"] // QUERY_ROWS) or 1
     spread = F.xxhash64("vec_id")
     packed = F.array_sort(F.collect_list(F.struct("vec_id", "impacts"))).alias("rows")
-    sharded = rows.groupBy(F.pmod(spread, F.lit(shards)).alias("shard")).agg(packed)
-    asked = rows.filter(F.col("vec_id") % every == 0).groupBy(F.pmod(spread, F.lit(blocks)).alias("block")).agg(
-        packed.alias("queries")
-    )
-    # Every block of queries meets every shard once.
+    sharded = rows.groupBy(F.pmod(spread, F.lit(shards)).alias("shard")).agg(packed).withColumn("block", F.lit(-1).cast("long"))
+    asked = rows.filter(F.col("vec_id") % every == 0).groupBy(F.pmod(spread, F.lit(blocks)).alias("block")).agg(packed)
+    # A shard moves once; every block of queries goes to it.
     asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).withColumn("shard", F.col("shard").cast("long"))
-    work = asked.join(sharded, "shard").select("queries", "rows").repartition(min(shards * blocks, 2000), F.col("rows")[0]["vec_id"], F.col("queries")[0]["vec_id"])
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                query, row = (batch.column(c).slice(i, 1).flatten() for c in (0, 1))
-                queries, impacts = _matrix(query.field("impacts")), _matrix(row.field("impacts"))
-                width = max(queries.shape[1], impacts.shape[1])
-                queries = np.pad(queries, ((0, 0), (0, width - queries.shape[1])))
-                impacts = np.pad(impacts, ((0, 0), (0, width - impacts.shape[1])))
-                found = shard_top(queries, query.field("vec_id").to_numpy(), impacts, row.field("vec_id").to_numpy(), k)
-                columns = list(zip(*found)) or [[], [], []]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
-
-    found = work.mapInArrow(search, "query_id long, vec_id long, score long")
+    work = sharded.unionByName(asked).repartition(shards, "shard").sortWithinPartitions("shard", "block")
+    found = work.select("block", "rows").mapInArrow(partial(_search, k), "query_id long, vec_id long, score long")
     best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", best).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
