@@ -21,7 +21,6 @@ from eventyard.llm.contamination import split_words
 from eventyard.llm.storage import limit_text_batches, saved
 
 TRAINING_ROWS = 20_000
-MAX_TERMS = 2_000
 MIN_EVIDENCE = 3.0
 FUZZY_LENGTH = 4
 NEARBY_WORDS = 20
@@ -38,6 +37,7 @@ class Lexicon:
     def __init__(self, weights: dict[str, float], fuzzy: set[str], usual: frozenset[str] = frozenset()):
         self.weights = weights
         self.usual = usual
+        self.longest = max(map(len, fuzzy), default=0)
         self.trie: dict = {}
         for term in fuzzy:
             node = self.trie
@@ -82,12 +82,14 @@ class Lexicon:
 
     def match(self, word: str) -> tuple[float, bool] | None:
         """Weight of the matched term and whether the spelling is exact."""
+        if len(word) > self.longest + 1 and word not in self.weights:
+            return None
         if word in self.cache:
             return self.cache[word]
         found = None
         if word in self.weights:
             found = (self.weights[word], True)
-        elif FUZZY_LENGTH - 1 <= len(word) <= 40 and word not in self.usual:
+        elif len(word) >= FUZZY_LENGTH - 1 and word not in self.usual:
             term = self.near_term(word)
             found = (self.weights[term], False) if term else None
         if len(self.cache) >= _CACHED_WORDS:
@@ -147,7 +149,7 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
     spread = F.sqrt(1 / (F.col("a") + 0.5) + 1 / (F.col("b") + 0.5))
     strong = counts.filter("a >= 3").select("word", odds.alias("weight"), (odds / spread).alias("evidence"))
     strong = strong.filter((F.col("evidence") >= MIN_EVIDENCE) & (F.col("weight") >= 2))
-    rows = strong.orderBy(F.desc("evidence"), "word").limit(MAX_TERMS).collect()
+    rows = strong.collect()
     weights = {r["word"]: float(r["weight"]) for r in rows}
     fuzzy = {w for w in weights if len(w) >= FUZZY_LENGTH}
     probe = Lexicon(weights, fuzzy)
