@@ -1,9 +1,9 @@
 """Document quality by co-training a content and a metadata classifier.
 
 One classifier sees how a text is written, the other what is known about the page
-that holds it. In each round both label the unlabelled documents they are surest
-of and hand those labels to each other. Their calibrated scores are then combined
-to score every document.
+that holds it. In each round both label those of all unlabelled documents that they
+are sure of and hand the labels to each other. Their scores are then calibrated and
+combined on labelled documents that neither has learned from.
 """
 
 from __future__ import annotations
@@ -17,13 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventyard.llm import logistic
-from eventyard.llm.storage import limit_text_batches
+from eventyard.llm.storage import limit_text_batches, saved
 
 TRAINING_ROWS = 10_000
 ROUNDS = 3
+STEPS_A_ROUND = 3
+CALIBRATION_SHARE = 0.2
 CONFIDENT = 0.97
 KEEP_SCORE = 0.5
 SOURCE_BUCKETS = 16
+CONTENT_WIDTH = 7
 _KINDS = np.full(256, 3, np.int64)
 for _byte in range(256):
     _char = chr(_byte)
@@ -62,74 +65,119 @@ def metadata_features(text: str | None, lang: str | None, source: str | None) ->
     return [np.log1p(len(data)), np.log1p(lines), np.log1p(len(data) / lines), packed, *spread]
 
 
-def cotrain(content: np.ndarray, metadata: np.ndarray, labels: np.ndarray) -> tuple[logistic.Logistic, ...]:
-    """Fit both views and their combination; ``labels`` holds NaN where none is known."""
-    known = ~np.isnan(labels)
-    views = [content, metadata]
-    own = [labels.copy(), labels.copy()]
-    models = []
-    for round_number in range(ROUNDS + 1):
-        models = [logistic.fit(v[~np.isnan(y)], y[~np.isnan(y)]) for v, y in zip(views, own)]
-        if round_number == ROUNDS:
-            break
-        for teacher in (0, 1):
-            chance = models[teacher].probability(views[teacher])
-            sure = ~known & ((chance > CONFIDENT) | (chance < 1 - CONFIDENT))
-            own[1 - teacher][sure] = (chance[sure] > 0.5).astype(float)
-    both = np.column_stack([m.logit(v) for m, v in zip(models, views)])
-    return models[0], models[1], logistic.fit(both[known], labels[known])
+def _views(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    table = column.flatten().to_numpy().astype(float).reshape(len(column), -1)
+    return table[:, :CONTENT_WIDTH], table[:, CONTENT_WIDTH:]
 
 
-def quality(documents: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
-    """One row for each document: ``doc_id``, ``score`` (1 is good) and ``keep``.
+def _taught_slopes(models: list[logistic.Logistic], teachers: list[logistic.Logistic], unlabelled: DataFrame) -> list[np.ndarray]:
+    """For each view the number of documents that the other view's teacher is sure of, then their slopes.
 
-    About ``training_rows`` labelled and as many unlabelled documents, drawn by a
-    hash of the id, train the classifiers; all documents are scored on their
-    whole text. Documents are kept from a score of 0.5 on. Null columns count as
-    empty; without any labels every document is kept.
+    Tasks add up their documents and Spark adds up the tasks; the driver gets one small array.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            views = _views(batch.column(0))
+            parts = []
+            for student in (0, 1):
+                chance = teachers[1 - student].probability(views[1 - student])
+                sure = (chance > CONFIDENT) | (chance < 1 - CONFIDENT)
+                slopes = models[student].slopes(views[student][sure], (chance[sure] > 0.5).astype(float))
+                parts += [[sure.sum()], slopes]
+            total = total + np.concatenate(parts)
+        if np.ndim(total):
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["place", "value"])
+
+    widths = [1 + len(m.weights) * (len(m.weights) + 1) for m in models]
+    total = np.zeros(sum(widths))
+    for row in unlabelled.select("x").mapInArrow(add, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).collect():
+        total[row["place"]] = row["value"]
+    return np.split(total, widths[:1])
+
+
+def cotrain(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, unlabelled: DataFrame) -> list[logistic.Logistic]:
+    """Fit both views on labelled rows and on what they teach each other about the unlabelled ones.
+
+    All taught labels together weigh at most as much as the given ones, so that
+    they cannot drown them in a large corpus.
     """
+    models = [logistic.fit(view, labels) for view in views]
+    if len(np.unique(labels)) < 2:
+        return models
+    for _ in range(ROUNDS):
+        teachers = models
+        for _ in range(STEPS_A_ROUND):
+            taught = _taught_slopes(models, teachers, unlabelled)
+            steps = [
+                model.improved(model.slopes(view, labels) + part[1:] * min(1.0, len(labels) / max(part[0], 1)))
+                for model, view, part in zip(models, views, taught)
+            ]
+            models = [model for model, _ in steps]
+            if max(change for _, change in steps) < 1e-3:
+                break
+    return models
+
+
+def scored_documents(documents: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
+    """``doc_id``, ``text_key`` (a hash of the text), ``score`` and ``keep`` of each document; see ``quality``."""
     limit_text_batches(documents.sparkSession)
-    columns = ["doc_id", "text", "lang", "source"]
+    kind = documents.schema["doc_id"].dataType.simpleString()
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, langs, sources = (batch.column(i).to_pylist() for i in (2, 3, 4))
+            rows = [content_features(t) + metadata_features(t, lang, source) for t, lang, source in zip(texts, langs, sources)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(rows, pa.list_(pa.float32()))], ["doc_id", "text_key", "x"])
+
+    columns = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text", "lang", "source")
+    measured = saved(columns.mapInArrow(measure, f"doc_id {kind}, text_key long, x array<float>"), "quality-features")
     known = labels.filter("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(
         F.min("quality").cast("double").alias("known")
     )
-    n_known, n_all = known.count(), documents.count()
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    labelled = known.filter(draw < int(min(1.0, training_rows / max(n_known, 1)) * 1_000_000))
-    some = documents.select(*columns).filter(draw < int(min(1.0, 2 * training_rows / max(n_all, 1)) * 1_000_000))
-    unlabelled = some.join(known, "doc_id", "left_anti").withColumn("known", F.lit(None).cast("double"))
-    sample = documents.select(*columns).join(labelled, "doc_id").unionByName(unlabelled)
-
-    def views(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        texts, langs, sources = (batch.column(i).to_pylist() for i in (1, 2, 3))
-        content = np.array([content_features(t) for t in texts], float).reshape(len(texts), 7)
-        metadata = np.array([metadata_features(*row) for row in zip(texts, langs, sources)], float)
-        return content, metadata.reshape(len(texts), 4 + SOURCE_BUCKETS)
-
-    def training(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = np.hstack(views(batch)).tolist()
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), batch.column(4)], ["x", "known"])
-
-    rows = sample.mapInArrow(training, "x array<double>, known double").collect()
-    table = np.array([r["x"] for r in rows], float).reshape(len(rows), 11 + SOURCE_BUCKETS)
-    given = np.array([np.nan if r["known"] is None else r["known"] for r in rows], float)
-    if np.isnan(given).all():
-        return documents.select("doc_id", F.lit(1.0).alias("score"), F.lit(True).alias("keep"))
-    first, second, combined = cotrain(table[:, :7], table[:, 7:], given)
+    share = int(min(1.0, training_rows / max(known.count(), 1)) * 1_000_000)
+    given = measured.join(known.filter(draw < share), "doc_id").select("x", "known", (draw < share * CALIBRATION_SHARE).alias("apart")).toArrow()
+    if not given.num_rows:
+        return measured.select("doc_id", "text_key", F.lit(1.0).alias("score"), F.lit(True).alias("keep"))
+    views = _views(given.column("x").combine_chunks())
+    truth, apart = (given.column(name).to_numpy() for name in ("known", "apart"))
+    if len(np.unique(truth[apart])) < 2 or len(np.unique(truth[~apart])) < len(np.unique(truth)):
+        # Too few labels to set some apart.
+        fitted = judged = np.full(len(truth), True)
+    else:
+        fitted, judged = ~apart, apart
+    unlabelled = saved(measured.join(known, "doc_id", "left_anti").select("x"), "quality-unlabelled")
+    first, second = cotrain((views[0][fitted], views[1][fitted]), truth[fitted], unlabelled)
+
+    def logits(content: np.ndarray, metadata: np.ndarray) -> np.ndarray:
+        return np.column_stack([first.logit(content), second.logit(metadata)])
+
+    combined = logistic.fit(logits(views[0][judged], views[1][judged]), truth[judged])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            content, metadata = views(batch)
-            chance = combined.probability(np.column_stack([first.logit(content), second.logit(metadata)]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(chance)], ["doc_id", "score"])
+            chance = combined.probability(logits(*_views(batch.column(2))))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(chance)], ["doc_id", "text_key", "score"])
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    scored = documents.select(*columns).mapInArrow(score, f"doc_id {kind}, score double")
-    return scored.withColumn("keep", F.col("score") >= KEEP_SCORE)
+    return measured.mapInArrow(score, f"doc_id {kind}, text_key long, score double").withColumn("keep", F.col("score") >= KEEP_SCORE)
+
+
+def quality(documents: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
+    """One row for each document: ``doc_id``, ``score`` (1 is good) and ``keep``.
+
+    About ``training_rows`` labelled documents, drawn by a hash of the id, train
+    and calibrate the classifiers, which also learn from all unlabelled ones. All
+    documents are scored on their whole text and kept from a score of 0.5 on. Null
+    columns count as empty; without any labels every document is kept.
+    """
+    return scored_documents(documents, labels, training_rows).select("doc_id", "score", "keep")
 
 
 def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifiers keep, with all their columns."""
-    rejected = quality(documents, labels).filter("not keep").select(F.col("doc_id").alias("rejected_id")).distinct()
-    return documents.join(rejected, documents["doc_id"].eqNullSafe(rejected["rejected_id"]), "left_anti")
+    """The documents that the classifiers keep, with all their columns; rows that share an id are judged apart."""
+    rejected = scored_documents(documents, labels).filter("not keep")
+    rejected = rejected.select(F.col("doc_id").alias("rejected_id"), F.col("text_key").alias("rejected_text")).distinct()
+    same = documents["doc_id"].eqNullSafe(rejected["rejected_id"]) & (F.xxhash64(documents["text"]) == rejected["rejected_text"])
+    return documents.join(rejected, same, "left_anti")
