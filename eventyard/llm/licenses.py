@@ -1,7 +1,7 @@
 """Licence texts inside documents, found by digests of a canonical spelling.
 
 A text is put into canonical form (no copyright lines, lower case, no
-punctuation, one spelling for equivalent words) and its SHA-256 is looked up
+punctuation, one spelling for equivalent words, no names of holders) and its SHA-256 is looked up
 among the digests of known licences. The whole document, each of its paragraphs
 (parted by empty lines) and each of its lines are looked up, so a licence is
 found alone, inside a page, or as a closing notice. A licence of several
@@ -17,11 +17,8 @@ from pyspark.sql import functions as F
 
 from eventyard.llm.contamination import SEPARATORS, lower_ascii
 
-# Notices and short licences as their publishers word them.
+# Short licences and longer notices as their publishers word them.
 KNOWN_LICENSES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("MIT", "This project is licensed under the MIT License."),
     (
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -45,8 +42,6 @@ KNOWN_LICENSES = [
         "USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF "
         "OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.",
     ),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Released under the Apache License, Version 2.0."),
     (
         "Apache-2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
@@ -56,24 +51,32 @@ KNOWN_LICENSES = [
         "OF ANY KIND, either express or implied. See the License for the specific language governing permissions "
         "and limitations under the License.",
     ),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "Licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    (
-        "CC-BY-SA-4.0",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    ),
-    (
-        "CC-BY-NC-4.0",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ),
 ]
 
+# How notices name each licence after "licensed under" and the like.
+LICENSE_NAMES = {
+    "MIT": ["the MIT License", "MIT", "MIT License"],
+    "ISC": ["the ISC License"],
+    "BSD-2-Clause": ["the BSD 2-Clause License", "the 2-Clause BSD License", "the Simplified BSD License"],
+    "BSD-3-Clause": ["the BSD 3-Clause License", "the 3-Clause BSD License", "the New BSD License"],
+    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License", "Apache 2.0"],
+    "MPL-2.0": ["the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0", "the MPL 2.0"],
+    "GPL-2.0": ["the GNU General Public License, version 2", "the GNU General Public License v2.0", "the GPLv2", "the GPL v2"],
+    "GPL-3.0": ["the GNU General Public License, version 3", "the GNU General Public License v3.0", "the GPLv3", "the GPL v3"],
+    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1", "the GNU Lesser General Public License v2.1", "the LGPL v2.1"],
+    "LGPL-3.0": ["the GNU Lesser General Public License, version 3", "the GNU Lesser General Public License v3.0", "the LGPL v3"],
+    "AGPL-3.0": ["the GNU Affero General Public License, version 3", "the GNU Affero General Public License v3.0", "the AGPL v3"],
+    "Unlicense": ["the Unlicense"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal", "the CC0 1.0 Universal license"],
+    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
+}
+LICENSED_THINGS = ["", *(f"This {thing} is " for thing in "project work software program library package code file document".split())]
+LICENSED_HOW = ["licensed", "released", "distributed", "published"]
+
 # Spellings that licence texts use for one another, as words of the canonical form.
 EQUIVALENT_WORDS = {
     "licence": "license",
@@ -92,6 +95,11 @@ COPYRIGHT_LINE = (
     "(?!(notices?|holders?|owners?|licen[cs]es?|laws?|statements?|permission|disclaimers?|treaty|interests?|rights?|"
     "and|or|in|on|of|to|for|the software|the program|is|as|does|resulting|control|ownership|doctrines|conditions)\\b)[a-z])"
 )
+# Names of people and organizations stand between these words of the canonical form.
+NAMED_HOLDER = (
+    "(neither the name of|provided by|in no event shall|to the extent possible under law) .{1,300}? "
+    "(nor the names of|as is|be liable|has waived all copyright)"
+)
 TEXTS = Path(__file__).with_name("license_texts")
 LICENSE_SCHEMA = "license string, text string"
 
@@ -109,8 +117,23 @@ def canonical_lines(text: Column) -> Column:
     return F.transform(lines, canonical)
 
 
+def without_holders(part: Column) -> Column:
+    return F.regexp_replace(part, NAMED_HOLDER, "$1 $2")
+
+
 def joined(lines: Column) -> Column:
-    return F.array_join(F.filter(lines, lambda line: line != ""), " ")
+    return without_holders(F.array_join(F.filter(lines, lambda line: line != ""), " "))
+
+
+def notices() -> list[tuple[str, str]]:
+    """One-line notices for each licence: every usual wording, and the SPDX tag."""
+    found = [
+        (license, f"{thing}{how} under {name}")
+        for license, names in LICENSE_NAMES.items() for name in names for thing in LICENSED_THINGS for how in LICENSED_HOW
+    ]
+    tags = [(license, license) for license in LICENSE_NAMES]
+    tags += [(license, f"{license}-{scope}") for license in LICENSE_NAMES if "GPL" in license for scope in ("only", "or-later")]
+    return found + [(license, f"SPDX-License-Identifier: {tag}") for license, tag in tags]
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -118,12 +141,12 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     full = [(path.stem, path.read_text(encoding="utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
     # The conditions of the BSD licences are also written without empty lines between them.
     full += [(name, text.replace("\n\n2. ", "\n2. ").replace("\n\n3. ", "\n3. ")) for name, text in full if name.startswith("BSD")]
-    return spark.createDataFrame(KNOWN_LICENSES + full, LICENSE_SCHEMA)
+    return spark.createDataFrame(KNOWN_LICENSES + notices() + full, LICENSE_SCHEMA)
 
 
 def paragraphs(lines: Column) -> Column:
     parts = F.split(F.array_join(lines, "\n"), "\n\n+")
-    return F.filter(F.transform(parts, lambda p: F.trim(F.replace(p, F.lit("\n"), F.lit(" ")))), lambda p: p != "")
+    return F.filter(F.transform(parts, lambda p: without_holders(F.trim(F.replace(p, F.lit("\n"), F.lit(" "))))), lambda p: p != "")
 
 
 def license_mentions(documents: DataFrame, licenses: DataFrame) -> DataFrame:
@@ -134,7 +157,7 @@ def license_mentions(documents: DataFrame, licenses: DataFrame) -> DataFrame:
     licence that differ only in canonical form count once.
     """
     known = licenses.select("license", F.xxhash64("text").alias("version"), paragraphs(canonical_lines(F.col("text"))).alias("parts"))
-    whole = F.struct(F.lit(0).alias("index"), F.lit(1).alias("n"), F.array_join("parts", " ").alias("part"))
+    whole = F.struct(F.lit(0).alias("index"), F.lit(1).alias("n"), without_holders(F.array_join("parts", " ")).alias("part"))
     each = F.transform("parts", lambda p, i: F.struct(i.alias("index"), F.size("parts").alias("n"), p.alias("part")))
     wanted = known.filter(F.size("parts") > 0).select("license", "version", F.explode(F.array_distinct(F.concat(F.array(whole), each))).alias("piece"))
     digests = wanted.select("license", "version", "piece.index", "piece.n", F.sha2("piece.part", 256).alias("digest")).distinct()

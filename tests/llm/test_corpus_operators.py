@@ -108,6 +108,21 @@ def test_licenses_of_several_paragraphs(spark):
     assert [r["licenses"] for r in found] == [["MIT"], ["MIT"], [], ["ISC"], ["BSD-3-Clause"], ["GPL-3.0"]]
 
 
+def test_licences_in_other_wordings(spark):
+    known = licenses.known_licenses(spark)
+    bsd, cc0 = ((licenses.TEXTS / f"{name}.txt").read_text() for name in ("BSD-3-Clause", "CC0-1.0"))
+    # The project and its holders are made up.
+    named = bsd.replace("the copyright holder nor", "Example Labs, Inc. nor").replace("THE COPYRIGHT HOLDERS AND", "EXAMPLE LABS AND")
+    cases = [
+        (named, ["BSD-3-Clause"]), ("This project is released under the MIT license.", ["MIT"]), ("# SPDX-License-Identifier: MIT", ["MIT"]),
+        ("To the extent possible under law, Jane Doe has waived all copyright and related or neighboring rights to this work.", ["CC0-1.0"]),
+        ("// SPDX-License-Identifier: AGPL-3.0-or-later\nint x;", ["AGPL-3.0"]), (cc0, ["CC0-1.0"]), ("The MIT license is short.", []),
+    ]
+    assert named != bsd
+    found = licenses.document_licenses(documents(spark, [text for text, _ in cases]), known).orderBy("doc_id").collect()
+    assert [r["licenses"] for r in found] == [names for _, names in cases]
+
+
 def test_lexicon_matches_within_one_edit():
     lexicon = toxicity.Lexicon({"blockhead": 3.0, "oaf": 2.0}, {"blockhead"})
     for word in ("blckhead", "bl0ckhead", "bblockhead", "blockheads", "lockhead"):
@@ -144,6 +159,22 @@ def test_quality_tells_shouting_from_prose(spark):
     assert all(r["keep"] == (r["doc_id"] % 4 > 0) for r in rows if r["doc_id"] < 200) and len(rows) == 201
 
 
+def test_quality_learns_from_unlabelled_documents(spark):
+    texts = [prose(i, 60) if i % 4 else prose(i, 60).upper().replace(" ", "!! ") for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 > 0), 0) for i in range(40)], "doc_id long, quality int, toxic int")
+    rows = quality.quality(documents(spark, texts), labels).filter("doc_id >= 40").collect()
+    assert len(rows) == 360 and all(r["keep"] == (r["doc_id"] % 4 > 0) for r in rows)
+
+
+def test_poor_rows_do_not_remove_good_ones_that_share_their_id(spark):
+    texts = [prose(i, 60) if i % 4 else prose(i, 60).upper().replace(" ", "!! ") for i in range(100)]
+    labels = spark.createDataFrame([(i, int(i % 4 > 0), 0) for i in range(100)], "doc_id long, quality int, toxic int")
+    extra = [(None, prose(500, 60)), (None, prose(501, 60).upper().replace(" ", "!! ")), (None, None)]
+    docs = documents(spark, texts).unionByName(spark.createDataFrame(extra, "doc_id long, text string"), allowMissingColumns=True)
+    kept = {r["text"] for r in quality.good_documents(docs, labels).filter("doc_id is null").collect()}
+    assert extra[0][1] in kept and extra[1][1] not in kept
+
+
 def test_repeated_passages_keep_the_first_copy(spark):
     shared = prose(7, 60)
     short = prose(8, 49)
