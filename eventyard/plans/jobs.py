@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventyard import schemas
+from eventyard.functions.json import json_prefix
 from eventyard.operators import admission, delivery, outcomes, processing, recovery, reports, status, upkeep
+from eventyard.operators.blind_spots import CONTENT, dedupe_blind_spots
 from eventyard.operators.dedupe import (
     dedupe_against_ledger,
     dedupe_first_wins,
@@ -30,6 +32,7 @@ from eventyard.operators.dedupe import (
 )
 from eventyard.operators.envelope import normalize_envelopes, tenant_present, validate_envelopes
 from eventyard.operators.payloads import payload_schema_profile
+from eventyard.operators.retry_policy import retry_policy_impact
 from eventyard.operators.store import EVENT_LOG_COLUMNS
 from eventyard.plans import ingest as ingest_plan
 from eventyard.plans import publisher, worker
@@ -43,6 +46,7 @@ from eventyard.sources.tables import read_table
 from eventyard.sources.uploads import RECORD_COLUMNS, parse_uploads
 from eventyard.sources.xml import xml_records
 from eventyard.streaming import jobs as streams
+from eventyard.streaming.key_windows import latest_labels
 from eventyard.streaming.landing import land_in_order
 
 
@@ -155,6 +159,13 @@ def run_dedupe_strategy_impact(spark: SparkSession, folder: str) -> DataFrame:
     return strategy_impact(with_fingerprints(_normalized_requests(spark, folder, distinct=True)))
 
 
+def run_dedupe_blind_spots(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields that hide resends, over the requests and the stored events."""
+    stored = _t(spark, folder, "event_log").dropna(subset=[*CONTENT, "payload"])
+    stored = stored.select(*CONTENT, json_prefix(F.col("payload")).alias("payload_json"))
+    return dedupe_blind_spots(_normalized_requests(spark, folder).select(*CONTENT, "payload_json").unionByName(stored))
+
+
 def run_idempotency_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     rows = with_fingerprints(_normalized_requests(spark, folder, distinct=True))
     return idempotency_key_collisions(rows)
@@ -417,6 +428,12 @@ def run_retry_messages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def run_retry_policy_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What each retry limit would save or cost, over all recorded messages."""
+    decoded = decode_messages(_t(spark, folder, "messages")).where("valid")
+    return retry_policy_impact(processing.check_business_rules(decoded).where("passes"), _t(spark, folder, "outcomes"))
+
+
 def run_due_retries(spark: SparkSession, folder: str) -> DataFrame:
     messages = _t(spark, folder, "messages")
     retries = processing.retry_messages(_routed(spark, folder))
@@ -738,7 +755,7 @@ def run_stream_dedupe(spark: SparkSession, folder: str) -> DataFrame:
             spark, source, schemas.REQUESTS, f"{root}/out", f"{root}/checkpoint", files_per_batch=None
         ),
     )
-    return streams.dedupe_result(spark, f"{root}/out")
+    return latest_labels(spark, f"{root}/out")
 
 
 def run_stream_relay(spark: SparkSession, folder: str) -> DataFrame:

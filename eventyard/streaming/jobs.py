@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventyard.operators.admission import DEFAULT_TENANT_LIMIT
-from eventyard.operators.dedupe import DEFAULT_TTL_SECONDS, dedupe_keys, dedupe_layers, with_fingerprints
+from eventyard.operators.dedupe import DEFAULT_TTL_SECONDS, dedupe_keys, with_fingerprints
 from eventyard.operators.delivery import publish_messages
 from eventyard.operators.envelope import normalize_envelopes, tenant_present, validate_envelopes
 from eventyard.operators.processing import DEFAULT_MAX_ATTEMPTS, DEFAULT_WORKER, route_outcomes
@@ -24,6 +24,7 @@ from eventyard.plans.storage import BatchWriter, read_batches
 from eventyard.plans.worker import write_worker_outputs
 from eventyard.schemas import REQUEST_DECISIONS
 from eventyard.sources.messages import decode_messages
+from eventyard.streaming.key_windows import label_batch
 from eventyard.functions.numbering import number_rows
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -223,9 +224,6 @@ def metrics_result(spark: SparkSession, out_root: str) -> DataFrame:
     return _summed(spark, out_root, "totals", METRIC_COUNTS, "rows")
 
 
-KEYED_ARRIVALS = "arrival_seq bigint, tenant_id string, dedupe_key string, received_at timestamp"
-
-
 def stream_dedupe(
     spark: SparkSession,
     source: str,
@@ -234,34 +232,25 @@ def stream_dedupe(
     checkpoint: str,
     files_per_batch: int | None = 1,
     available_now: bool = True,
+    ttl_seconds: int = DEFAULT_TTL_SECONDS,
 ):
-    """Keep the dedupe key of every valid arrival of a stream, for :func:`dedupe_result`.
+    """Label every valid arrival of a stream: is it inside its key's live window, whatever batch brought it?
 
-    A late arrival can change the labels of those after it, so the stream stores
-    what never changes and labels are read from all arrivals so far.
+    Keys live on between micro-batches and expire (see ``key_windows``); a restart
+    labels only what is new. The durable ledger is not consulted: this layer only
+    saves ledger lookups.
     """
     stream = _file_stream(spark, source, schema, files_per_batch)
     valid = validate_envelopes(stream.where(tenant_present(F.col("tenant_id")))).where(F.col("is_valid"))
     keyed = dedupe_keys(with_fingerprints(normalize_envelopes(valid, identity=["arrival_seq"])))
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        BatchWriter(out_root, str(batch_id)).write("keys", batch)
+        label_batch(batch, out_root, batch_id, ttl_seconds)
 
     arrivals = keyed.select("arrival_seq", "tenant_id", "dedupe_key", "received_at")
     return _start(arrivals, checkpoint, run_batch, available_now=available_now)
 
 
-def dedupe_result(spark: SparkSession, out_root: str, ttl_seconds: int = DEFAULT_TTL_SECONDS) -> DataFrame:
-    """Is each arrival inside its key's live window, whatever batch brought it?
-
-    The durable ledger is not consulted: this layer only saves ledger lookups.
-    """
-    arrivals = read_batches(spark, out_root, "keys", KEYED_ARRIVALS).dropDuplicates(["arrival_seq"])
-    no_ledger = arrivals.select("tenant_id", "dedupe_key").limit(0)
-    layers = dedupe_layers(arrivals, no_ledger, ["received_at", "arrival_seq"], ttl_seconds)
-    return layers.select("arrival_seq", "tenant_id", "dedupe_key", (F.col("layer") == "recent").alias("recent"))
-
-
 OUTBOX_MESSAGES = "outbox_id bigint, topic string, key string, value string, headers map<string,string>"
 
 
