@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from tests.helpers import at, empty_ledger
 
-from eventyard.operators.dedupe import dedupe_against_ledger, dedupe_first_wins, idempotency_key_collisions
+from eventyard.operators.dedupe import dedupe_against_ledger, dedupe_first_wins, dedupe_layers, idempotency_key_collisions
+from eventyard.session import configure
 
 ARRIVALS = "tenant_id string, dedupe_key string, received_at timestamp, arrival_seq long"
 
@@ -31,3 +32,38 @@ def test_caller_keys_reused_for_other_content(spark):
     events = spark.createDataFrame(rows, "tenant_id string, idempotency_key string, intent_hash string, received_at timestamp")
     found = [tuple(r) for r in idempotency_key_collisions(events).collect()]
     assert found == [("a", "key-1", 2, 2, at(1), at(4))]
+
+
+def _stored_arrivals(spark, folder):
+    rows = [("a", "k", at(days=0), 1), ("a", "k", at(days=6), 2), ("a", "k", at(days=8), 3), ("a", "k", at(days=9), 4)]
+    spark.createDataFrame(rows, ARRIVALS).write.parquet(folder)
+    return configure(spark).read.parquet(folder)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ranks_of_stored_arrivals_are_not_broadcast_by_a_guessed_size(spark, tmp_path):
+    ranked = dedupe_first_wins(_stored_arrivals(spark, str(tmp_path / "arrivals")), ["received_at", "arrival_seq"])
+    assert "Broadcast" not in _plan(ranked)
+    assert {r["arrival_seq"]: r["rank"] for r in ranked.collect()} == {1: 1, 2: 2, 3: 3, 4: 4}
+
+
+def test_ledger_keys_are_not_broadcast_by_a_guessed_size(spark, tmp_path):
+    arrivals = _stored_arrivals(spark, str(tmp_path / "arrivals"))
+    ledger = arrivals.select("tenant_id", "dedupe_key")
+    checked = dedupe_against_ledger(arrivals, ledger)
+    assert "Broadcast" not in _plan(checked)
+    assert not checked.where("is_new").count()
+
+
+def test_layers_tell_windows_and_tenants_apart(spark, tmp_path):
+    arrivals = _stored_arrivals(spark, str(tmp_path / "arrivals"))
+    arrivals = arrivals.union(spark.createDataFrame([(None, "k", at(1), 5), (None, "k", at(2), 6), ("b", "k", at(3), 7)], ARRIVALS))
+    ledger = spark.createDataFrame([("b", "k"), ("b", "k")], "tenant_id string, dedupe_key string")
+    found = dedupe_layers(arrivals, ledger, ["received_at", "arrival_seq"]).collect()
+    assert {r["arrival_seq"]: r["layer"] for r in found} == {
+        1: "accepted", 2: "recent", 3: "durable", 4: "recent", 5: "accepted", 6: "recent", 7: "durable"
+    }
+    assert len(found) == 7
