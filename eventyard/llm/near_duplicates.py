@@ -147,6 +147,13 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _shared_bands(nodes: DataFrame) -> DataFrame:
+    """Every text's bands that another text has too; most bands have one text and link nothing."""
+    keys = nodes.select("node", "n_words", F.explode("bands").alias("band"))
+    shared = keys.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
+    return keys.join(shared.select("band"), "band", "left_semi")
+
+
 def _candidates(keys: DataFrame, labels: DataFrame, banded_pivot: bool) -> DataFrame:
     """Pairs of each band's members with the band's pivots, where they are not linked yet."""
     members = keys.join(labels, "node")
@@ -270,7 +277,9 @@ def _members(documents: DataFrame) -> DataFrame:
     signed = saved(texts.mapInArrow(_sign, SIGNED), "signatures")
     same_words = ["words_hash", "n_words"]
     nodes = saved(signed.groupBy(*same_words).agg(F.min_by("bands", "doc_id").alias("bands"), F.min("doc_id").alias("node")), "texts")
-    keys = nodes.select("node", "n_words", F.explode("bands").alias("band"))
+    keys = saved(_shared_bands(nodes), "shared-bands")
+    # Only these texts can be compared, so the others are not moved in any turn.
+    texts = saved(_bodies(texts, keys.select(F.col("node").alias("doc_id")).distinct()), "shared-texts")
     labels = nodes.select("node", F.col("node").alias("label"))
     links = None
     for turn in ("ends", "drawn", "rest"):

@@ -393,6 +393,11 @@ def _sign_alike(sign):
     return alike
 
 
+def test_only_bands_of_several_texts_are_kept(spark):
+    nodes = spark.createDataFrame([(1, 9, [10, 11]), (2, 8, [12, 11]), (3, 7, [13, 14])], "node long, n_words long, bands array<long>")
+    assert sorted(map(tuple, near_duplicates._shared_bands(nodes).collect())) == [(1, 9, 11), (2, 8, 11)]
+
+
 def test_near_duplicates_link_all_texts_of_a_shared_band(spark, monkeypatch):
     # Every text is in one common band, so only comparing all classes of the band finds the twins.
     monkeypatch.setattr(near_duplicates, "_sign", _sign_alike(near_duplicates._sign))
