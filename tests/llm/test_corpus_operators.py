@@ -395,7 +395,8 @@ def _sign_alike(sign):
 
 def test_only_bands_of_several_texts_are_kept(spark):
     nodes = spark.createDataFrame([(1, 9, [10, 11]), (2, 8, [12, 11]), (3, 7, [13, 14])], "node long, n_words long, bands array<long>")
-    assert sorted(map(tuple, near_duplicates._shared_bands(nodes).collect())) == [(1, 9, 11), (2, 8, 11)]
+    shared = near_duplicates._shared_bands(nodes).select("node", "n_words", "band")
+    assert sorted(map(tuple, shared.collect())) == [(1, 9, 11), (2, 8, 11)]
 
 
 def test_near_duplicates_link_all_texts_of_a_shared_band(spark, monkeypatch):
