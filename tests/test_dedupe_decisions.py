@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from tests.helpers import at, empty_ledger
 
 from eventyard.operators.dedupe import dedupe_against_ledger, dedupe_first_wins, dedupe_layers, idempotency_key_collisions
@@ -67,3 +69,14 @@ def test_layers_tell_windows_and_tenants_apart(spark, tmp_path):
         1: "accepted", 2: "recent", 3: "durable", 4: "recent", 5: "accepted", 6: "recent", 7: "durable"
     }
     assert len(found) == 7
+
+
+def test_labels_without_keys(spark):
+    """Made-up arrivals: keys seen before, twice within a window, and again after it."""
+    days = [(0, "a"), (1, "a"), (9, "a"), (2, "b"), (3, "c")]
+    rows = [("t", key, datetime(2024, 1, 1) + timedelta(days=day), n) for n, (day, key) in enumerate(days)]
+    arrivals = spark.createDataFrame(rows, ARRIVALS)
+    ledger = spark.createDataFrame([("t", "b")], "tenant_id string, dedupe_key string")
+    labels = dedupe_layers(arrivals, ledger, ["received_at", "arrival_seq"], keep_keys=False)
+    assert labels.columns == ["arrival_seq", "layer"]
+    assert dict(labels.collect()) == {0: "accepted", 1: "recent", 2: "durable", 3: "durable", 4: "accepted"}
